@@ -303,11 +303,39 @@ def export_silver_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     target = qualify(fresh_database(spark), "silver_trips_export")
     silver = silver_rows(_read(spark, folder, TRIPS))
     export_table(silver, target, partition_by=["vendor_id"])
-    return spark.table(target)
+    return spark.table(target).select(*silver.columns)
 
 
 def bronze_rebalanced(spark: SparkSession, folder: str) -> DataFrame:
     """Write raw trips partitioned by vendor with file sizing, read back by name."""
     target = qualify(fresh_database(spark), "bronze_by_vendor")
     write_rebalanced(_read(spark, folder, TRIPS).select(*SOURCE_COLUMNS), target, partition_by=["vendor_id"])
+    return spark.table(target).select(*SOURCE_COLUMNS)
+
+
+# --- writers and incremental loads -------------------------------------------------------------
+
+
+def append_with_new_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Append raw trips to a table that does not exist yet (creating it), then a later batch that
+    brings an extra column (adding it); earlier rows read NULL there."""
+    from strata.sinks.writers import append_evolve
+
+    target = qualify(fresh_database(spark), "trips_appended")
+    append_evolve(_read(spark, folder, TRIPS), target)
+    append_evolve(_read(spark, folder, ARRIVALS), target)
     return spark.table(target)
+
+
+def high_water_mark_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Two batch loads into bronze: a full first load of the trips, then the arrivals newer than
+    the stored mark, deduplicated on trip id. One row of counts per run."""
+    from strata.plans.incremental import load_new_rows
+
+    target = qualify(fresh_database(spark), "bronze_incremental")
+    stats = [
+        load_new_rows(_read(spark, folder, TRIPS), target, "pickup_datetime", ["trip_id"]),
+        load_new_rows(_read(spark, folder, ARRIVALS).select(*SOURCE_COLUMNS), target, "pickup_datetime", ["trip_id"]),
+    ]
+    rows = [(i + 1, s.rows_read, s.rows_new, s.rows_appended, s.mark) for i, s in enumerate(stats)]
+    return spark.createDataFrame(rows, "run int, rows_read bigint, rows_new bigint, rows_appended bigint, mark timestamp")
