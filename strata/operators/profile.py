@@ -33,17 +33,18 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def approx_distinct_per_group(
-    df: DataFrame, group: Sequence[str], value: str, rsd: float = 0.01, name: str = "approx_distinct"
+    df: DataFrame, group: Sequence[str], value: str, lg_config_k: int = 14, name: str = "approx_distinct"
 ) -> DataFrame:
-    """Per group: exact row count ``rows`` and a HyperLogLog++ estimate of distinct ``value``.
+    """Per group: exact row count ``rows`` and a sketch estimate of the distinct ``value`` count.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps errors well inside 5%.
-    Sketches merge map-side, so a group holding a large share of the rows is not gathered in one
-    task.
+    The estimate uses the DataSketches HLL sketch with ``2**lg_config_k`` buckets. Small groups
+    are counted from hash coupons, so they come out (near) exact; large groups have a relative
+    standard error of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at the default). Sketches merge
+    map-side, so a group holding a large share of the rows is never gathered in one task.
     """
     return df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(value, rsd).alias(name),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).alias(name),
     )
 
 
