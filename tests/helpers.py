@@ -6,7 +6,7 @@ import contextlib
 import io
 import math
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timezone
 
 from strata.plans.trips import SOURCE_SCHEMA
 
@@ -26,6 +26,8 @@ def trips_df(spark, rows):
 
 
 def norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, float):
@@ -38,6 +40,9 @@ def norm(v):
 def multiset(rows, columns=None):
     out = Counter()
     for r in rows:
+        if isinstance(r, tuple) and not hasattr(r, "asDict"):
+            out[tuple(norm(v) for v in r)] += 1
+            continue
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
         keys = columns or list(d)
         out[tuple(norm(d[k]) for k in keys)] += 1
