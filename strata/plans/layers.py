@@ -88,7 +88,19 @@ def _write_layer(spark: SparkSession, df: DataFrame, table: str, layer: Layer) -
 def log_expectations(spark: SparkSession, tables: LayerTables, table: str, counts) -> DataFrame:
     """Append one row per rule to the expectation log; return ``(rule, passed, failed)``."""
     create_table(spark, tables.expectation_log, EXPECTATION_LOG_SCHEMA)
-    report = spark.createDataFrame([(table, *c) for c in counts], T.StructType(EXPECTATION_LOG_SCHEMA.fields[:-1]))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(rule).alias("rule"),
+                F.lit(action).alias("action"),
+                F.lit(passed).cast("bigint").alias("passed"),
+                F.lit(failed).cast("bigint").alias("failed"),
+            )
+            for rule, action, passed, failed in counts
+        ]
+    )
+    report = spark.range(1).select(F.inline(rows))
     report.withColumn("checked_at", F.current_timestamp()).write.insertInto(tables.expectation_log)
     return report.select("rule", "passed", "failed")
 

@@ -16,6 +16,7 @@ from strata.operators.dedup import dedup_keys, duplicate_report
 from strata.operators.incremental import filter_incremental, late_rows, latest_timestamp, table_mark_micros
 from strata.operators.merge import change_preview, source_conflicts
 from strata.operators.metrics import ROUTE_KEY, by_revenue, trip_metrics, with_revenue_rank
+from strata.operators.sizing import maybe_broadcast
 from strata.operators.profile import approx_distinct_per_group, null_profile, schema_drift_report
 from strata.operators.quality import expect, observed_counts, split_invalid
 from strata.plans import layers
@@ -202,19 +203,23 @@ def corrected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold after corrections: gold is built once from the raw trips, then only the zones of
-    corrected trips are recomputed and upserted into it."""
+    """Gold after corrections. Gold is first published from the raw trips; then only the zones
+    holding a corrected trip are recomputed from the corrected trips and upserted into it."""
     from strata.sinks.writers import merge_into
 
     tables = _run_tables(spark)
-    layers.full_refresh(spark, tables, _source_view(spark, folder))
+    layers.create_layer_tables(spark, tables)
     trips, corrections = _read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS)
+    overwrite(trip_metrics(silver_rows(trips)), tables.gold)
     latest = corr.latest_corrections(corrections)
-    touched_trips = corr.corrected_keys(latest, trips)
-    touched_zones = trips.join(touched_trips, "trip_id", "left_semi").select("pickup_zip").filter(F.col("pickup_zip").isNotNull()).distinct()
-    fixed = corr.apply_corrections(trips.join(touched_zones, "pickup_zip", "left_semi"), latest)
-    recomputed = trip_metrics(silver_rows(fixed))
-    merge_into(recomputed, tables.gold, ["pickup_zip"])
+    touched_zones = (
+        trips.join(latest.select("trip_id"), "trip_id", "left_semi")
+        .select("pickup_zip")
+        .filter(F.col("pickup_zip").isNotNull())
+        .distinct()
+    )
+    fixed = corr.apply_corrections(trips.join(maybe_broadcast(touched_zones), "pickup_zip", "left_semi"), latest)
+    merge_into(trip_metrics(silver_rows(fixed)), tables.gold, ["pickup_zip"])
     return spark.table(tables.gold)
 
 
@@ -267,18 +272,19 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_table_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """Comment and properties of each layer table after two full refreshes."""
+    """Comment and properties of each layer table after a full refresh (every layer table has
+    been overwritten by then, so this shows what survives a rewrite)."""
     tables = _run_tables(spark)
-    source = _source_view(spark, folder)
-    layers.full_refresh(spark, tables, source)
-    layers.full_refresh(spark, tables, source)
+    layers.full_refresh(spark, tables, _source_view(spark, folder))
     return layers.layer_metadata(spark, tables)
 
 
 def layer_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A caller's SQL over stored layer tables: revenue share of each vendor and payment type."""
     tables = _run_tables(spark)
-    layers.full_refresh(spark, tables, _source_view(spark, folder))
+    layers.create_layer_tables(spark, tables)
+    layers.refresh_bronze(spark, tables, _source_view(spark, folder))
+    layers.refresh_silver(spark, tables)
     query = """
         SELECT vendor_id, payment_type, COUNT(*) AS trips, ROUND(SUM(fare_amount), 2) AS revenue,
                ROUND(100 * SUM(fare_amount) / SUM(SUM(fare_amount)) OVER (), 2) AS revenue_share_pct

@@ -107,6 +107,11 @@ def overwrite(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt:
         replace_via_staging(df, table)
 
 
+def _staging_name(table: str, purpose: str) -> str:
+    database, _, short = table.rpartition(".")
+    return f"{database + '.' if database else ''}__{purpose}_{short}_{uuid.uuid4().hex[:8]}"
+
+
 def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> None:
     """Replace ``table``'s rows with ``df`` even when ``df`` reads ``table``.
 
@@ -115,8 +120,7 @@ def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> N
     after the copy succeeds.
     """
     spark = _spark(df)
-    database, _, short = table.rpartition(".")
-    staging = f"{database + '.' if database else ''}__staging_{short}_{uuid.uuid4().hex[:8]}"
+    staging = _staging_name(table, "staging")
     parts = partition_columns(spark, table)
     schema = spark.table(table).schema
     staged = align_to(df, schema)
@@ -140,13 +144,22 @@ def merge_into(
     """Upsert ``df`` into the existing ``table`` on ``keys`` (see :func:`strata.operators.merge.upsert`).
 
     Raises before writing if the table is missing or if several source rows match one target row.
+    The batch is stored once next to the target before it is used: the conflict check, the size
+    checks and the merge then all see the same rows (a batch with a clock column or an open
+    choice of duplicate survivor would otherwise be recomputed, possibly differently), and an
+    expensive batch is computed only once.
     """
     spark = _spark(df)
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
-    merged = upsert(spark.table(table), df, keys, update_columns, insert_columns)
-    replace_via_staging(merged, table)
+    batch = _staging_name(table, "batch")
+    df.write.format(DEFAULT_FORMAT).saveAsTable(batch)
+    try:
+        merged = upsert(spark.table(table), spark.table(batch), keys, update_columns, insert_columns)
+        replace_via_staging(merged, table)
+    finally:
+        drop_table(spark, batch)
 
 
 def insert_new(df: DataFrame, table: str, keys: Sequence[str]) -> None:
