@@ -345,3 +345,31 @@ def high_water_mark_loads(spark: SparkSession, folder: str) -> DataFrame:
     ]
     rows = [(i + 1, s.rows_read, s.rows_new, s.rows_appended, s.mark) for i, s in enumerate(stats)]
     return spark.createDataFrame(rows, "run int, rows_read bigint, rows_new bigint, rows_appended bigint, mark timestamp")
+
+
+def gold_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold in its published order: highest revenue first, ties by zone, with the position as a
+    column so the order survives any later shuffle (the NULL zone of unchecked silver included)."""
+    return with_revenue_rank(trip_metrics(silver_clean(_read(spark, folder, TRIPS))))
+
+
+def bronze_writer(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze writer's two paths on one table: an append of the stamped trips (creating the
+    table), then a merge of the stamped arrivals that inserts only trip ids not yet stored."""
+    from strata.sinks.writers import write_bronze
+
+    target = qualify(fresh_database(spark), "bronze_taxi_trips")
+    write_bronze(ingest_stamp(_read(spark, folder, TRIPS)), target)
+    write_bronze(ingest_stamp(_read(spark, folder, ARRIVALS).select(*SOURCE_COLUMNS)), target, mode="merge", merge_keys=["trip_id"])
+    return spark.table(target)
+
+
+def gold_writer(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold writer's two paths on one table: overwrite with the zone metrics of the trips,
+    then a merge of the arrivals' zone metrics that replaces (not adds to) matched zones."""
+    from strata.sinks.writers import write_gold
+
+    target = qualify(fresh_database(spark), "gold_zone_metrics")
+    write_gold(trip_metrics(silver_rows(_read(spark, folder, TRIPS))), target)
+    write_gold(trip_metrics(silver_rows(_read(spark, folder, ARRIVALS))), target, mode="merge", merge_keys=["pickup_zip"])
+    return spark.table(target)
