@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 
 # The trip columns a correction replaces; a NULL in the correction overwrites the trip's value.
 CORRECTED_COLUMNS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount", "payment_type")
@@ -35,7 +35,7 @@ def apply_corrections(
     latest: DataFrame,
     key: str = "trip_id",
     columns: Sequence[str] = CORRECTED_COLUMNS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Replace ``columns`` of every trip row that has a correction; other rows and columns stay.
 
@@ -44,7 +44,7 @@ def apply_corrections(
     shuffled on the key.
     """
     tagged = latest.select(F.col(key).alias("__ckey"), *[F.col(c).alias(f"__c_{c}") for c in columns], F.lit(True).alias("__hit"))
-    if fits_broadcast(tagged, max_broadcast_rows):
+    if fits_broadcast(tagged, max_broadcast_bytes):
         tagged = F.broadcast(tagged)
     joined = trips.join(tagged, F.col(key) == F.col("__ckey"), "left")
     hit = F.col("__hit").isNotNull()

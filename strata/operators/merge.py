@@ -6,10 +6,11 @@ and NULL-keyed source rows are always inserted. Storing the result is the job of
 
 Plan shape, for a large target and a smaller batch:
 
-* The batch's keys are broadcast when a bounded count shows they are small; the target is then
-  scanned once (key columns only for the match test) and never shuffled.
-* Otherwise the target's distinct keys are aggregated (map-side combined, so a hot key collapses
-  per task) and the batch is shuffled against them; AQE splits skewed join partitions.
+* When a bounded count shows the batch fits the broadcast budget, it is broadcast: the target is
+  scanned (the match test reads only its key columns) and never shuffled.
+* Otherwise an upsert is one full outer sort-merge join (each side shuffled once on the keys),
+  and an insert-only merge anti-joins the batch with the target's distinct keys, which are
+  combined map-side so a hot key collapses per task.
 """
 
 from __future__ import annotations
@@ -21,29 +22,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import require_keys
-from strata.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 
 _SRC = "__src_"
 _HIT = "__src_hit"
+_TGT = "__tgt_hit"
 
 
 def _non_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def matched_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Distinct non-NULL key tuples present in both target and source."""
-    src_keys = source.select(*keys).filter(_non_null(keys)).distinct()
-    tgt_keys = target.select(*keys).filter(_non_null(keys))
-    if fits_broadcast(src_keys, max_broadcast_rows):
-        return tgt_keys.join(F.broadcast(src_keys), list(keys), "left_semi").distinct()
-    return tgt_keys.distinct().join(src_keys, list(keys), "left_semi")
+def _target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return target.select(*keys).filter(_non_null(keys))
 
 
-def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Source rows whose key matches no target row; NULL keys never match, so they are included."""
     keys = require_keys(keys)
-    return source.join(matched_keys(target, source, keys, max_broadcast_rows), list(keys), "left_anti")
+    src_keys = source.select(*keys).filter(_non_null(keys)).distinct()
+    if fits_broadcast(src_keys, max_broadcast_bytes):
+        matched = _target_keys(target, keys).join(F.broadcast(src_keys), list(keys), "left_semi").distinct()
+        return source.join(matched, list(keys), "left_anti")
+    return source.join(_target_keys(target, keys).distinct(), list(keys), "left_anti")
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +88,7 @@ def upsert(
     update_columns: Sequence[str] | None = None,
     insert_columns: Sequence[str] | None = None,
     check_conflicts: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Keyed upsert. Matched target rows take the source value of each ``update_columns`` column
     (default: every non-key source column; a NULL in the source overwrites). Unmatched source rows
@@ -108,26 +109,40 @@ def upsert(
         assert_no_conflicts(target, source, keys)
 
     tagged = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns], F.lit(True).alias(_HIT))
-    if fits_broadcast(tagged, max_broadcast_rows):
-        tagged = F.broadcast(tagged)
     cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(_SRC + k) for k in keys])
-    joined = target.join(tagged, cond, "left")
-    hit = F.col(_HIT).isNotNull()
-    kept_or_updated = joined.select(
-        *[
-            (F.when(hit, F.col(_SRC + c)).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
-            for c in target.columns
-        ]
-    )
-    fresh = rows_to_insert(target, source, keys, max_broadcast_rows)
     types = dict(target.dtypes)
-    inserted = fresh.select(
+
+    def inserted_value(c: str) -> Column:
+        return (F.col(_SRC + c) if c in insert_columns else F.lit(None)).cast(types[c])
+
+    s_hit = F.col(_HIT).isNotNull()
+    if fits_broadcast(tagged, max_broadcast_bytes):
+        joined = target.join(F.broadcast(tagged), cond, "left")
+        kept_or_updated = joined.select(
+            *[
+                (F.when(s_hit, F.col(_SRC + c)).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
+                for c in target.columns
+            ]
+        )
+        fresh = rows_to_insert(target, source, keys, max_broadcast_bytes)
+        inserted = fresh.select(
+            *[(F.col(c) if c in insert_columns else F.lit(None)).cast(types[c]).alias(c) for c in target.columns]
+        )
+        return kept_or_updated.unionByName(inserted)
+    # One full outer join yields every output row: matched (updated), target-only (kept) and
+    # source-only (inserted). A matched source row appears once per target row it updates.
+    t_hit = F.col(_TGT).isNotNull()
+    joined = target.withColumn(_TGT, F.lit(True)).join(tagged, cond, "full")
+    return joined.select(
         *[
-            (F.col(c) if c in insert_columns else F.lit(None)).cast(types[c]).alias(c)
+            (
+                F.when(t_hit & s_hit, F.col(_SRC + c)).when(t_hit, F.col(c)).otherwise(inserted_value(c))
+                if c in update_columns
+                else F.when(t_hit, F.col(c)).otherwise(inserted_value(c))
+            ).alias(c)
             for c in target.columns
         ]
     )
-    return kept_or_updated.unionByName(inserted)
 
 
 def change_preview(new: DataFrame, old: DataFrame, key: str = "pickup_zip", measure: str = "total_trips") -> DataFrame:

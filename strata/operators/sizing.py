@@ -1,24 +1,55 @@
 """Size checks that guard every broadcast.
 
 A side is broadcast only after an explicit, bounded count shows it is small; otherwise the caller
-falls back to a shuffled join. The count reads at most ``max_rows + 1`` rows, so the check stays
-cheap even when the side turns out to be large.
+falls back to a shuffled join. The bound is a byte budget turned into a row limit from the
+schema's width, and the count reads at most ``limit + 1`` rows, so the check stays cheap even
+when the side turns out to be large.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows of narrow key tuples that are safe to ship to every executor (a few tens of MB at most).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes a broadcast side may take, shipped to and held by every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_FIXED = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.DateType: 4,
+    T.FloatType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+}
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A generous per-row size: fixed widths plus 48 bytes per string and 128 per nested value."""
+    total = 16
+    for f in schema.fields:
+        size = next((n for t, n in _FIXED.items() if isinstance(f.dataType, t)), None)
+        if size is None:
+            size = 48 if isinstance(f.dataType, (T.StringType, T.BinaryType, T.DecimalType)) else 128
+        total += size + 1
+    return total
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+
+def broadcast_row_limit(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
+    return max(1, max_bytes // estimated_row_bytes(df.schema))
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` provably fits the byte budget (counted, not estimated from statistics)."""
+    limit = broadcast_row_limit(df, max_bytes)
+    return df.limit(limit + 1).count() <= limit
+
+
+def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when it is provably small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df

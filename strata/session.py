@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins and coalesces or splits
-# shuffle partitions from runtime sizes; skew handling splits a hot key's partition.
+# shuffle partitions from runtime sizes; skew handling splits a hot key's partition. Broadcasts
+# are never chosen from file-size estimates (which understate decompressed rows): only from a
+# bounded count in the library, or from sizes adaptive execution measured after a shuffle.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -32,20 +32,33 @@ def test_insert_only_adds_unseen_keys_and_all_null_keys(frames):
     assert got == want
 
 
-def test_upsert_overwrites_every_matched_row_with_source_values_nulls_included(frames):
+# Both plan shapes: the batch broadcast, and (budget of one byte) the full outer join.
+BUDGETS = [64 * 1024 * 1024, 1]
+
+
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_upsert_overwrites_every_matched_row_with_source_values_nulls_included(frames, budget):
     target, source = frames
-    got = multiset(upsert(target, source, ["k"]).collect())
+    got = multiset(upsert(target, source, ["k"], max_broadcast_bytes=budget).collect())
     rows = [*UNCHANGED, ("b", None, 21), ("b", None, 21), ("c", 5, 50), ("c", 6, 60), (None, 8, 80)]
     assert got == multiset([dict(k=k, x=x, y=y) for k, x, y in rows])
 
 
-def test_selective_upsert_updates_and_inserts_only_chosen_columns(frames):
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_selective_upsert_updates_and_inserts_only_chosen_columns(frames, budget):
     target, source = frames
-    got = multiset(upsert(target, source, ["k"], update_columns=["y"], insert_columns=["k", "x"]).collect())
+    got = multiset(upsert(target, source, ["k"], update_columns=["y"], insert_columns=["k", "x"], max_broadcast_bytes=budget).collect())
     rows = [*UNCHANGED, ("b", 2, 21), ("b", 3, 21), ("c", 5, None), ("c", 6, None), (None, 8, None)]
     assert got == multiset([dict(k=k, x=x, y=y) for k, x, y in rows])
 
 
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_rows_to_insert_both_plan_shapes(frames, budget):
+    target, source = frames
+    got = multiset(rows_to_insert(target, source, ["k"], budget).collect())
+    assert got == multiset([dict(k=k, x=x, y=y) for k, x, y in [("c", 5, 50), ("c", 6, 60), (None, 8, 80)]])
+
+
 def test_two_source_rows_for_one_stored_row_raise(spark, frames):
     target, _ = frames
     source = spark.createDataFrame([("b", 1, 1), ("b", 2, 2)], SCHEMA)
@@ -105,3 +118,18 @@ def test_small_source_is_broadcast_and_the_target_is_not_shuffled(spark, tmp_pat
     plan = plan_text(upsert(spark.read.parquet(path), source, ["k"]), "simple")
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_large_source_merges_in_one_full_outer_join(spark, tmp_path):
+    from helpers import plan_text
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        path = str(tmp_path / "target")
+        spark.range(1000).selectExpr("cast(id as string) as k", "cast(id as int) as x", "cast(id as int) as y").write.parquet(path)
+        source = spark.createDataFrame([("5", 1, 1), ("zz", 2, 2)], SCHEMA)
+        plan = plan_text(upsert(spark.read.parquet(path), source, ["k"], check_conflicts=False, max_broadcast_bytes=1), "simple")
+        assert plan.count("SortMergeJoin") == 1 and "FullOuter" in plan
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
