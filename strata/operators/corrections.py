@@ -41,19 +41,22 @@ def apply_corrections(
 
     No row is added or removed: this is a left join on a key that is unique in ``latest``. The
     corrections are broadcast when a bounded count shows they are small; otherwise both sides are
-    shuffled on the key.
+    shuffled on the key, with the trips on the left where adaptive execution can split a hot key.
+    Trips with a NULL key cannot have a correction and bypass the join.
     """
     tagged = latest.select(F.col(key).alias("__ckey"), *[F.col(c).alias(f"__c_{c}") for c in columns], F.lit(True).alias("__hit"))
     if fits_broadcast(tagged, max_broadcast_bytes):
         tagged = F.broadcast(tagged)
-    joined = trips.join(tagged, F.col(key) == F.col("__ckey"), "left")
+    joined = trips.filter(F.col(key).isNotNull()).join(tagged, F.col(key) == F.col("__ckey"), "left")
     hit = F.col("__hit").isNotNull()
-    return joined.select(
+    types = dict(trips.dtypes)
+    corrected = joined.select(
         *[
-            (F.when(hit, F.col(f"__c_{c}")).otherwise(F.col(c)).cast(dict(trips.dtypes)[c]) if c in columns else F.col(c)).alias(c)
+            (F.when(hit, F.col(f"__c_{c}")).otherwise(F.col(c)).cast(types[c]) if c in columns else F.col(c)).alias(c)
             for c in trips.columns
         ]
     )
+    return corrected.unionByName(trips.filter(F.col(key).isNull()))
 
 
 def unmatched_corrections(corrections: DataFrame, trips: DataFrame, key: str = "trip_id") -> DataFrame:

@@ -37,15 +37,16 @@ def dedup_keys(df: DataFrame, keys: Sequence[str], latest_by: Sequence[str | Col
 def duplicate_report(df: DataFrame, key: str = "trip_id", columns: Sequence[str] | None = None) -> DataFrame:
     """Keys delivered more than once: ``copies`` (rows) and ``versions`` (distinct rows).
 
-    Two NULLs and two NaNs count as equal, as in grouping. The rows are shuffled once, on the key;
-    both aggregations then run in that partitioning (grouping on all columns is clustered by any
-    of them), so no second exchange is planned.
+    Two NULLs and two NaNs count as equal, as in grouping. Both steps are aggregations that
+    combine rows map-side before their shuffle: exact repeats collapse before the rows move, and
+    distinct versions of one key spread over tasks by their full-row hash. So a key delivered a
+    huge number of times never lands in one task; the second shuffle moves only one
+    ``(key, count)`` row per version and task.
     """
     columns = list(columns or df.columns)
     if key not in columns:
         raise ValueError(f"key {key!r} must be among the compared columns")
-    clustered = df.select(*columns).repartition(key)
-    versions = clustered.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy(key)
         .agg(F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -6,11 +6,15 @@ and NULL-keyed source rows are always inserted. Storing the result is the job of
 
 Plan shape, for a large target and a smaller batch:
 
+* Rows with a NULL key never match, so they bypass the joins (NULL keys would otherwise all
+  hash to one task).
 * When a bounded count shows the batch fits the broadcast budget, it is broadcast: the target is
   scanned (the match test reads only its key columns) and never shuffled.
-* Otherwise an upsert is one full outer sort-merge join (each side shuffled once on the keys),
-  and an insert-only merge anti-joins the batch with the target's distinct keys, which are
-  combined map-side so a hot key collapses per task.
+* Otherwise the target is left-outer-joined with the batch (a key matches at most one batch
+  row), and new rows come from anti-joining the batch with the target's distinct keys, which are
+  combined map-side. Both joins have the large side on the left, where adaptive execution can
+  split a key holding a large share of the rows across several tasks; a full outer join could
+  not be split that way.
 """
 
 from __future__ import annotations
@@ -26,7 +30,6 @@ from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 
 _SRC = "__src_"
 _HIT = "__src_hit"
-_TGT = "__tgt_hit"
 
 
 def _non_null(keys: Sequence[str]) -> Column:
@@ -108,41 +111,25 @@ def upsert(
     if check_conflicts:
         assert_no_conflicts(target, source, keys)
 
-    tagged = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns], F.lit(True).alias(_HIT))
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(_SRC + k) for k in keys])
-    types = dict(target.dtypes)
-
-    def inserted_value(c: str) -> Column:
-        return (F.col(_SRC + c) if c in insert_columns else F.lit(None)).cast(types[c])
-
-    s_hit = F.col(_HIT).isNotNull()
+    tagged = source.filter(_non_null(keys)).select(*[F.col(c).alias(_SRC + c) for c in source.columns], F.lit(True).alias(_HIT))
     if fits_broadcast(tagged, max_broadcast_bytes):
-        joined = target.join(F.broadcast(tagged), cond, "left")
-        kept_or_updated = joined.select(
-            *[
-                (F.when(s_hit, F.col(_SRC + c)).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
-                for c in target.columns
-            ]
-        )
-        fresh = rows_to_insert(target, source, keys, max_broadcast_bytes)
-        inserted = fresh.select(
-            *[(F.col(c) if c in insert_columns else F.lit(None)).cast(types[c]).alias(c) for c in target.columns]
-        )
-        return kept_or_updated.unionByName(inserted)
-    # One full outer join yields every output row: matched (updated), target-only (kept) and
-    # source-only (inserted). A matched source row appears once per target row it updates.
-    t_hit = F.col(_TGT).isNotNull()
-    joined = target.withColumn(_TGT, F.lit(True)).join(tagged, cond, "full")
-    return joined.select(
+        tagged = F.broadcast(tagged)
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(_SRC + k) for k in keys])
+    hit = F.col(_HIT).isNotNull()
+    matchable = target.filter(_non_null(keys)).join(tagged, cond, "left")
+    kept_or_updated = matchable.select(
         *[
-            (
-                F.when(t_hit & s_hit, F.col(_SRC + c)).when(t_hit, F.col(c)).otherwise(inserted_value(c))
-                if c in update_columns
-                else F.when(t_hit, F.col(c)).otherwise(inserted_value(c))
-            ).alias(c)
+            (F.when(hit, F.col(_SRC + c)).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
             for c in target.columns
         ]
     )
+    null_keyed = target.filter(~_non_null(keys))
+    types = dict(target.dtypes)
+    fresh = rows_to_insert(target, source, keys, max_broadcast_bytes)
+    inserted = fresh.select(
+        *[(F.col(c) if c in insert_columns else F.lit(None)).cast(types[c]).alias(c) for c in target.columns]
+    )
+    return kept_or_updated.unionByName(null_keyed).unionByName(inserted)
 
 
 def change_preview(new: DataFrame, old: DataFrame, key: str = "pickup_zip", measure: str = "total_trips") -> DataFrame:

@@ -51,13 +51,14 @@ def test_duplicate_report_counts_copies_and_versions_with_null_and_nan_equal(spa
     assert got == {"a": (2, 1), "b": (3, 2), "c": (2, 1)}
 
 
-def test_duplicate_report_shuffles_once(spark, tmp_path):
+def test_duplicate_report_combines_map_side_before_each_shuffle(spark, tmp_path):
     from helpers import plan_text
 
     path = str(tmp_path / "t")
     trips_df(spark, [trip("a", 1.0, 1.0)]).write.parquet(path)
     plan = plan_text(duplicate_report(spark.read.parquet(path)), "simple")
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("partial_count") == 2 and "partial_sum" in plan
 
 
 def test_expectations_count_during_the_action_and_drop_only_drop_rules(spark):

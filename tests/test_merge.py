@@ -120,7 +120,7 @@ def test_small_source_is_broadcast_and_the_target_is_not_shuffled(spark, tmp_pat
     assert "SortMergeJoin" not in plan
 
 
-def test_large_source_merges_in_one_full_outer_join(spark, tmp_path):
+def test_large_source_merges_with_left_joins_that_adaptive_execution_can_split(spark, tmp_path):
     from helpers import plan_text
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -129,7 +129,7 @@ def test_large_source_merges_in_one_full_outer_join(spark, tmp_path):
         spark.range(1000).selectExpr("cast(id as string) as k", "cast(id as int) as x", "cast(id as int) as y").write.parquet(path)
         source = spark.createDataFrame([("5", 1, 1), ("zz", 2, 2)], SCHEMA)
         plan = plan_text(upsert(spark.read.parquet(path), source, ["k"], check_conflicts=False, max_broadcast_bytes=1), "simple")
-        assert plan.count("SortMergeJoin") == 1 and "FullOuter" in plan
-        assert plan.count("Exchange hashpartitioning") == 2
+        assert "FullOuter" not in plan and "BroadcastHashJoin" not in plan
+        assert "SortMergeJoin [k" in plan and "LeftOuter" in plan and "LeftAnti" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
