@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from strata.operators.dedup import dedup_keys, require_keys
 from strata.operators.merge import rows_to_insert, upsert
 from strata.operators.profile import assert_no_type_conflict
+from strata.operators.sizing import fits_broadcast
 from strata.sinks.catalog import (
     DEFAULT_FORMAT,
     column_ddl,
@@ -36,6 +38,7 @@ from strata.sinks.catalog import (
     is_streaming_sink_folder,
     partition_columns,
     quote,
+    sql_string,
     table_location,
 )
 
@@ -134,6 +137,10 @@ def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> N
     drop_table(spark, staging)
 
 
+# Above this many touched partitions a merge rewrites the whole table instead.
+MAX_SCOPED_PARTITIONS = 10_000
+
+
 def merge_into(
     df: DataFrame,
     table: str,
@@ -148,18 +155,98 @@ def merge_into(
     checks and the merge then all see the same rows (a batch with a clock column or an open
     choice of duplicate survivor would otherwise be recomputed, possibly differently), and an
     expensive batch is computed only once.
+
+    On a partitioned table only the partitions the batch touches are read and rewritten: those
+    holding a matched row and those the batch's rows belong to. Other partitions keep their files.
     """
     spark = _spark(df)
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
-    batch = _staging_name(table, "batch")
-    df.write.format(DEFAULT_FORMAT).saveAsTable(batch)
+    batch_table = _staging_name(table, "batch")
+    df.write.format(DEFAULT_FORMAT).saveAsTable(batch_table)
+    try:
+        batch = spark.table(batch_table)
+        target = spark.table(table)
+        parts = partition_columns(spark, table)
+        scope = _partition_scope(target, batch, keys, parts, insert_columns) if parts else None
+        if scope is None:
+            replace_via_staging(upsert(target, batch, keys, update_columns, insert_columns), table)
+        else:
+            scoped = target.filter(_in_partitions(parts, scope)) if scope else target.filter(F.lit(False))
+            merged = upsert(scoped, batch, keys, update_columns, insert_columns)
+            replace_partitions_via_staging(merged, table, scope)
+    finally:
+        drop_table(spark, batch_table)
+
+
+def _partition_scope(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], parts: Sequence[str], insert_columns: Sequence[str] | None
+) -> list[tuple] | None:
+    """Partition values a merge can change, or ``None`` when there are too many to list.
+
+    Only partition values reach the driver: at most one row per partition, bounded by
+    :data:`MAX_SCOPED_PARTITIONS`.
+    """
+    types = dict(target.dtypes)
+    batch_keys = batch.select(*keys).filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
+    matched = target.join(F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys, list(keys), "left_semi")
+    carried = batch.select(
+        *[
+            (F.col(p) if p in batch.columns and (insert_columns is None or p in insert_columns) else F.lit(None)).cast(types[p]).alias(p)
+            for p in parts
+        ]
+    )
+    moved = batch.select(*[(F.col(p) if p in batch.columns else F.lit(None)).cast(types[p]).alias(p) for p in parts])
+    scope = matched.select(*parts).unionByName(carried).unionByName(moved).distinct()
+    rows = scope.limit(MAX_SCOPED_PARTITIONS + 1).collect()
+    return None if len(rows) > MAX_SCOPED_PARTITIONS else [tuple(r) for r in rows]
+
+
+def _in_partitions(parts: Sequence[str], scope: list[tuple]):
+    """A filter on partition columns only, so the scan prunes every other partition."""
+    if len(parts) == 1:
+        values = [v[0] for v in scope]
+        present = [v for v in values if v is not None]
+        cond = F.col(parts[0]).isin(present) if present else F.lit(False)
+        return cond | F.col(parts[0]).isNull() if len(present) < len(values) else cond
+    cond = F.lit(False)
+    for values in scope:
+        cond = cond | reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(parts, values)])
+    return cond
+
+
+def _partition_spec(parts: Sequence[str], values: tuple) -> str:
+    def literal(v) -> str:
+        if v is None:
+            return "NULL"
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return repr(v)
+        return sql_string(str(v))
+
+    return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
+
+
+def replace_partitions_via_staging(df: DataFrame, table: str, scope: list[tuple]) -> None:
+    """Replace only the partitions listed in ``scope`` with the rows of ``df`` (which must lie in
+    them); partitions left without rows are dropped. Other partitions are not touched."""
+    spark = _spark(df)
+    parts = partition_columns(spark, table)
+    schema = spark.table(table).schema
+    staging = _staging_name(table, "staging")
+    align_to(df, schema).write.format(DEFAULT_FORMAT).partitionBy(*parts).saveAsTable(staging)
+    copy = align_to(spark.table(staging), schema)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged = upsert(spark.table(table), spark.table(batch), keys, update_columns, insert_columns)
-        replace_via_staging(merged, table)
+        copy.write.insertInto(table, overwrite=True)
     finally:
-        drop_table(spark, batch)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    kept = {tuple(r) for r in spark.table(staging).select(*parts).distinct().collect()}
+    for values in set(scope) - kept:
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(parts, values)})")
+    spark.catalog.refreshTable(table)
+    drop_table(spark, staging)
 
 
 def insert_new(df: DataFrame, table: str, keys: Sequence[str]) -> None:

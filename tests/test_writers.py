@@ -158,3 +158,29 @@ def test_compaction_refuses_a_streaming_sink_folder(spark, database, tmp_path):
     query.awaitTermination()
     with pytest.raises(ValueError):
         writers.compact_table(spark, t)
+
+
+def test_merge_into_a_partitioned_table_rewrites_only_touched_partitions(spark, database):
+    t = f"{database}.parted"
+    create_table(spark, t, T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()), T.StructField("p", T.IntegerType())]), partition_by=["p"])
+    spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("c", 3, None), ("d", 4, 3), ("e", 5, 4)], "k string, v int, p int").write.insertInto(t)
+    untouched = {f for f in spark.table(t).filter("p = 1").inputFiles()}
+    batch = spark.createDataFrame(
+        [("b", 20, 2), ("c", 30, None), ("d", 40, 5), ("n", 9, 6), (None, 7, 2)], "k string, v int, p int"
+    )  # b updated in place, c in the NULL partition, d moves from partition 3 to 5, n is new
+    writers.merge_into(batch, t, ["k"])
+    got = multiset(spark.table(t).select("k", "v", "p").collect())
+    want = [("a", 1, 1), ("b", 20, 2), ("c", 30, None), ("d", 40, 5), ("e", 5, 4), ("n", 9, 6), (None, 7, 2)]
+    assert got == multiset([dict(k=k, v=v, p=p) for k, v, p in want])
+    assert {f for f in spark.table(t).filter("p = 1").inputFiles()} == untouched
+    assert spark.table(t).filter("p = 3").count() == 0
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_merge_into_partitioned_table_keeps_partition_when_batch_lacks_the_column(spark, database):
+    t = f"{database}.parted2"
+    create_table(spark, t, T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()), T.StructField("p", T.IntegerType())]), partition_by=["p"])
+    spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], "k string, v int, p int").write.insertInto(t)
+    writers.merge_into(spark.createDataFrame([("a", 10), ("z", 26)], "k string, v int"), t, ["k"])
+    got = multiset(spark.table(t).select("k", "v", "p").collect())
+    assert got == multiset([dict(k="a", v=10, p=1), dict(k="b", v=2, p=2), dict(k="z", v=26, p=None)])
