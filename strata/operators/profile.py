@@ -48,6 +48,32 @@ def approx_distinct_per_group(
     )
 
 
+def canonical_zone(c: str) -> "F.Column":
+    """A zone code without surrounding blanks and without a ``-NNNN`` suffix."""
+    return F.regexp_replace(F.trim(F.col(c)), r"-[0-9]{4}$", "")
+
+
+def zone_code_variants(df: DataFrame, column: str = "pickup_zip") -> DataFrame:
+    """Zone codes written in more than one way: per canonical code (trimmed, suffix removed) the
+    number of distinct raw spellings, all its rows, and the rows not already in canonical form.
+
+    Rows are first counted per raw code (combined map-side), so only one row per code and task
+    is shuffled; the canonical grouping then runs over a table with one row per raw code.
+    """
+    raw = df.groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("raw").isNotNull())
+    canon = raw.withColumn("canonical", canonical_zone("raw"))
+    return (
+        canon.groupBy("canonical")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("n").cast("bigint").alias("rows"),
+            F.sum(F.when(F.col("raw") != F.col("canonical"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("variant_rows"),
+        )
+        .filter(F.col("spellings") > 1)
+        .withColumnRenamed("canonical", f"canonical_{column}")
+    )
+
+
 DRIFT_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType()),

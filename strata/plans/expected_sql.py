@@ -152,3 +152,9 @@ _LAYER_KEYS = ["pipelines.autoOptimize.managed", "delta.autoOptimize.optimizeWri
 LAYER_METADATA = "SELECT * FROM (VALUES " + ", ".join(
     f"('{t}', '{c}', '{k}', 'true')" for t, c in _LAYER_COMMENTS for k in _LAYER_KEYS
 ) + ") m(table_name, comment, property_key, property_value)"
+ZONE_VARIANTS = (
+    "SELECT canonical AS canonical_pickup_zip, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT) AS rows, "
+    "CAST(sum(CASE WHEN raw <> canonical THEN n ELSE 0 END) AS BIGINT) AS variant_rows FROM ("
+    "SELECT pickup_zip AS raw, regexp_replace(trim(pickup_zip), '-[0-9]{4}$', '') AS canonical, count(*) AS n "
+    "FROM trip_records WHERE pickup_zip IS NOT NULL GROUP BY pickup_zip) GROUP BY canonical HAVING count(*) > 1"
+)

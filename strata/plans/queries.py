@@ -17,7 +17,7 @@ from strata.operators.incremental import filter_incremental, late_rows, latest_t
 from strata.operators.merge import change_preview, source_conflicts
 from strata.operators.metrics import ROUTE_KEY, by_revenue, trip_metrics, with_revenue_rank
 from strata.operators.sizing import maybe_broadcast
-from strata.operators.profile import approx_distinct_per_group, null_profile, schema_drift_report
+from strata.operators.profile import approx_distinct_per_group, null_profile, schema_drift_report, zone_code_variants
 from strata.operators.quality import expect, observed_counts, split_invalid
 from strata.plans import layers
 from strata.plans.sql import execute_sql, gold_metrics_sql, silver_clean_sql
@@ -373,3 +373,9 @@ def gold_writer(spark: SparkSession, folder: str) -> DataFrame:
     write_gold(trip_metrics(silver_rows(_read(spark, folder, TRIPS))), target)
     write_gold(trip_metrics(silver_rows(_read(spark, folder, ARRIVALS))), target, mode="merge", merge_keys=["pickup_zip"])
     return spark.table(target)
+
+
+def pickup_zone_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zone codes that differ only by blanks or a four-digit suffix, with their row counts:
+    the size of what a zone-cleaning rule would merge."""
+    return zone_code_variants(_read(spark, folder, TRIPS), "pickup_zip")

@@ -15,6 +15,7 @@ from strata.operators.profile import (
     assert_no_type_conflict,
     null_profile,
     schema_drift,
+    zone_code_variants,
 )
 from strata.operators.quality import expect, observed_counts, rule_counts, split_invalid
 from strata.plans.trips import BRONZE_SCHEMA
@@ -129,3 +130,9 @@ def test_latest_correction_wins_null_time_loses_and_unmatched_are_set_aside(spar
     assert fixed.count() == 3 and fixed.columns == trips.columns
     assert sorted((r.trip_id or "") for r in unmatched_corrections(corrections, trips).collect()) == ["", "x"]
     assert HAS_PICKUP_ZIP.name == "has_pickup_zip"
+
+
+def test_zone_code_variants(spark):
+    rows = [("30991",), (" 30991",), ("30991-1234",), ("30991",), ("30050",), ("",), (" ",), (None,), ("30050 ",)]
+    got = {r.canonical_pickup_zip: (r.spellings, r.rows, r.variant_rows) for r in zone_code_variants(spark.createDataFrame(rows, "pickup_zip string")).collect()}
+    assert got == {"30991": (3, 4, 2), "30050": (2, 2, 1), "": (2, 2, 1)}

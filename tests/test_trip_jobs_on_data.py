@@ -37,6 +37,7 @@ CASES = [
     (q.bronze_rebalanced, sql.SCAN_TRIPS),
     (q.high_water_mark_loads, sql.HIGH_WATER_MARK_LOADS),
     (q.layer_table_metadata, sql.LAYER_METADATA),
+    (q.pickup_zone_variants, sql.ZONE_VARIANTS),
 ]
 
 
