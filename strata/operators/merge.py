@@ -43,9 +43,11 @@ def _target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Source rows whose key matches no target row; NULL keys never match, so they are included."""
     keys = require_keys(keys)
-    src_keys = source.select(*keys).filter(_non_null(keys)).distinct()
+    src_keys = source.select(*keys).filter(_non_null(keys))
+    # Distinct keys are never more than key rows, so counting the rows bounds the broadcast
+    # without computing the distinct set twice.
     if fits_broadcast(src_keys, max_broadcast_bytes):
-        matched = _target_keys(target, keys).join(F.broadcast(src_keys), list(keys), "left_semi").distinct()
+        matched = _target_keys(target, keys).join(F.broadcast(src_keys.distinct()), list(keys), "left_semi").distinct()
         return source.join(matched, list(keys), "left_anti")
     return source.join(_target_keys(target, keys).distinct(), list(keys), "left_anti")
 

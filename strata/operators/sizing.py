@@ -45,9 +45,13 @@ def broadcast_row_limit(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``df`` provably fits the byte budget (counted, not estimated from statistics)."""
+    """True when ``df`` provably fits the byte budget (counted, not estimated from statistics).
+
+    The count runs over a constant column, so the scan decodes only what filters need, and each
+    task stops after ``limit + 1`` rows.
+    """
     limit = broadcast_row_limit(df, max_bytes)
-    return df.limit(limit + 1).count() <= limit
+    return df.select(F.lit(1)).limit(limit + 1).count() <= limit
 
 
 def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
