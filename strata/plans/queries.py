@@ -212,15 +212,14 @@ def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     trips, corrections = _read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS)
     overwrite(trip_metrics(silver_rows(trips)), tables.gold)
     latest = corr.latest_corrections(corrections)
-    # The zones of corrected trips, materialized once below spark.checkpoint.dir: the size check
-    # and the join then read the same small result instead of recomputing it from all trips.
-    touched_zones = (
-        trips.join(latest.select("trip_id"), "trip_id", "left_semi")
-        .select("pickup_zip")
-        .filter(F.col("pickup_zip").isNotNull())
-        .distinct()
-        .checkpoint()
+    # The zones of corrected trips, stored once as a small table of the run: the size check and
+    # the join then read the same result instead of recomputing it from all trips.
+    zones_table = qualify(tables.database, "corrected_zones")
+    overwrite(
+        trips.join(latest.select("trip_id"), "trip_id", "left_semi").select("pickup_zip").filter(F.col("pickup_zip").isNotNull()).distinct(),
+        zones_table,
     )
+    touched_zones = spark.table(zones_table)
     fixed = corr.apply_corrections(trips.join(maybe_broadcast(touched_zones), "pickup_zip", "left_semi"), latest)
     merge_into(trip_metrics(silver_rows(fixed)), tables.gold, ["pickup_zip"])
     return spark.table(tables.gold)
