@@ -2,7 +2,7 @@
 
 A named target is reduced to one value on the driver and put back into the plan as a literal, so
 the comparison is pushed into the source scan. For a lazy DataFrame target the mark stays in the
-plan as a one-row broadcast instead.
+plan as a scalar subquery instead.
 """
 
 from __future__ import annotations
@@ -58,14 +58,11 @@ def filter_incremental(
 def filter_newer_than(df: DataFrame, target: DataFrame, timestamp_col: str) -> DataFrame:
     """Lazy form of :func:`filter_incremental` for a DataFrame target: no action runs here.
 
-    The mark is a one-row aggregate, so broadcasting it is bounded by construction.
+    The mark is a scalar subquery (a one-row partial aggregate of the target), evaluated once
+    when the query runs; no join is needed.
     """
-    mark = F.broadcast(target.agg(F.max(timestamp_col).alias("__mark")))
-    return (
-        df.crossJoin(mark)
-        .filter(F.col("__mark").isNull() | (F.col(timestamp_col) > F.col("__mark")))
-        .drop("__mark")
-    )
+    mark = target.agg(F.max(timestamp_col)).scalar()
+    return df.filter(mark.isNull() | (F.col(timestamp_col) > mark))
 
 
 def late_rows(df: DataFrame, column: str, micros: int | None, reason: str = "reason") -> DataFrame:

@@ -53,15 +53,36 @@ def by_revenue(df: DataFrame, keys: Sequence[str] = ZONE_KEY) -> DataFrame:
     return df.orderBy(F.col("total_revenue").desc(), *[F.col(k).asc() for k in keys])
 
 
-def with_revenue_rank(metrics: DataFrame, keys: Sequence[str] = ZONE_KEY, name: str = "revenue_rank") -> DataFrame:
-    """Number metric rows 1, 2, ... by rounded revenue descending, ties by key ascending.
-
-    The window has no partition, so it runs in one task. That is sound only because its input is
-    the aggregated table, one row per zone: its size is bounded by the number of zones, not by
-    the number of trips.
+def row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows 1, 2, ... in ``order`` (which should be total) without gathering them in
+    one task.
+
+    Rows are range-partitioned on the order (a fixed number of partitions, so the layout is
+    exactly the one counted), sorted within each partition, and numbered by their position there
+    plus the number of rows in all earlier partitions. Only one row per partition is combined
+    into those offsets, so the work stays spread over ``partitions`` tasks.
     """
-    order = Window.orderBy(F.col("total_revenue").desc(), *[F.col(k).asc() for k in keys])
-    return metrics.withColumn(name, F.row_number().over(order).cast("int"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
+        "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy("__part")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+        .select("__part", "__offset")
+    )
+    # One offset per partition: at most ``n`` rows, so broadcasting them is bounded by construction.
+    numbered = placed.join(F.broadcast(offsets), "__part")
+    return numbered.withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast("int")).drop("__part", "__pos", "__offset")
+
+
+def with_revenue_rank(metrics: DataFrame, keys: Sequence[str] = ZONE_KEY, name: str = "revenue_rank") -> DataFrame:
+    """Number metric rows 1, 2, ... by rounded revenue descending, ties by key ascending."""
+    return row_numbers(metrics, [F.col("total_revenue").desc(), *[F.col(k).asc() for k in keys]], name)
 
 
 # ---------------------------------------------------------------------------------------------

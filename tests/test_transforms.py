@@ -135,3 +135,18 @@ def test_gold_reads_only_the_columns_it_needs(spark, tmp_path):
     plan = plan_text(trip_metrics(spark.read.parquet(path)))
     read_schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "trip_id" not in read_schema and "fare_amount" in read_schema
+
+
+def test_row_numbers_follow_the_order_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.metrics import row_numbers
+
+    df = spark.range(5000).selectExpr("cast(id % 97 as double) as v", "cast(id as string) as k").repartition(7)
+    order = [F.col("v").desc(), F.col("k").asc()]
+    got = {r.k: r.n for r in row_numbers(df, order, "n", partitions=5).collect()}
+    want = {r.k: r.n for r in df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+    plan = plan_text(row_numbers(df, order, "n"), "simple")
+    assert "rangepartitioning" in plan
