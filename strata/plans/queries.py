@@ -289,7 +289,7 @@ def layer_sql(spark: SparkSession, folder: str) -> DataFrame:
     layers.refresh_silver(spark, tables)
     query = """
         SELECT vendor_id, payment_type, COUNT(*) AS trips, ROUND(SUM(fare_amount), 2) AS revenue,
-               ROUND(100 * SUM(fare_amount) / SUM(SUM(fare_amount)) OVER (), 2) AS revenue_share_pct
+               ROUND(100 * SUM(fare_amount) / (SELECT SUM(fare_amount) FROM IDENTIFIER(:silver)), 2) AS revenue_share_pct
         FROM IDENTIFIER(:silver)
         GROUP BY vendor_id, payment_type
     """
