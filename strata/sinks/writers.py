@@ -110,6 +110,11 @@ def overwrite(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt:
         replace_via_staging(df, table)
 
 
+class StagedCopyError(RuntimeError):
+    """The last step of a staged replace failed; the staging table named in the message holds
+    the complete result and can be copied in again."""
+
+
 def _staging_name(table: str, purpose: str) -> str:
     database, _, short = table.rpartition(".")
     return f"{database + '.' if database else ''}__{purpose}_{short}_{uuid.uuid4().hex[:8]}"
@@ -133,7 +138,10 @@ def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> N
     copy = spark.table(staging)
     if rebalance:
         copy = copy.hint("rebalance", *parts)
-    align_to(copy, schema).write.insertInto(table, overwrite=True)
+    try:
+        align_to(copy, schema).write.insertInto(table, overwrite=True)
+    except Exception as err:
+        raise StagedCopyError(f"replacing the rows of {table} failed; the complete new rows are kept in {staging}") from err
     drop_table(spark, staging)
 
 
@@ -240,6 +248,8 @@ def replace_partitions_via_staging(df: DataFrame, table: str, scope: list[tuple]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         copy.write.insertInto(table, overwrite=True)
+    except Exception as err:
+        raise StagedCopyError(f"replacing partitions of {table} failed; the complete new rows are kept in {staging}") from err
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     kept = {tuple(r) for r in spark.table(staging).select(*parts).distinct().collect()}
