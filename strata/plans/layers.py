@@ -22,7 +22,7 @@ from strata.operators.cleaning import silver_clean
 from strata.operators.metrics import by_revenue, trip_metrics
 from strata.operators.quality import REPORT_SCHEMA, expect, observed_counts
 from strata.plans.trips import BRONZE, GOLD, LAYER_PROPERTIES, LAYERS, REPORTING, SILVER, Layer
-from strata.sinks.catalog import create_table, qualify, set_metadata
+from strata.sinks.catalog import create_table, create_table_sql, qualify, set_metadata
 from strata.sinks.writers import overwrite
 from strata.sources.tables import read_ingest
 
@@ -66,6 +66,11 @@ class LayerTables:
         return qualify(self.database, EXPECTATION_LOG)
 
 
+def layer_ddl(tables: LayerTables, layer: Layer) -> str:
+    """The statement that creates one layer table (if absent) with its comment and properties."""
+    return create_table_sql(tables.name(layer), layer.schema, layer.comment, LAYER_PROPERTIES)
+
+
 def create_layer_tables(spark: SparkSession, tables: LayerTables) -> None:
     """Create the four layer tables, with comments and properties, where they do not exist yet."""
     for layer in LAYERS:

@@ -40,8 +40,7 @@ def column_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_table(
-    spark: SparkSession,
+def create_table_sql(
     name: str,
     schema: T.StructType,
     comment: str | None = None,
@@ -49,8 +48,8 @@ def create_table(
     partition_by: Sequence[str] = (),
     fmt: str = DEFAULT_FORMAT,
     if_not_exists: bool = True,
-) -> None:
-    """``CREATE TABLE [IF NOT EXISTS]`` from a ``StructType``; an existing table is left alone."""
+) -> str:
+    """The ``CREATE TABLE`` statement for a ``StructType``, with comment, properties, partitioning."""
     parts = [f"CREATE TABLE {'IF NOT EXISTS ' if if_not_exists else ''}{quote(name)} ({column_ddl(schema)}) USING {fmt}"]
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(quote(c) for c in partition_by) + ")")
@@ -58,7 +57,26 @@ def create_table(
         parts.append(f"COMMENT {sql_string(comment)}")
     if properties:
         parts.append("TBLPROPERTIES (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items()) + ")")
-    spark.sql(" ".join(parts))
+    return "\n".join(parts)
+
+
+def execute_ddl(spark: SparkSession, statement: str) -> None:
+    """Run one DDL statement."""
+    spark.sql(statement)
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    comment: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
+    fmt: str = DEFAULT_FORMAT,
+    if_not_exists: bool = True,
+) -> None:
+    """Create a table from a ``StructType``; with ``if_not_exists`` an existing table is left alone."""
+    execute_ddl(spark, create_table_sql(name, schema, comment, properties, partition_by, fmt, if_not_exists))
 
 
 def set_metadata(spark: SparkSession, name: str, comment: str | None = None, properties: Mapping[str, str] | None = None) -> None:

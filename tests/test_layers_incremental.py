@@ -120,3 +120,17 @@ def test_gold_fold_equals_a_full_recompute_and_replays_add_nothing(spark, databa
     assert multiset(spark.table(gold).select(*METRICS).collect()) == multiset(full.select(*METRICS).collect())
     got = {r.pickup_zip: r.last_updated for r in spark.table(gold).collect()}
     assert got["10001"] == datetime(2026, 4, 1) and got["10002"] == datetime(2026, 4, 2)
+
+
+def test_layer_ddl_text_creates_the_table_once(spark, database):
+    from strata.plans.trips import BRONZE
+    from strata.sinks.catalog import execute_ddl
+
+    tables = layers.LayerTables(database)
+    ddl = layers.layer_ddl(tables, BRONZE)
+    assert ddl.startswith(f"CREATE TABLE IF NOT EXISTS `{database}`.`bronze_taxi_trips`")
+    assert "`ingestion_timestamp` timestamp" in ddl and "'delta.autoOptimize.optimizeWrite' = 'true'" in ddl
+    execute_ddl(spark, ddl)
+    execute_ddl(spark, ddl)  # existing tables are left alone
+    assert spark.table(tables.bronze).columns[-1] == "ingestion_timestamp"
+    assert table_comment(spark, tables.bronze) == BRONZE.comment
