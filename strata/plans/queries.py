@@ -155,11 +155,11 @@ def drop_missing_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, folder: str) -> DataFrame:
-    """Split raw trips: valid rows to a silver-bound table, failing rows with their broken rules
-    to a quarantine table; returns the quarantine table."""
+    """Split raw trips: rows passing every rule go on through the silver transform into a silver
+    table; failing rows, with the rules they broke, go to a quarantine table, which is returned."""
     tables = _run_tables(spark)
     valid, invalid = split_invalid(_read(spark, folder, TRIPS), SILVER_RULES)
-    overwrite(valid, qualify(tables.database, "trips_valid"))
+    overwrite(silver_clean(valid), qualify(tables.database, "silver_taxi_trips"))
     target = qualify(tables.database, "trips_quarantine")
     overwrite(invalid, target)
     return spark.table(target)
