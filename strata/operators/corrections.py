@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.rules import is_positive
 from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 
 # The trip columns a correction replaces; a NULL in the correction overwrites the trip's value.
@@ -68,3 +69,45 @@ def unmatched_corrections(corrections: DataFrame, trips: DataFrame, key: str = "
 def corrected_keys(latest: DataFrame, trips: DataFrame, key: str = "trip_id") -> DataFrame:
     """Keys of trips that a correction actually touches."""
     return latest.select(key).join(trips.select(key), key, "left_semi")
+
+
+def reason_code(c: str = "reason") -> "F.Column":
+    """A reason as a code: lower case, trimmed, blanks and dashes as ``_``; a long free-text note
+    (over 32 characters) becomes ``'free_text_note'`` and a missing reason ``'unspecified'``."""
+    code = F.regexp_replace(F.lower(F.trim(F.col(c))), r"[\s-]+", "_")
+    return (
+        F.when(F.col(c).isNull() | (code == ""), F.lit("unspecified"))
+        .when(F.length(code) > 32, F.lit("free_text_note"))
+        .otherwise(code)
+    )
+
+
+def correction_audit(trips: DataFrame, corrections: DataFrame, key: str = "trip_id", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Per reason code: ``corrections`` (rows), ``unmatched`` (no trip id, or naming no trip),
+    ``applied_rows`` (trip rows whose latest correction carries this reason) and, among those,
+    the rows whose fare changes and the rows the change moves into or out of silver (positive
+    fare, positive distance, a pickup zone).
+
+    Every count is a partial aggregation over a join of the trips with one row per corrected
+    key, so neither a reason nor a trip is gathered in one task.
+    """
+    coded = corrections.withColumn("reason_code", reason_code("reason"))
+    totals = coded.groupBy("reason_code").agg(F.count(F.lit(1)).alias("corrections"))
+    trip_keys = trips.select(key).filter(F.col(key).isNotNull()).distinct()
+    unmatched = coded.join(trip_keys, key, "left_anti").groupBy("reason_code").agg(F.count(F.lit(1)).alias("unmatched"))
+    latest = latest_corrections(coded, key, columns=("fare_amount", "reason_code")).withColumnRenamed("fare_amount", "__new_fare")
+    if fits_broadcast(latest, max_broadcast_bytes):
+        latest = F.broadcast(latest)
+    pairs = trips.filter(F.col(key).isNotNull()).select(key, "fare_amount", "trip_distance", "pickup_zip").join(latest, key)
+    rest_ok = is_positive("trip_distance") & F.col("pickup_zip").isNotNull()
+    ok_before = F.coalesce(is_positive("fare_amount") & rest_ok, F.lit(False))
+    ok_after = F.coalesce(is_positive("__new_fare") & rest_ok, F.lit(False))
+    applied = pairs.groupBy("reason_code").agg(
+        F.count(F.lit(1)).alias("applied_rows"),
+        F.count_if(~F.col("fare_amount").eqNullSafe(F.col("__new_fare"))).alias("fare_changed_rows"),
+        F.count_if(~ok_before & ok_after).alias("entered_silver_rows"),
+        F.count_if(ok_before & ~ok_after).alias("left_silver_rows"),
+    )
+    counts = ("unmatched", "applied_rows", "fare_changed_rows", "entered_silver_rows", "left_silver_rows")
+    out = totals.join(unmatched, "reason_code", "left").join(applied, "reason_code", "left")
+    return out.select("reason_code", F.col("corrections"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

@@ -158,3 +158,25 @@ ZONE_VARIANTS = (
     "SELECT pickup_zip AS raw, regexp_replace(trim(pickup_zip), '-[0-9]{4}$', '') AS canonical, count(*) AS n "
     "FROM trip_records WHERE pickup_zip IS NOT NULL GROUP BY pickup_zip) GROUP BY canonical HAVING count(*) > 1"
 )
+_VALID_AFTER = "coalesce(new_fare > 0 AND trip_distance > 0 AND pickup_zip IS NOT NULL, false)"
+_VALID_BEFORE = "coalesce(fare_amount > 0 AND trip_distance > 0 AND pickup_zip IS NOT NULL, false)"
+CORRECTION_AUDIT = (
+    "WITH coded AS (SELECT *, CASE WHEN reason IS NULL OR code = '' THEN 'unspecified' "
+    "WHEN length(code) > 32 THEN 'free_text_note' ELSE code END AS reason_code "
+    "FROM (SELECT *, regexp_replace(lower(trim(reason)), '[\\s-]+', '_', 'g') AS code FROM trip_corrections)), "
+    "totals AS (SELECT reason_code, count(*) AS corrections FROM coded GROUP BY reason_code), "
+    "unmatched AS (SELECT reason_code, count(*) AS unmatched FROM coded c WHERE c.trip_id IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM trip_records t WHERE t.trip_id = c.trip_id) GROUP BY reason_code), "
+    "latest AS (SELECT trip_id, fare_amount AS new_fare, reason_code FROM (SELECT *, row_number() OVER (PARTITION BY trip_id "
+    "ORDER BY corrected_at DESC NULLS LAST, fare_amount DESC NULLS LAST, reason_code DESC NULLS LAST) AS rn "
+    "FROM coded WHERE trip_id IS NOT NULL) WHERE rn = 1), "
+    "applied AS (SELECT l.reason_code, count(*) AS applied_rows, "
+    "count(*) FILTER (WHERE t.fare_amount IS DISTINCT FROM l.new_fare) AS fare_changed_rows, "
+    f"count(*) FILTER (WHERE NOT {_VALID_BEFORE} AND {_VALID_AFTER}) AS entered_silver_rows, "
+    f"count(*) FILTER (WHERE {_VALID_BEFORE} AND NOT {_VALID_AFTER}) AS left_silver_rows "
+    "FROM trip_records t JOIN latest l ON t.trip_id = l.trip_id GROUP BY l.reason_code) "
+    "SELECT o.reason_code, CAST(o.corrections AS BIGINT) AS corrections, CAST(coalesce(u.unmatched, 0) AS BIGINT) AS unmatched, "
+    "CAST(coalesce(a.applied_rows, 0) AS BIGINT) AS applied_rows, CAST(coalesce(a.fare_changed_rows, 0) AS BIGINT) AS fare_changed_rows, "
+    "CAST(coalesce(a.entered_silver_rows, 0) AS BIGINT) AS entered_silver_rows, CAST(coalesce(a.left_silver_rows, 0) AS BIGINT) AS left_silver_rows "
+    "FROM totals o LEFT JOIN unmatched u ON o.reason_code = u.reason_code LEFT JOIN applied a ON o.reason_code = a.reason_code"
+)

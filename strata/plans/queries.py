@@ -381,3 +381,9 @@ def pickup_zone_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zone codes that differ only by blanks or a four-digit suffix, with their row counts:
     the size of what a zone-cleaning rule would merge."""
     return zone_code_variants(_read(spark, folder, TRIPS), "pickup_zip")
+
+
+def correction_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-office corrections per reason: how many name no trip, and how many trip rows the
+    latest corrections re-price or move into or out of silver."""
+    return corr.correction_audit(_read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS))

@@ -136,3 +136,33 @@ def test_zone_code_variants(spark):
     rows = [("30991",), (" 30991",), ("30991-1234",), ("30991",), ("30050",), ("",), (" ",), (None,), ("30050 ",)]
     got = {r.canonical_pickup_zip: (r.spellings, r.rows, r.variant_rows) for r in zone_code_variants(spark.createDataFrame(rows, "pickup_zip string")).collect()}
     assert got == {"30991": (3, 4, 2), "30050": (2, 2, 1), "": (2, 2, 1)}
+
+
+def test_correction_audit_counts_per_reason(spark):
+    from datetime import datetime
+
+    from strata.operators.corrections import correction_audit
+
+    trips = trips_df(spark, [trip("a", 10.0, 1.0, "z"), trip("a", 10.0, 1.0, "z"), trip("b", -5.0, 1.0, "z"), trip("c", 3.0, 1.0, "z")])
+    schema = (
+        "trip_id string, fare_amount double, tip_amount double, tolls_amount double, total_amount double, "
+        "payment_type int, dropoff_zip string, corrected_at timestamp, reason string"
+    )
+    notes = "customer called about the route taken and asked for a partial refund of the fare"  # made up for the test
+    corrections = spark.createDataFrame(
+        [
+            ("a", 12.0, None, None, None, 1, None, datetime(2026, 3, 2), " Fare Dispute"),
+            ("b", 5.0, None, None, None, 1, None, datetime(2026, 3, 2), "fare-dispute"),
+            ("c", -1.0, None, None, None, 1, None, datetime(2026, 3, 2), notes),
+            ("c", 2.0, None, None, None, 1, None, datetime(2026, 3, 1), "meter fault"),
+            ("x", 1.0, None, None, None, 1, None, datetime(2026, 3, 1), None),
+        ],
+        schema,
+    )
+    got = {r.reason_code: tuple(r)[1:] for r in correction_audit(trips, corrections).collect()}
+    assert got == {
+        "fare_dispute": (2, 0, 3, 3, 1, 0),
+        "free_text_note": (1, 0, 1, 1, 0, 1),
+        "meter_fault": (1, 0, 0, 0, 0, 0),
+        "unspecified": (1, 1, 0, 0, 0, 0),
+    }

@@ -38,6 +38,7 @@ CASES = [
     (q.high_water_mark_loads, sql.HIGH_WATER_MARK_LOADS),
     (q.layer_table_metadata, sql.LAYER_METADATA),
     (q.pickup_zone_variants, sql.ZONE_VARIANTS),
+    (q.correction_reasons, sql.CORRECTION_AUDIT),
 ]
 
 
