@@ -27,29 +27,28 @@ class LoadStats:
     mark: datetime | None
 
 
-def _count(df: DataFrame, obs: Observation) -> DataFrame:
-    return df.observe(obs, F.count(F.lit(1)).alias("n"))
-
-
 def load_new_rows(df: DataFrame, table: str, timestamp_col: str, keys: Sequence[str]) -> LoadStats:
     """Append the rows of ``df`` that are new to ``table``.
 
     A missing table means a first load: every row is appended. Otherwise only rows strictly newer
     than the table's newest ``timestamp_col`` are kept (NULL and equal times are dropped), then
-    deduplicated on ``keys`` within the batch, then appended. The three counts are observed
-    during the single write; no extra pass over the data is made.
+    deduplicated on ``keys`` within the batch, then appended.
+
+    ``rows_read`` and ``rows_new`` come from one aggregation over the batch; ``rows_appended`` is
+    observed in the write's final stage, where each task's count is taken exactly once.
     """
     keys = require_keys(keys)
     spark = df.sparkSession
     first = not spark.catalog.tableExists(table)
     micros = None if first else table_mark_micros(spark, table, timestamp_col)
-    o_read, o_new, o_out = Observation(), Observation(), Observation()
-    read = _count(df, o_read)
-    new = _count(newer_than_mark(read, timestamp_col, micros), o_new)
-    out = _count(new if first else dedup_keys(new, keys), o_out)
+    new = newer_than_mark(df, timestamp_col, micros)
+    is_new = F.lit(True) if micros is None else F.col(timestamp_col) > F.timestamp_micros(F.lit(micros))
+    rows_read, rows_new = df.agg(F.count(F.lit(1)), F.count_if(F.coalesce(is_new, F.lit(False)))).first()
+    appended = Observation()
+    out = (new if first else dedup_keys(new, keys)).observe(appended, F.count(F.lit(1)).alias("n"))
     append_evolve(out, table)
     mark = None if micros is None else spark.range(1).select(F.timestamp_micros(F.lit(micros))).first()[0]
-    return LoadStats(int(o_read.get["n"]), int(o_new.get["n"]), int(o_out.get["n"]), mark)
+    return LoadStats(int(rows_read), int(rows_new), int(appended.get["n"]), mark)
 
 
 def fold_gold(
