@@ -1 +1 @@
-"""plans"""
+"""Layer layouts and jobs, SQL forms, batch incremental jobs and runnable jobs over a folder."""

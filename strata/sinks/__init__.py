@@ -1 +1,2 @@
-"""sinks"""
+"""Catalog helpers and table writers: schema evolution, overwrites that keep metadata, staged and
+partition-scoped merges, exports, file sizing and compaction."""
