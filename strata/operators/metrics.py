@@ -63,7 +63,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     into those offsets, so the work stays spread over ``partitions`` tasks.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     placed = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
