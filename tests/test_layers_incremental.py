@@ -134,3 +134,26 @@ def test_layer_ddl_text_creates_the_table_once(spark, database):
     execute_ddl(spark, ddl)  # existing tables are left alone
     assert spark.table(tables.bronze).columns[-1] == "ingestion_timestamp"
     assert table_comment(spark, tables.bronze) == BRONZE.comment
+
+
+def test_scan_table_defaults_to_the_raw_trip_source(spark):
+    from strata.sources.tables import DEFAULT_SOURCE_TABLE, read_ingest, scan_table
+
+    trips_df(spark, ROWS).createOrReplaceTempView(DEFAULT_SOURCE_TABLE)
+    assert scan_table(spark, None).count() == len(ROWS)
+    assert scan_table(spark, "").count() == len(ROWS)
+    stamped = read_ingest(spark, None, now=datetime(2026, 5, 1))
+    assert stamped.columns[-1] == "ingestion_timestamp"
+    assert {r.ingestion_timestamp for r in stamped.collect()} == {datetime(2026, 5, 1)}
+    spark.catalog.dropTempView(DEFAULT_SOURCE_TABLE)
+
+
+def test_metadata_is_reattached_to_a_table_made_by_another_writer(spark, database):
+    from strata.plans.trips import GOLD, LAYER_PROPERTIES
+
+    tables = layers.LayerTables(database)
+    spark.createDataFrame([("z", 1)], "pickup_zip string, total_trips bigint").write.saveAsTable(tables.gold)
+    layers.ensure_layer_metadata(spark, tables)
+    assert table_comment(spark, tables.gold) == GOLD.comment
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {tables.gold}").collect()}
+    assert all(props[k] == v for k, v in LAYER_PROPERTIES.items())
