@@ -21,6 +21,28 @@ METRIC_COLUMNS = ("total_trips", "total_revenue", "avg_fare", "avg_fare_per_mile
 LAST_UPDATED = "last_updated"
 
 
+# Sums in this decimal are exact, so they do not depend on the order rows are added in.
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(c: str) -> Column:
+    """``sum(c)`` computed in decimal, so the result is the same for any partitioning and any
+    order of addition. Values are taken to 9 decimal places. A group holding NaN or an infinity
+    falls back to the double sum, which is NaN or infinite whatever the order."""
+    x = F.col(c)
+    finite = ~(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    decimal_sum = F.sum(F.when(finite, x.cast(EXACT_SUM_TYPE)))
+    non_finite = F.max(F.when(x.isNotNull() & ~finite, F.lit(1)))
+    return F.when(non_finite.isNotNull(), F.sum(x)).otherwise(decimal_sum.cast("double"))
+
+
+def _mean_of(c: str, exact: bool) -> Column:
+    if not exact:
+        return F.avg(c)
+    n = F.count(c)
+    return F.when(n > 0, exact_sum(c) / n)
+
+
 def trip_metrics(
     df: DataFrame,
     keys: Sequence[str] = ZONE_KEY,
@@ -29,19 +51,25 @@ def trip_metrics(
     ratio: str = "fare_per_mile",
     distance: str = "trip_distance",
     updated_at: str = "updated_at",
+    exact: bool = False,
 ) -> DataFrame:
     """One row per distinct key: trip count, revenue, mean fare, mean fare per mile, mean distance.
 
     Sums and means are rounded to 2 places after aggregating. ``avg_fare_per_mile`` is the mean of
     the already rounded per-trip ratios, not a ratio of sums. A NULL key forms one group; NaN in a
     measure makes its sum and mean NaN.
+
+    Double sums can differ in the last bit with the order partial sums are combined in, which can
+    move a value sitting on a rounding boundary by 0.01 between runs. With ``exact`` the sums are
+    decimal, so reruns give identical results at some extra aggregation cost.
     """
+    total = exact_sum(fare) if exact else F.sum(fare)
     aggs = [
         F.count(F.lit(1)).alias("total_trips"),
-        round2(F.sum(fare)).alias("total_revenue"),
-        round2(F.avg(fare)).alias("avg_fare"),
-        round2(F.avg(ratio)).alias("avg_fare_per_mile"),
-        round2(F.avg(distance)).alias("avg_trip_distance"),
+        round2(total).alias("total_revenue"),
+        round2(_mean_of(fare, exact)).alias("avg_fare"),
+        round2(_mean_of(ratio, exact)).alias("avg_fare_per_mile"),
+        round2(_mean_of(distance, exact)).alias("avg_trip_distance"),
     ]
     if with_last_updated:
         aggs.append(F.max(updated_at).alias(LAST_UPDATED))

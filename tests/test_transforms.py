@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from helpers import TS, plan_text, trip, trips_df
+from helpers import TS, multiset, plan_text, trip, trips_df
 
 from strata.functions.rules import guarded_ratio, round2
 from strata.operators.cleaning import filter_positive, silver_clean, with_fare_per_mile
@@ -150,3 +150,22 @@ def test_row_numbers_follow_the_order_across_partitions(spark):
     assert got == want
     plan = plan_text(row_numbers(df, order, "n"), "simple")
     assert "rangepartitioning" in plan
+
+
+def test_exact_metrics_do_not_depend_on_partitioning(spark):
+    import random
+
+    from strata.operators.metrics import trip_metrics
+
+    rng = random.Random(7)
+    rows = [("z", rng.choice([0.1, 0.2, 0.3, 1.005, 2.675, 10.015]) * rng.randint(1, 9), 1.0, 1.0, TS) for _ in range(3000)]
+    rows += [("n", 1.0, float("nan"), 1.0, TS), ("n", 2.0, 3.0, 1.0, TS), ("i", float("inf"), 1.0, 1.0, TS)]
+    df = _silver(spark, rows)
+    runs = [trip_metrics(df.repartition(p), exact=True).collect() for p in (1, 3, 8)]
+    assert all(multiset(r) == multiset(runs[0]) for r in runs[1:])
+    exact = {r.pickup_zip: r for r in runs[0]}
+    plain = {r.pickup_zip: r for r in trip_metrics(df).collect()}
+    assert abs(exact["z"].total_revenue - plain["z"].total_revenue) <= 0.01
+    assert abs(exact["z"].avg_fare - plain["z"].avg_fare) <= 0.01
+    assert math.isnan(exact["n"].avg_trip_distance) and exact["n"].avg_fare == 1.5
+    assert exact["i"].total_revenue == float("inf")
