@@ -128,8 +128,22 @@ def approx_trips_per_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the columns of a landing batch with the bronze layout."""
-    return schema_drift_report(spark, BRONZE_SCHEMA, _read(spark, folder, ARRIVALS).schema)
+    """Compare the columns of a landing batch with the bronze layout, then append the stamped
+    batch to bronze only if no column changed type (new columns are added to the table)."""
+    from strata.operators.profile import SchemaConflictError
+    from strata.plans.trips import BRONZE, LAYER_PROPERTIES
+    from strata.sinks.catalog import create_table
+    from strata.sinks.writers import append_evolve
+
+    batch = _read(spark, folder, ARRIVALS)
+    report = schema_drift_report(spark, BRONZE_SCHEMA, batch.schema)
+    bronze = qualify(fresh_database(spark), BRONZE.name)
+    create_table(spark, bronze, BRONZE.schema, BRONZE.comment, LAYER_PROPERTIES)
+    try:
+        append_evolve(ingest_stamp(batch), bronze)
+    except SchemaConflictError:
+        pass  # a retyped column blocks the append; the report says which
+    return report
 
 
 # --- expectations and quarantine ---------------------------------------------------------------

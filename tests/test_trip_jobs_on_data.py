@@ -127,3 +127,21 @@ def test_corrected_gold_equals_gold_of_corrected_trips(spark, folder):
     want = trip_metrics(q.silver_rows(q.corrected_trips(spark, folder))).select(*cols).collect()
     got = q.corrected_zone_metrics(spark, folder).select(*cols).collect()
     assert close_multisets([tuple(r) for r in got], [tuple(r) for r in want])
+
+
+def test_schema_drift_gate_blocks_a_retyped_batch(spark, database):
+    from pyspark.sql import functions as F
+
+    from strata.operators.profile import SchemaConflictError, schema_drift_report
+    from strata.plans.trips import BRONZE, BRONZE_SCHEMA
+    from strata.sinks.catalog import create_table
+    from strata.sinks.writers import append_evolve
+
+    bronze = f"{database}.bronze"
+    create_table(spark, bronze, BRONZE.schema)
+    retyped = spark.range(3).select(F.col("id").cast("string").alias("trip_id"), F.col("id").cast("string").alias("vendor_id"))
+    statuses = {r.column_name: r.status for r in schema_drift_report(spark, BRONZE_SCHEMA, retyped.schema).collect()}
+    assert statuses["vendor_id"] == "type_conflict" and statuses["pickup_zip"] == "missing"
+    with pytest.raises(SchemaConflictError):
+        append_evolve(retyped, bronze)
+    assert spark.table(bronze).count() == 0
