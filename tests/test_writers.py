@@ -184,3 +184,23 @@ def test_merge_into_partitioned_table_keeps_partition_when_batch_lacks_the_colum
     writers.merge_into(spark.createDataFrame([("a", 10), ("z", 26)], "k string, v int"), t, ["k"])
     got = multiset(spark.table(t).select("k", "v", "p").collect())
     assert got == multiset([dict(k="a", v=10, p=1), dict(k="b", v=2, p=2), dict(k="z", v=26, p=None)])
+
+
+def test_failed_staged_copy_keeps_the_staging_table(spark, database, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    t = f"{database}.kept"
+    writers.write_table(spark.createDataFrame([(1,), (2,)], "id int"), t)
+    real = DataFrameWriter.insertInto
+
+    def failing_copy(self, table_name, overwrite=None):
+        if overwrite:
+            raise RuntimeError("simulated failure of the copy step")
+        return real(self, table_name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", failing_copy)
+    with pytest.raises(writers.StagedCopyError) as err:
+        writers.replace_via_staging(spark.table(t).selectExpr("id * 10 as id"), t)
+    monkeypatch.setattr(DataFrameWriter, "insertInto", real)
+    staging = str(err.value).rsplit(" ", 1)[-1]
+    assert sorted(r.id for r in spark.table(staging).collect()) == [10, 20]
