@@ -1,0 +1,11 @@
+"""Text form of span lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def span_text(spans: Column) -> Column:
+    """``kind:start:end`` of an array of span structs, comma-joined in its order."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
