@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontaminate import find_leaks
+from strata.llm.language_model import perplexity_filter
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.main_text import extract_main_text
 from strata.llm.mixing import mix_sources
@@ -56,3 +58,14 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from every document because others share them, and a digest of what stays."""
     cleaned = drop_shared_lines(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it stays."""
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return perplexity_filter(_table(spark, folder, "documents"), good)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the edits between them."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
