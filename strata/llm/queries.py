@@ -11,6 +11,7 @@ from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.main_text import extract_main_text
 from strata.llm.mixing import mix_sources
 from strata.llm.personal import find_personal_data
+from strata.llm.quality_rules import apply_quality_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
 
@@ -69,3 +70,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, with the edits between them."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it, with cutoffs proven on labels."""
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return apply_quality_rules(_table(spark, folder, "documents"), good)
