@@ -14,6 +14,7 @@ from strata.llm.personal import find_personal_data
 from strata.llm.quality_rules import apply_quality_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
+from strata.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it, with cutoffs proven on labels."""
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return apply_quality_rules(_table(spark, folder, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    scored = score_toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
