@@ -180,29 +180,33 @@ def surprisal(docs: DataFrame, model: DataFrame, id: str, text: str) -> DataFram
     return dealt.groupBy("block").cogroup(answers.groupBy("_block")).applyInPandas(score, f"id {kind}, n_chars long, nats double")
 
 
-def perplexity_filter(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = 0.999) -> DataFrame:
+def perplexity_filter(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = 0.999, slack: float = 1.5) -> DataFrame:
     """``id``, ``lang``, ``perplexity`` per character, ``surprise``, its ``threshold`` and ``kept``.
 
-    The model is trained on the documents whose ids are in ``trusted`` (a column named ``id``).
+    The model is trained on two thirds of the documents whose ids are in ``trusted``, in a column of
+    the same name; the others set the limits.
     ``surprise`` is how far a document's mean surprisal lies above its language's trusted median,
     times the square root of its length: chance alone moves short texts further from the mean. A
-    document is kept up to the ``quantile`` that trusted documents of its language reach; languages
-    without trusted text use that of all. Null and empty texts are kept, and so is everything where
+    document is kept up to ``slack`` times the ``quantile`` that trusted documents of its language
+    reach (the extremes of a small sample fall short of the true ones); languages without trusted
+    text use that of all. Null and empty texts are kept, and so is everything where
     nothing is trusted. Repeated ids keep a row each.
     """
     read = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     good = trusted.select(F.col(id).alias("id")).distinct()
-    model = kneser_ney(gram_counts(read.join(good, "id", "left_semi"), "text"))
+    # The model knows the texts it was trained on too well; a third of the trusted ones is kept for the limits.
+    unseen = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0
+    model = kneser_ney(gram_counts(read.join(good.where(~unseen), "id", "left_semi"), "text"))
     scored = surprisal(read.withColumn("id", F.struct("id", "lang")), model, "id", "text")
     mean = F.col("nats") / F.nullif("n_chars", F.lit(0))
     scored = scored.select("id.id", "id.lang", "n_chars", mean.alias("mean")).checkpoint()
 
     # Limits of each language, and of all together.
-    known = scored.join(good, "id", "left_semi").where("mean IS NOT NULL")
+    known = scored.join(good.where(unseen), "id", "left_semi").where("mean IS NOT NULL")
     known = known.withColumn("group", F.explode(F.array(F.struct(F.lit(True).alias("own"), "lang"), F.struct(F.lit(False).alias("own"), F.lit(None).cast("string").alias("lang")))))
     middles = known.groupBy("group").agg(F.percentile_approx("mean", 0.5, 10_000).alias("middle"))
     above = (F.col("mean") - F.col("middle")) * F.sqrt("n_chars")
-    limits = known.join(middles, "group").groupBy("group").agg(F.first("middle").alias("middle"), F.percentile_approx(above, quantile, 10_000).alias("threshold")).checkpoint()
+    limits = known.join(middles, "group").groupBy("group").agg(F.first("middle").alias("middle"), (slack * F.percentile_approx(above, quantile, 10_000)).alias("threshold")).checkpoint()
     own = limits.where("group.own").select(F.col("group.lang").alias("_lang"), F.col("middle").alias("_middle"), F.col("threshold").alias("_threshold"))
     shared = limits.where("NOT group.own").select(F.col("middle").alias("_any_middle"), F.col("threshold").alias("_any_threshold")).first() or (None, None)
     judged = (
