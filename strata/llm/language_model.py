@@ -12,9 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sizing import maybe_broadcast
+
 ORDER = 4
 BLOCK_CHARS = 8_000_000
 _SLICE_CHARS = 1_000_000
@@ -128,6 +131,27 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return model.select("gram", F.col("p").cast("float").alias("p"), F.col("backoff").cast("float").alias("backoff"))
 
 
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per batch and block, with the texts compressed together: text is most of what is shuffled."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        rows = []
+        for block, part in batch.groupby("block"):
+            texts = [(t or "").encode("utf-8", "replace") for t in part["text"]]
+            rows.append((block, list(part["id"]), list(map(len, texts)), squeeze.compress(b"".join(texts))))
+        yield pd.DataFrame(rows, columns=["block", "ids", "sizes", "texts"])
+
+
+def _unpacked(group: pd.DataFrame) -> list[str]:
+    texts, restore = [], zstandard.ZstdDecompressor()
+    for sizes, packed in zip(group["sizes"], group["texts"]):
+        data, at = restore.decompress(packed), 0
+        for size in sizes:
+            texts.append(data[at : at + size].decode())
+            at += size
+    return texts
+
+
 def surprisal(docs: DataFrame, model: DataFrame, id: str, text: str) -> DataFrame:
     """``(id, n_chars, nats)``: the length of every text and its negative log-likelihood.
 
@@ -136,18 +160,19 @@ def surprisal(docs: DataFrame, model: DataFrame, id: str, text: str) -> DataFram
     total = docs.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     read = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    dealt = read.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
     kind = read.schema["id"].dataType.simpleString()
+    dealt = read.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
+    dealt = dealt.mapInPandas(_pack, f"block long, ids array<{kind}>, sizes array<long>, texts binary")
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
-        texts, wanted = [t for t in group["text"] if t], [np.array([], "<U1") for _ in range(ORDER)]
+        texts, wanted = [t for t in _unpacked(group) if t], [np.array([], "<U1") for _ in range(ORDER)]
         for a, b in _slices(texts):
             for k, (grams, _) in enumerate(_grams(_points(texts[a:b])[0])):
                 wanted[k] = np.union1d(wanted[k], _strings(grams[grams[:, -1] != _START] if k == ORDER - 1 else grams))
         return pd.DataFrame({"block": group["block"].iloc[0], "gram": np.concatenate([w.astype(object) for w in wanted])})
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts = [t or "" for t in group["text"]]
+        texts = _unpacked(group)
         nats, known = np.zeros(len(texts)), {}
         lengths = answers["gram"].str.len().to_numpy() if len(answers) else np.array([])
         for order in range(1, ORDER + 1):
@@ -173,7 +198,7 @@ def surprisal(docs: DataFrame, model: DataFrame, id: str, text: str) -> DataFram
             cost = np.where(points[ORDER - 1 :] == _START, 0.0, -np.log(p))
             sums = np.concatenate([np.zeros(ORDER), np.cumsum(cost)])
             nats[a:b] = sums[starts[1:]] - sums[starts[:-1] + ORDER - 1]
-        return pd.DataFrame({"id": group["id"], "n_chars": [len(t) for t in texts], "nats": nats})
+        return pd.DataFrame({"id": [key for keys in group["ids"] for key in keys], "n_chars": [len(t) for t in texts], "nats": nats})
 
     asked = dealt.groupBy("block").applyInPandas(ask, "block long, gram string")
     answers = asked.join(model, "gram").withColumnRenamed("block", "_block")
@@ -196,7 +221,7 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", t
     good = trusted.select(F.col(id).alias("id")).distinct()
     # The model knows the texts it was trained on too well; a third of the trusted ones is kept for the limits.
     unseen = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0
-    model = kneser_ney(gram_counts(read.join(good.where(~unseen), "id", "left_semi"), "text"))
+    model = kneser_ney(gram_counts(read.join(maybe_broadcast(good.where(~unseen)), "id", "left_semi"), "text"))
     scored = surprisal(read.withColumn("id", F.struct("id", "lang")), model, "id", "text")
     mean = F.col("nats") / F.nullif("n_chars", F.lit(0))
     scored = scored.select("id.id", "id.lang", "n_chars", mean.alias("mean")).checkpoint()
