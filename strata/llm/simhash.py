@@ -81,9 +81,10 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     two = [_signed(1 << i | 1 << j) for half in (range(32), range(32, 64)) for i, j in itertools.combinations(half, 2)]
     flips = lambda masks: F.explode(F.array(*map(F.lit, masks)))
     near = prints.select("fingerprint", flips([0, *one]).alias("flip")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"))
+    near = near.repartition("variant")  # shuffled once, for the groups and for their members
     # All fingerprints within one bit of a variant are within two bits of each other.
     meeting = near.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("z"))
-    close = near.join(meeting.where("a != z").select("variant", "a"), "variant").select("a", F.col("fingerprint").alias("b"))
+    close = near.join(meeting.where("a != z").select("variant", "a").hint("shuffle_hash"), "variant").select("a", F.col("fingerprint").alias("b"))
     far = (
         prints.where(F.bit_count("fingerprint") % 2 == 0)
         .select("fingerprint", flips(two).alias("flip"))
