@@ -16,12 +16,13 @@ from strata.llm.language_model import perplexity_filter
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.simhash import near_duplicates
+from strata.operators.sizing import maybe_broadcast
 from strata.session import checkpoint_root
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids`` or, with ``left_anti``, is not."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", how)
+    return docs.join(maybe_broadcast(ids.select("doc_id").distinct().checkpoint()), "doc_id", how)
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the lines that many others share."""
-    cleaned = drop_shared_lines(docs).select("doc_id", F.col("text").alias("cleaned"))
+    cleaned = drop_shared_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias("cleaned"))
     joined = docs.join(cleaned, "doc_id", "left").withColumn("text", F.coalesce("cleaned", "text"))
     return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -50,7 +51,7 @@ def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents as often as their source's target weight takes them."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id")
+    return docs.join(maybe_broadcast(copies.checkpoint()), "doc_id")
 
 
 STAGES = [

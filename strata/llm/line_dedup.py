@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sizing import maybe_broadcast
+
 BLANKS = " \t\n\x0b\x0c\r"
 SHARD_ROWS = 1_000_000
 
@@ -120,7 +122,7 @@ def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
         return questions.loc[(counts >= least_docs) & (keepers != questions["id"].to_numpy(np.int64)), ["id", "line"]]
 
     found = asked.groupBy("shard", "copy").cogroup(indexed.groupBy("_shard", "_copy")).applyInPandas(probe, "id long, line long")
-    drops = found.groupBy("id").agg(F.collect_set("line").alias("drops"))
+    drops = found.groupBy("id").agg(F.collect_set("line").alias("drops")).checkpoint()
 
     def dropped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,5 +133,5 @@ def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
                 rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
             yield pd.concat([batch[["id"]], pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"], index=batch.index)], axis=1)
 
-    cleaned = read.join(drops, "id", "left").mapInPandas(dropped, "id long, text string, n_lines long, n_dropped long")
+    cleaned = read.join(maybe_broadcast(drops), "id", "left").mapInPandas(dropped, "id long, text string, n_lines long, n_dropped long")
     return cleaned.withColumnRenamed("id", id)
