@@ -1,59 +1,45 @@
 """Size checks that guard every broadcast.
 
-A side is broadcast only after an explicit, bounded count shows it is small; otherwise the caller
-falls back to a shuffled join. The bound is a byte budget turned into a row limit from the
-schema's width, and the count reads at most ``limit + 1`` rows, so the check stays cheap even
-when the side turns out to be large.
+A side is broadcast only after a count shows it is small; otherwise the caller falls back to a
+shuffled join. Rows and the bytes of every value of variable length are summed in the tasks that
+read them, so one row per task is all that meets, and long texts count in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes a broadcast side may take, shipped to and held by every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# A row's own cost in a broadcast relation: header, key and pointer.
+ROW_BYTES = 32
 
-_FIXED = {
-    T.BooleanType: 1,
-    T.ByteType: 1,
-    T.ShortType: 2,
-    T.IntegerType: 4,
-    T.DateType: 4,
-    T.FloatType: 4,
-    T.LongType: 8,
-    T.DoubleType: 8,
-    T.TimestampType: 8,
-    T.TimestampNTZType: 8,
-}
 
+def _value_bytes(field: T.StructField) -> Column | int:
+    """What a column adds to a row: 8 bytes, plus the length of texts and nested values."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return 8 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return 8 + 2 * F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return 8
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A generous per-row size: fixed widths plus 48 bytes per string and 128 per nested value."""
-    total = 16
-    for f in schema.fields:
-        size = next((n for t, n in _FIXED.items() if isinstance(f.dataType, t)), None)
-        if size is None:
-            size = 48 if isinstance(f.dataType, (T.StringType, T.BinaryType, T.DecimalType)) else 128
-        total += size + 1
-    return total
 
-
-def broadcast_row_limit(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
-    return max(1, max_bytes // estimated_row_bytes(df.schema))
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that ``df`` takes as a broadcast relation."""
+    row = F.lit(ROW_BYTES).cast("long")
+    for field in df.schema.fields:
+        row = row + _value_bytes(field)
+    return df.agg(F.sum(row)).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``df`` provably fits the byte budget (counted, not estimated from statistics).
-
-    The count runs over a constant column, so the scan decodes only what filters need, and each
-    task stops after ``limit + 1`` rows.
-    """
-    limit = broadcast_row_limit(df, max_bytes)
-    return df.select(F.lit(1)).limit(limit + 1).count() <= limit
+    """True when ``df`` as it is now takes at most ``max_bytes``."""
+    return measured_bytes(df) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when it is provably small; otherwise leave the join to the planner."""
+    """Mark ``df`` for broadcast when it is measured to be small; otherwise leave the join to the planner."""
     return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
