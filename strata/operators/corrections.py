@@ -72,14 +72,10 @@ def corrected_keys(latest: DataFrame, trips: DataFrame, key: str = "trip_id") ->
 
 
 def reason_code(c: str = "reason") -> "F.Column":
-    """A reason as a code: lower case, trimmed, blanks and dashes as ``_``; a long free-text note
-    (over 32 characters) becomes ``'free_text_note'`` and a missing reason ``'unspecified'``."""
-    code = F.regexp_replace(F.lower(F.trim(F.col(c))), r"[\s-]+", "_")
-    return (
-        F.when(F.col(c).isNull() | (code == ""), F.lit("unspecified"))
-        .when(F.length(code) > 32, F.lit("free_text_note"))
-        .otherwise(code)
-    )
+    """A reason as a code: the text before any colon, in lower case, trimmed, with blanks and dashes
+    as ``_``. A note may follow the colon. A missing reason is ``'unspecified'``."""
+    code = F.regexp_replace(F.lower(F.trim(F.split_part(F.col(c), F.lit(":"), F.lit(1)))), r"[\s-]+", "_")
+    return F.when(F.col(c).isNull() | (code == ""), F.lit("unspecified")).otherwise(code)
 
 
 def correction_audit(trips: DataFrame, corrections: DataFrame, key: str = "trip_id", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:

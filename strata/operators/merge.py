@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import require_keys
-from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast, maybe_broadcast
 
 _SRC = "__src_"
 _HIT = "__src_hit"
@@ -61,8 +61,7 @@ def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """Keys that would make an upsert ambiguous: non-NULL, present in the target, and carried by two
     or more source rows. Columns: the keys, ``source_rows`` and ``target_rows``.
 
-    Both sides are reduced to per-key counts (map-side combined) before they meet, so only key
-    tuples and counts are shuffled.
+    The repeated keys are found in the source first; only target rows with one of them are counted.
     """
     keys = require_keys(keys)
     src = (
@@ -71,7 +70,8 @@ def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str])
         .agg(F.count(F.lit(1)).alias("source_rows"))
         .filter(F.col("source_rows") >= 2)
     )
-    tgt = target.filter(_non_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("target_rows"))
+    hit = _target_keys(target, keys).join(maybe_broadcast(src.select(*keys)), list(keys), "left_semi")
+    tgt = hit.groupBy(*keys).agg(F.count(F.lit(1)).alias("target_rows"))
     return src.join(tgt, list(keys), "inner").select(*keys, "source_rows", "target_rows")
 
 
@@ -80,6 +80,8 @@ class MergeConflictError(ValueError):
 
 
 def assert_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    if source.filter(_non_null(keys)).groupBy(*keys).count().filter("count > 1").isEmpty():
+        return
     sample = source_conflicts(target, source, keys).limit(5).collect()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)

@@ -85,8 +85,8 @@ def row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     """Number the rows 1, 2, ... in ``order`` (which should be total) without gathering them in
     one task.
 
-    Rows are range-partitioned on the order (a fixed number of partitions, so the layout is
-    exactly the one counted), sorted within each partition, and numbered by their position there
+    Rows are range-partitioned on the order and checkpointed with their places (every range exchange
+    samples boundaries of its own, so the rows counted must be the rows numbered), sorted within each partition, and numbered by their position there
     plus the number of rows in all earlier partitions. Only one row per partition is combined
     into those offsets, so the work stays spread over ``partitions`` tasks.
     """
@@ -95,7 +95,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     placed = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
+    ).checkpoint()
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy("__part")

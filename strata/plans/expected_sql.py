@@ -162,8 +162,8 @@ _VALID_AFTER = "coalesce(new_fare > 0 AND trip_distance > 0 AND pickup_zip IS NO
 _VALID_BEFORE = "coalesce(fare_amount > 0 AND trip_distance > 0 AND pickup_zip IS NOT NULL, false)"
 CORRECTION_AUDIT = (
     "WITH coded AS (SELECT *, CASE WHEN reason IS NULL OR code = '' THEN 'unspecified' "
-    "WHEN length(code) > 32 THEN 'free_text_note' ELSE code END AS reason_code "
-    "FROM (SELECT *, regexp_replace(lower(trim(reason)), '[\\s-]+', '_', 'g') AS code FROM trip_corrections)), "
+    "ELSE code END AS reason_code "
+    "FROM (SELECT *, regexp_replace(lower(trim(split_part(reason, ':', 1))), '[\\s-]+', '_', 'g') AS code FROM trip_corrections)), "
     "totals AS (SELECT reason_code, count(*) AS corrections FROM coded GROUP BY reason_code), "
     "unmatched AS (SELECT reason_code, count(*) AS unmatched FROM coded c WHERE c.trip_id IS NULL OR NOT EXISTS "
     "(SELECT 1 FROM trip_records t WHERE t.trip_id = c.trip_id) GROUP BY reason_code), "

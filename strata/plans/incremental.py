@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import dedup_keys, require_keys
 from strata.operators.incremental import newer_than_mark, table_mark_micros
 from strata.operators.metrics import ZONE_KEY, combine_states, metric_state, metrics_from_state
-from strata.sinks.writers import append_evolve, overwrite, replace_via_staging
+from strata.sinks.writers import append_evolve, finish_copy, overwrite, replace_via_staging
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LoadStats:
 def load_new_rows(df: DataFrame, table: str, timestamp_col: str, keys: Sequence[str]) -> LoadStats:
     """Append the rows of ``df`` that are new to ``table``.
 
-    A missing table means a first load: every row is appended. Otherwise only rows strictly newer
+    A missing or empty table means a first load: every row is appended. Otherwise only rows strictly newer
     than the table's newest ``timestamp_col`` are kept (NULL and equal times are dropped), then
     deduplicated on ``keys`` within the batch, then appended.
 
@@ -39,7 +39,7 @@ def load_new_rows(df: DataFrame, table: str, timestamp_col: str, keys: Sequence[
     """
     keys = require_keys(keys)
     spark = df.sparkSession
-    first = not spark.catalog.tableExists(table)
+    first = not spark.catalog.tableExists(table) or spark.table(table).isEmpty()
     micros = None if first else table_mark_micros(spark, table, timestamp_col)
     new = newer_than_mark(df, timestamp_col, micros)
     is_new = F.lit(True) if micros is None else F.col(timestamp_col) > F.timestamp_micros(F.lit(micros))
@@ -69,6 +69,7 @@ def fold_gold(
     """
     silver = spark.table(silver_table)
     if spark.catalog.tableExists(state_table):
+        finish_copy(spark, state_table)
         micros = table_mark_micros(spark, state_table, "last_updated")
         fresh = metric_state(newer_than_mark(silver, updated_col, micros), keys, updated_at=updated_col)
         state = combine_states([spark.table(state_table), fresh], keys)

@@ -218,8 +218,9 @@ def corrected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after corrections. Gold is first published from the raw trips; then only the zones
-    holding a corrected trip are recomputed from the corrected trips and upserted into it."""
-    from strata.sinks.writers import merge_into
+    holding a corrected trip are recomputed from the corrected trips: their new metrics replace the
+    old ones, and a zone left without valid trips goes."""
+    from strata.sinks.writers import replace_via_staging
 
     tables = _run_tables(spark)
     layers.create_layer_tables(spark, tables)
@@ -230,12 +231,13 @@ def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     # the join then read the same result instead of recomputing it from all trips.
     zones_table = qualify(tables.database, "corrected_zones")
     overwrite(
-        trips.join(latest.select("trip_id"), "trip_id", "left_semi").select("pickup_zip").filter(F.col("pickup_zip").isNotNull()).distinct(),
+        trips.join(maybe_broadcast(latest.select("trip_id")), "trip_id", "left_semi").select("pickup_zip").filter(F.col("pickup_zip").isNotNull()).distinct(),
         zones_table,
     )
     touched_zones = spark.table(zones_table)
     fixed = corr.apply_corrections(trips.join(maybe_broadcast(touched_zones), "pickup_zip", "left_semi"), latest)
-    merge_into(trip_metrics(silver_rows(fixed)), tables.gold, ["pickup_zip"])
+    untouched = spark.table(tables.gold).join(maybe_broadcast(touched_zones), "pickup_zip", "left_anti")
+    replace_via_staging(untouched.unionByName(trip_metrics(silver_rows(fixed))), tables.gold)
     return spark.table(tables.gold)
 
 

@@ -12,7 +12,7 @@ overwrite a table that the same query reads. So:
 * any other mode (``ignore``, ``error``/``errorifexists``) goes to ``saveAsTable`` unchanged.
 
 The staged replace is not atomic and assumes one writer per table: if the copy fails, the staging
-table is kept so no data is lost.
+table is kept and marked complete, and the next merge or fold into the table finishes the copy first.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from strata.operators.dedup import dedup_keys, require_keys
 from strata.operators.merge import rows_to_insert, upsert
 from strata.operators.profile import assert_no_type_conflict
-from strata.operators.sizing import fits_broadcast
+from strata.operators.sizing import maybe_broadcast
 from strata.sinks.catalog import (
     DEFAULT_FORMAT,
     column_ddl,
@@ -120,33 +120,70 @@ def _staging_name(table: str, purpose: str) -> str:
     return f"{database + '.' if database else ''}__{purpose}_{short}_{uuid.uuid4().hex[:8]}"
 
 
+# Properties of a staging table whose rows are complete: the table they belong in, and the table
+# listing the partitions they replace where that is not the whole table.
+_COPY_INTO, _COPY_SCOPE = "strata.copy_into", "strata.copy_scope"
+
+
 def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> None:
     """Replace ``table``'s rows with ``df`` even when ``df`` reads ``table``.
 
     ``df`` is written to a staging table next to the target (same database, so the same shared
     storage), then copied in with ``insertInto(overwrite=True)``. The staging table is dropped only
-    after the copy succeeds.
+    after the copy succeeds. With ``rebalance`` the copy, which makes the final files, is sized.
     """
     spark = _spark(df)
     staging = _staging_name(table, "staging")
+    align_to(df, spark.table(table).schema).write.format(DEFAULT_FORMAT).saveAsTable(staging)
+    _set_properties(spark, staging, {_COPY_INTO: table})
+    _copy_in(spark, staging, table, None, rebalance)
+    drop_table(spark, staging)
+
+
+def _set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
+    listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ({listed})")
+
+
+def _copy_in(spark: SparkSession, staging: str, table: str, scope: str | None, rebalance: bool = False) -> None:
+    """Copy a complete staging table over ``table``, or over the partitions listed in ``scope``."""
     parts = partition_columns(spark, table)
-    schema = spark.table(table).schema
-    staged = align_to(df, schema)
-    if rebalance:
-        staged = staged.hint("rebalance", *parts)
-    staged.write.format(DEFAULT_FORMAT).saveAsTable(staging)
-    copy = spark.table(staging)
-    if rebalance:
+    copy = align_to(spark.table(staging), spark.table(table).schema)
+    if rebalance or parts:
         copy = copy.hint("rebalance", *parts)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if scope else "static")
     try:
-        align_to(copy, schema).write.insertInto(table, overwrite=True)
+        copy.write.insertInto(table, overwrite=True)
     except Exception as err:
-        raise StagedCopyError(f"replacing the rows of {table} failed; the complete new rows are kept in {staging}") from err
-    drop_table(spark, staging)
+        raise StagedCopyError(f"replacing rows of {table} failed; the complete new rows are kept in {staging}") from err
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    if scope:
+        filled = spark.table(staging).select(*[F.col(p).alias(f"__{p}") for p in parts]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.col(f"__{p}")) for p in parts])
+        # Each emptied partition takes a statement of its own.
+        for values in spark.table(scope).select(*parts).join(filled, same, "left_anti").toLocalIterator():
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(parts, tuple(values))})")
+    spark.catalog.refreshTable(table)
 
 
-# Above this many touched partitions a merge rewrites the whole table instead.
-MAX_SCOPED_PARTITIONS = 10_000
+def finish_copy(spark: SparkSession, table: str) -> int:
+    """Finish copies into ``table`` that an earlier run staged completely but did not bring in.
+
+    Returns their number. Their staging tables are marked as copied and left to their owner.
+    """
+    database, _, short = table.rpartition(".")
+    place = f" IN {quote(database)}" if database else ""
+    done = 0
+    for row in spark.sql(f"SHOW TABLES{place} LIKE '__staging_{short}_*'").collect():
+        staging = f"{database + '.' if database else ''}{row.tableName}"
+        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote(staging)}").collect()}
+        if properties.get(_COPY_INTO) == table:
+            _copy_in(spark, staging, table, properties.get(_COPY_SCOPE))
+            _set_properties(spark, staging, {_COPY_INTO: ""})
+            done += 1
+    return done
 
 
 def merge_into(
@@ -171,34 +208,35 @@ def merge_into(
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
+    finish_copy(spark, table)
+    parts = partition_columns(spark, table)
     batch_table = _staging_name(table, "batch")
+    # A partition named '' is stored as the NULL partition, so the batch names it so from the start.
+    blank = [f.name for f in df.schema.fields if f.name in parts and isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.nullif(c, F.lit("")) for c in blank})
     df.write.format(DEFAULT_FORMAT).saveAsTable(batch_table)
     try:
-        batch = spark.table(batch_table)
-        target = spark.table(table)
-        parts = partition_columns(spark, table)
-        scope = _partition_scope(target, batch, keys, parts, insert_columns) if parts else None
-        if scope is None:
+        batch, target = spark.table(batch_table), spark.table(table)
+        if not parts:
             replace_via_staging(upsert(target, batch, keys, update_columns, insert_columns), table)
-        else:
-            scoped = target.filter(_in_partitions(parts, scope)) if scope else target.filter(F.lit(False))
-            merged = upsert(scoped, batch, keys, update_columns, insert_columns)
-            replace_partitions_via_staging(merged, table, scope)
+            return
+        scope = _staging_name(table, "scope")
+        touched_partitions(target, batch, keys, parts, insert_columns).write.format(DEFAULT_FORMAT).saveAsTable(scope)
+        merged = upsert(in_partitions(target, spark.table(scope), parts), batch, keys, update_columns, insert_columns)
+        replace_partitions_via_staging(merged, table, scope)
+        drop_table(spark, scope)
     finally:
         drop_table(spark, batch_table)
 
 
-def _partition_scope(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], parts: Sequence[str], insert_columns: Sequence[str] | None
-) -> list[tuple] | None:
-    """Partition values a merge can change, or ``None`` when there are too many to list.
-
-    Only partition values reach the driver: at most one row per partition, bounded by
-    :data:`MAX_SCOPED_PARTITIONS`.
-    """
+def touched_partitions(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], parts: Sequence[str], insert_columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The partitions a merge can change, one row each with the number of ``rows`` behind it: those
+    holding a matched row, and those the batch's rows belong to."""
     types = dict(target.dtypes)
     batch_keys = batch.select(*keys).filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
-    matched = target.join(F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys, list(keys), "left_semi")
+    matched = target.join(maybe_broadcast(batch_keys), list(keys), "left_semi")
     carried = batch.select(
         *[
             (F.col(p) if p in batch.columns and (insert_columns is None or p in insert_columns) else F.lit(None)).cast(types[p]).alias(p)
@@ -206,22 +244,20 @@ def _partition_scope(
         ]
     )
     moved = batch.select(*[(F.col(p) if p in batch.columns else F.lit(None)).cast(types[p]).alias(p) for p in parts])
-    scope = matched.select(*parts).unionByName(carried).unionByName(moved).distinct()
-    rows = scope.limit(MAX_SCOPED_PARTITIONS + 1).collect()
-    return None if len(rows) > MAX_SCOPED_PARTITIONS else [tuple(r) for r in rows]
+    return matched.select(*parts).unionByName(carried).unionByName(moved).groupBy(*parts).agg(F.count("*").alias("rows"))
 
 
-def _in_partitions(parts: Sequence[str], scope: list[tuple]):
-    """A filter on partition columns only, so the scan prunes every other partition."""
-    if len(parts) == 1:
-        values = [v[0] for v in scope]
-        present = [v for v in values if v is not None]
-        cond = F.col(parts[0]).isin(present) if present else F.lit(False)
-        return cond | F.col(parts[0]).isNull() if len(present) < len(values) else cond
-    cond = F.lit(False)
-    for values in scope:
-        cond = cond | reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(parts, values)])
-    return cond
+def in_partitions(target: DataFrame, scope: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """``target``'s rows in the partitions that ``scope`` lists.
+
+    Named partitions join on equality, so the scan prunes the others at run time; rows with a NULL
+    partition value are read from the NULL partitions alone.
+    """
+    named = reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in parts])
+    inside = target.join(maybe_broadcast(scope.filter(named & (F.col("rows") > 0)).select(*parts)), list(parts), "left_semi")
+    unnamed = scope.filter(~named).select(*[F.col(p).alias(f"__{p}") for p in parts])
+    same = reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.col(f"__{p}")) for p in parts])
+    return inside.select(*target.columns).unionByName(target.filter(~named).join(maybe_broadcast(unnamed), same, "left_semi"))
 
 
 def _partition_spec(parts: Sequence[str], values: tuple) -> str:
@@ -235,27 +271,14 @@ def _partition_spec(parts: Sequence[str], values: tuple) -> str:
     return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
 
 
-def replace_partitions_via_staging(df: DataFrame, table: str, scope: list[tuple]) -> None:
-    """Replace only the partitions listed in ``scope`` with the rows of ``df`` (which must lie in
-    them); partitions left without rows are dropped. Other partitions are not touched."""
+def replace_partitions_via_staging(df: DataFrame, table: str, scope: str) -> None:
+    """Replace only the partitions listed in the table ``scope`` with the rows of ``df`` (which must
+    lie in them); partitions left without rows are dropped. Other partitions are not touched."""
     spark = _spark(df)
-    parts = partition_columns(spark, table)
-    schema = spark.table(table).schema
     staging = _staging_name(table, "staging")
-    align_to(df, schema).write.format(DEFAULT_FORMAT).partitionBy(*parts).saveAsTable(staging)
-    copy = align_to(spark.table(staging), schema)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        copy.write.insertInto(table, overwrite=True)
-    except Exception as err:
-        raise StagedCopyError(f"replacing partitions of {table} failed; the complete new rows are kept in {staging}") from err
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    kept = {tuple(r) for r in spark.table(staging).select(*parts).distinct().collect()}
-    for values in set(scope) - kept:
-        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(parts, values)})")
-    spark.catalog.refreshTable(table)
+    align_to(df, spark.table(table).schema).write.format(DEFAULT_FORMAT).saveAsTable(staging)
+    _set_properties(spark, staging, {_COPY_INTO: table, _COPY_SCOPE: scope})
+    _copy_in(spark, staging, table, scope)
     drop_table(spark, staging)
 
 
@@ -269,8 +292,15 @@ def insert_new(df: DataFrame, table: str, keys: Sequence[str]) -> None:
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
-    fresh = rows_to_insert(spark.table(table), df, keys)
-    align_to(fresh, spark.table(table).schema).write.insertInto(table)
+    assert_no_type_conflict(spark.table(table).schema, df.schema)
+    # Stored once: the size check, the match and the insert then read the same rows.
+    batch_table = _staging_name(table, "batch")
+    df.write.format(DEFAULT_FORMAT).saveAsTable(batch_table)
+    try:
+        fresh = rows_to_insert(spark.table(table), spark.table(batch_table), keys)
+        align_to(fresh, spark.table(table).schema).write.insertInto(table)
+    finally:
+        drop_table(spark, batch_table)
 
 
 def write_table(

@@ -204,3 +204,67 @@ def test_failed_staged_copy_keeps_the_staging_table(spark, database, monkeypatch
     monkeypatch.setattr(DataFrameWriter, "insertInto", real)
     staging = str(err.value).rsplit(" ", 1)[-1]
     assert sorted(r.id for r in spark.table(staging).collect()) == [10, 20]
+
+
+def test_merge_with_an_empty_partition_name_keeps_stored_rows(spark, database):
+    t = f"{database}.named"
+    spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", 3, "y")], "id string, v int, part string").write.partitionBy("part").saveAsTable(t)
+    writers.merge_into(spark.createDataFrame([("n", 9, ""), ("b", 5, "")], "id string, v int, part string"), t, ["id"])
+    got = multiset(spark.table(t).select("id", "v", "part").collect())
+    assert got == multiset([("a", 1, None), ("b", 5, None), ("c", 3, "y"), ("n", 9, None)])
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_next_merge_finishes_a_copy_that_failed(spark, database, monkeypatch, partitioned):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    t = f"{database}.resumed"
+    stored = spark.createDataFrame([(1, "x"), (2, "y")], "id int, part string").write
+    (stored.partitionBy("part") if partitioned else stored).saveAsTable(t)
+    real = DataFrameWriter.insertInto
+
+    def emptied_then_lost(self, name, overwrite=None):
+        real(spark.table(name).limit(0).write, name, overwrite=True)
+        raise OSError("the copy was lost")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", emptied_then_lost)
+    with pytest.raises(writers.StagedCopyError):
+        writers.merge_into(spark.createDataFrame([(3, "x")], "id int, part string"), t, ["id"])
+    monkeypatch.setattr(DataFrameWriter, "insertInto", real)
+    writers.merge_into(spark.createDataFrame([(4, "z")], "id int, part string"), t, ["id"])
+    assert sorted((r.id, r.part) for r in spark.table(t).collect()) == [(1, "x"), (2, "y"), (3, "x"), (4, "z")]
+
+
+def test_insert_only_merge_refuses_a_retyped_column(spark, database):
+    t = f"{database}.typed"
+    spark.createDataFrame([("a", 1)], "id string, v int").write.saveAsTable(t)
+    with pytest.raises(SchemaConflictError):
+        writers.insert_new(spark.createDataFrame([("b", "2")], "id string, v string"), t, ["id"])
+
+
+def test_first_load_into_an_empty_table_keeps_repeated_rows(spark, database):
+    from strata.plans.incremental import load_new_rows
+
+    t = f"{database}.fresh"
+    batch = spark.sql("SELECT 'a' AS id, timestamp'2024-01-01' AS at UNION ALL SELECT 'a', timestamp'2024-01-01'")
+    batch.limit(0).write.saveAsTable(t)
+    assert load_new_rows(batch, t, "at", ["id"]).rows_appended == 2
+
+
+def test_reason_code_is_the_text_before_the_colon(spark):
+    from strata.operators.corrections import reason_code
+
+    rows = [("Fare-Dispute : the rider reported a much longer way",), (" meter fault",), (" : ",), (None,)]
+    got = [r.c for r in spark.createDataFrame(rows, "reason string").select(reason_code().alias("c")).collect()]
+    assert got == ["fare_dispute", "meter_fault", "unspecified", "unspecified"]
+
+
+def test_correction_that_empties_a_zone_removes_it_from_gold(spark, tmp_path):
+    from helpers import TS, trip, trips_df
+
+    from strata.plans.queries import corrected_zone_metrics
+
+    trips_df(spark, [trip("a", 5.0, 1.0, "z1"), trip("b", 6.0, 2.0, "z2")]).write.parquet(str(tmp_path / "trip_records.parquet"))
+    kinds = "trip_id string, fare_amount double, tip_amount double, tolls_amount double, total_amount double, payment_type int, dropoff_zip string, corrected_at timestamp, reason string"
+    spark.createDataFrame([("a", 0.0, 0.0, 0.0, 0.0, 1, None, TS, "void")], kinds).write.parquet(str(tmp_path / "trip_corrections.parquet"))
+    assert [r.pickup_zip for r in corrected_zone_metrics(spark, str(tmp_path)).collect()] == ["z2"]
