@@ -7,13 +7,14 @@ which a linear SVM is trained. Its decision is a weighted sum over subsequences,
 table of fixed size, and scoring a text means adding up table entries over every place of it.
 
 Labels are given for whole texts. The training examples are their words: those that labelled toxic
-texts hold far more often than chance allows count as toxic, those of other texts do not. In a second
+texts hold in far more places than chance allows count as toxic, those of other texts do not. In a second
 round the clean words that look most toxic to the first model are added.
 """
 
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,16 +93,14 @@ def _norm(length: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1e-9))[length]
 
 
-def _features(words: list[str]) -> list[dict[int, float]]:
+def _features(words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The subsequences of every word and their weights, scaled to length 1."""
     found = []
     for word in words:
-        codes, _ = letters([word])
-        own: dict[int, float] = {}
-        for _, keys, worth in _subsequences(codes):
-            for key in keys:
-                own[int(key)] = own.get(int(key), 0.0) + worth
-        norm = sum(v * v for v in own.values()) ** 0.5 or 1.0
-        found.append({k: v / norm for k, v in own.items()})
+        parts = [(keys, np.full(len(keys), worth)) for _, keys, worth in _subsequences(letters([word])[0])]
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        weights = np.bincount(place, np.concatenate([w for _, w in parts]), minlength=len(keys))
+        found.append((keys.astype(np.int32), (weights / (np.linalg.norm(weights) or 1.0)).astype(np.float32)))
     return found
 
 
@@ -114,26 +113,32 @@ class KernelMachine:
     calibration: tuple[float, float, float] = (4.0, 0.5, -1.0)
 
     @classmethod
-    def train(cls, toxic: list[str], clean: list[str], landmarks: int = 400, penalty: float = 1e-4, rounds: int = 400, seed: int = 3) -> KernelMachine:
-        """A linear SVM on the landmarks' Nyström features, squared hinge loss, balanced classes."""
+    def train(cls, toxic: dict[str, float], clean: list[str], landmarks: int = 400, penalty: float = 1e-4, rounds: int = 400, seed: int = 3) -> KernelMachine:
+        """A linear SVM on the landmarks' Nyström features, squared hinge loss, balanced classes.
+
+        ``toxic`` gives each word its weight; half of the landmarks are the weightiest.
+        """
         rng = np.random.default_rng(seed)
-        words = toxic + clean
+        words = sorted(toxic, key=lambda w: (-toxic[w], w)) + clean
         features = _features(words)
-        marks = [*rng.permutation(len(toxic))[: landmarks // 2], *(len(toxic) + rng.permutation(len(clean))[: landmarks // 2])]
-        keys = sorted({k for m in marks for k in features[m]})
-        column = {k: i for i, k in enumerate(keys)}
-        dense = np.zeros((len(words), len(keys)), np.float32)
-        for i, own in enumerate(features):
-            for k, v in own.items():
-                if k in column:
-                    dense[i, column[k]] = v
-        base = dense[marks]
-        values, vectors = np.linalg.eigh((base @ base.T).astype(np.float64))
+        marks = [*range(min(len(toxic), landmarks // 2)), *(len(toxic) + rng.permutation(len(clean))[: landmarks // 2])]
+        # The landmarks' features, one row per subsequence; the last row stands for all others.
+        keys = np.unique(np.concatenate([features[m][0] for m in marks]))
+        base = np.zeros((len(keys) + 1, len(marks)), np.float32)
+        for column, m in enumerate(marks):
+            base[np.searchsorted(keys, features[m][0]), column] = features[m][1]
+        kernel = np.zeros((len(words), len(marks)), np.float32)
+        for i, (own, weights) in enumerate(features):
+            at = np.searchsorted(keys, own)
+            at[keys[np.minimum(at, len(keys) - 1)] != own] = len(keys)
+            kernel[i] = weights @ base[at]
+        values, vectors = np.linalg.eigh(kernel[marks].astype(np.float64))
         good = values > 1e-6
         root = vectors[:, good] / np.sqrt(values[good])
-        mapped = (dense @ base.T) @ root
+        mapped = kernel @ root
         y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-        share = np.where(y > 0, 0.5 / len(toxic), 0.5 / len(clean))
+        worth = np.array([toxic[w] for w in words[: len(toxic)]])
+        share = np.concatenate([0.5 * worth / worth.sum(), np.full(len(clean), 0.5 / len(clean))])
         w, b, speed, m, v = np.zeros(mapped.shape[1]), 0.0, 0.05, 0.0, 0.0
         for step in range(1, rounds + 1):
             slack = np.maximum(0, 1 - y * (mapped @ w + b)) * y * share
@@ -142,7 +147,7 @@ class KernelMachine:
             move = speed * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
             w, b = w - move[:-1], b - move[-1]
         weights = np.zeros(32**4, np.float32)
-        weights[keys] = base.T @ (root @ w)
+        weights[keys] = base[:-1] @ (root @ w)
         return cls(weights, float(b))
 
     def word_margins(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +164,7 @@ class KernelMachine:
         return margins, np.searchsorted(borders, begins)
 
     def text_features(self, texts: list[str]) -> np.ndarray:
-        """The highest word margin of each text and how many of its words are on the toxic side."""
+        """The highest word margin of each text and how many of its words are clearly on the toxic side."""
         found = np.tile([-1.0, 0.0], (len(texts), 1))
         start = size = 0
         for stop, t in enumerate(texts, 1):
@@ -168,7 +173,7 @@ class KernelMachine:
                 margins, before = self.word_margins(texts[start:stop])
                 for k, (a, b) in enumerate(zip(before, before[1:])):
                     if b > a:
-                        found[start + k] = margins[a:b].max(), (margins[a:b] > 0).sum()
+                        found[start + k] = margins[a:b].max(), (margins[a:b] > 0.5).sum()
                 start, size = stop, 0
         return found
 
@@ -200,16 +205,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id: str, text: str, max_d
             for t, toxic in zip(batch["text"], batch["toxic"]):
                 codes, _ = letters([t or ""])
                 spelled = codes.astype(np.uint8).tobytes().translate(_SPELLED).decode("latin-1").split()
-                rows += [(w, int(toxic)) for w in set(spelled) if 3 <= len(w) <= _LONGEST]
-            yield pd.DataFrame(rows, columns=["word", "toxic"])
+                rows += [(w, zlib.crc32(before.encode()), int(toxic)) for before, w in set(zip(["", *spelled], spelled)) if 3 <= len(w) <= _LONGEST]
+            yield pd.DataFrame(rows, columns=["word", "before", "toxic"])
 
-    counted = read.mapInPandas(words, "word string, toxic int").groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).checkpoint()
-    total = read.agg(F.avg("toxic"), F.count("*")).first()
+    # Words are counted once for each word before them, so copies of a text add no evidence.
+    places = read.mapInPandas(words, "word string, before long, toxic int").distinct()
+    counted = places.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).checkpoint()
+    total = counted.agg(F.sum("bad") / F.sum("n"), F.count("*")).first()
     if not total[1] or total[0] in (0, 1):
         return None
     # The excess over what the overall share explains, in standard deviations, and a clear majority.
     excess = (F.col("bad") - total[0] * F.col("n")) / F.sqrt(total[0] * F.col("n"))
-    toxic = [r.word for r in counted.where((excess > 5) & (F.col("bad") >= 3) & (F.col("bad") > 0.6 * F.col("n"))).orderBy(excess.desc(), "word").limit(max_words).collect()]
+    toxic = {r.word: r.bad**0.5 for r in counted.where((excess > 5) & (F.col("bad") >= 3) & (F.col("bad") > 0.6 * F.col("n"))).orderBy(excess.desc(), "word").limit(max_words).collect()}
     innocent = counted.where((F.col("bad") <= total[0] * F.col("n")) | (excess < 1))
     clean = [r.word for r in innocent.orderBy(F.xxhash64("word")).limit(max_words).collect()]
     if not toxic or not clean:
