@@ -17,7 +17,7 @@ from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.simhash import near_duplicates
 from strata.operators.sizing import maybe_broadcast
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, ensure_checkpoint_dir
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -27,12 +27,14 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like those labelled good; the others go."""
+    ensure_checkpoint_dir(spark)
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
     return _only(docs, perplexity_filter(docs, good).where("NOT kept"), "left_anti")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the lines that many others share."""
+    ensure_checkpoint_dir(spark)
     cleaned = drop_shared_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias("cleaned"))
     joined = docs.join(cleaned, "doc_id", "left").withColumn("text", F.coalesce("cleaned", "text"))
     return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -40,16 +42,19 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the least id, of every group of near-duplicates."""
+    ensure_checkpoint_dir(spark)
     return _only(docs, near_duplicates(docs, width=3).where("doc_id = component_id"))
 
 
 def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
+    ensure_checkpoint_dir(spark)
     return _only(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents as often as their source's target weight takes them."""
+    ensure_checkpoint_dir(spark)
     copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
     return docs.join(maybe_broadcast(copies.checkpoint()), "doc_id")
 
@@ -65,6 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents; every result goes to the shared checkpoint folder."""
+    ensure_checkpoint_dir(spark)
     docs, root = spark.read.parquet(f"{folder}/documents.parquet"), f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex[:12]}"
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{root}/{k}")

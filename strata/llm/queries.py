@@ -15,9 +15,11 @@ from strata.llm.quality_rules import apply_quality_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
 from strata.llm.toxicity import score_toxicity
+from strata.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
