@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: the folder named in ``spark.checkpoint.dir``, or a
+    temporary one where the whole session runs on this machine and names none."""
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        named = tempfile.mkdtemp(prefix="strata-checkpoints-")
+    context.setCheckpointDir(named or checkpoint_root(spark))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path below the checkpoint root for one run's ``purpose``."""
     return f"{checkpoint_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
