@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +122,27 @@ def assert_no_type_conflict(expected: T.StructType, actual: T.StructType) -> Non
         raise SchemaConflictError(
             "column type conflicts: " + ", ".join(f"{n} (table {e}, batch {a})" for n, e, a in conflicts)
         )
+
+
+def feed_gaps(df: DataFrame, feed: str = "vendor_id", time: str = "pickup_datetime") -> DataFrame:
+    """Longest runs of whole UTC hours in which a feed delivered no row: ``feed``, ``gap_start``,
+    ``gap_end`` (exclusive) and ``hours``.
+
+    The hours looked at span those of all rows, so a feed that starts late or stops early shows too.
+    Rows without a time are left out; rows without a feed only widen the span. Rows are first reduced
+    to the distinct hours per feed, which grow with the time span and not with the rows.
+    """
+    hour = F.floor(F.unix_seconds(time) / 3600)
+    hours = df.filter(F.col(time).isNotNull()).select(F.col(feed).alias("feed"), hour.alias("hour")).distinct()
+    everything, in_order = Window.partitionBy(F.lit(1)), Window.partitionBy("feed").orderBy("hour")
+    spanned = hours.withColumns({"first": F.min("hour").over(everything), "last": F.max("hour").over(everything)})
+    before = F.coalesce(F.lag("hour").over(in_order), F.col("first") - 1)
+    # Only a feed's last hour has a gap after it that no later row reports.
+    end = F.when(F.lead("hour").over(in_order).isNull(), F.col("last")).otherwise(F.col("hour"))
+    gaps = F.array(
+        F.struct((before + 1).alias("start"), F.col("hour").alias("end")),
+        F.struct((F.col("hour") + 1).alias("start"), (end + 1).alias("end")),
+    )
+    found = spanned.filter(F.col("feed").isNotNull()).select("feed", gaps.alias("gaps")).select("feed", F.inline("gaps")).filter("end > start")
+    moment = lambda c: F.timestamp_seconds(F.col(c) * 3600)
+    return found.select(F.col("feed").alias(feed), moment("start").alias("gap_start"), moment("end").alias("gap_end"), (F.col("end") - F.col("start")).alias("hours"))

@@ -180,3 +180,48 @@ CORRECTION_AUDIT = (
     "CAST(coalesce(a.entered_silver_rows, 0) AS BIGINT) AS entered_silver_rows, CAST(coalesce(a.left_silver_rows, 0) AS BIGINT) AS left_silver_rows "
     "FROM totals o LEFT JOIN unmatched u ON o.reason_code = u.reason_code LEFT JOIN applied a ON o.reason_code = a.reason_code"
 )
+
+# Every empty hour of every vendor, gathered into runs.
+FEED_GAPS = """
+WITH hours AS (
+    SELECT vendor_id, CAST(floor(epoch(pickup_datetime) / 3600) AS BIGINT) AS h
+    FROM (SELECT vendor_id, pickup_datetime FROM trip_records UNION ALL SELECT vendor_id, pickup_datetime FROM trip_arrivals)
+    WHERE pickup_datetime IS NOT NULL
+), empty AS (
+    SELECT v.vendor_id, s.h
+    FROM (SELECT DISTINCT vendor_id FROM hours WHERE vendor_id IS NOT NULL) v,
+         (SELECT unnest(generate_series(min(h), max(h))) AS h FROM hours) s
+    WHERE NOT EXISTS (SELECT 1 FROM hours t WHERE t.vendor_id = v.vendor_id AND t.h = s.h)
+), runs AS (SELECT *, h - row_number() OVER (PARTITION BY vendor_id ORDER BY h) AS run FROM empty)
+SELECT vendor_id, to_timestamp(min(h) * 3600) AS gap_start, to_timestamp((max(h) + 1) * 3600) AS gap_end, count(*) AS hours
+FROM runs GROUP BY vendor_id, run
+"""
+
+# Zone metrics without their time of update, which is the run's clock.
+_IN_ZONE = " AND pickup_zip IS NOT NULL"
+ZONES_WITHOUT_ERASED_TRIPS = metrics_of(
+    silver_of("trip_records") + _IN_ZONE + " AND trip_id NOT IN (SELECT trip_id FROM trip_corrections WHERE trip_id IS NOT NULL)"
+)
+_LATEST_FARE = (
+    "SELECT trip_id, fare_amount AS fare FROM trip_corrections QUALIFY row_number() OVER "
+    "(PARTITION BY trip_id ORDER BY corrected_at DESC NULLS LAST, fare_amount DESC NULLS LAST) = 1"
+)
+_REPRICED = (
+    "(SELECT t.pickup_zip, t.trip_distance, CASE WHEN l.trip_id IS NULL THEN t.fare_amount ELSE l.fare END AS fare_amount "
+    f"FROM ({silver_of('trip_records')}{_IN_ZONE}) t LEFT JOIN ({_LATEST_FARE}) l ON l.trip_id = t.trip_id)"
+)
+_MEASURED = "pickup_zip, fare_amount, trip_distance"
+GOLD_AFTER_SILVER_CORRECTIONS = metrics_of(
+    f"{silver_of(_REPRICED, _MEASURED)} UNION ALL {silver_of('trip_arrivals', _MEASURED)}{_IN_ZONE}"
+)
+
+
+def _one_per_trip(table: str) -> str:
+    order = "fare_amount DESC, trip_distance DESC, pickup_zip DESC"
+    return f"{silver_of(table, 'trip_id, ' + _MEASURED)}{_IN_ZONE} QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {order}) = 1"
+
+
+ZONES_AFTER_TWO_DELIVERIES = metrics_of(
+    f"SELECT * FROM ({_one_per_trip('trip_records')}) UNION ALL SELECT * FROM ({_one_per_trip('trip_arrivals')}) "
+    f"WHERE trip_id NOT IN (SELECT trip_id FROM ({silver_of('trip_records')}{_IN_ZONE}))"
+)

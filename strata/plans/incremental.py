@@ -65,7 +65,7 @@ def fold_gold(
     ``updated_at``; its overall latest ``updated_at`` is the mark, so replaying rows already
     folded adds nothing. Only the new rows are scanned and aggregated; the state has one row per
     key, so combining it is cheap. Correct for append-only silver; after an in-place update of
-    silver, rebuild the state from scratch (drop it and fold once).
+    silver, call :func:`rebuild_gold` before the next fold.
     """
     silver = spark.table(silver_table)
     if spark.catalog.tableExists(state_table):
@@ -77,3 +77,20 @@ def fold_gold(
     else:
         overwrite(metric_state(silver, keys, updated_at=updated_col), state_table)
     overwrite(metrics_from_state(spark.table(state_table), keys), gold_table)
+
+
+def rebuild_gold(
+    spark: SparkSession,
+    silver_table: str,
+    state_table: str,
+    gold_table: str,
+    keys: Sequence[str] = ZONE_KEY,
+    updated_col: str = "updated_at",
+) -> None:
+    """Replace the state behind :func:`fold_gold` by that of all silver rows, then publish gold.
+
+    Needed once silver rows were changed or removed in place. Keys left without rows disappear, and
+    later folds go on from the newest row counted here.
+    """
+    overwrite(metric_state(spark.table(silver_table), keys, updated_at=updated_col), state_table)
+    overwrite(metrics_from_state(spark.table(state_table), keys), gold_table)

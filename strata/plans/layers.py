@@ -21,9 +21,10 @@ from strata.functions.rules import SILVER_RULES, Rule
 from strata.operators.cleaning import silver_clean
 from strata.operators.metrics import by_revenue, trip_metrics
 from strata.operators.quality import REPORT_SCHEMA, expect, observed_counts
+from strata.operators.sizing import maybe_broadcast
 from strata.plans.trips import BRONZE, GOLD, LAYER_PROPERTIES, LAYERS, REPORTING, SILVER, Layer
 from strata.sinks.catalog import create_table, create_table_sql, qualify, set_metadata
-from strata.sinks.writers import overwrite
+from strata.sinks.writers import finish_copy, overwrite, replace_via_staging
 from strata.sources.tables import read_ingest
 
 EXPECTATION_LOG = "expectation_log"
@@ -166,6 +167,20 @@ def full_refresh(
     return report
 
 
+def erase_trips(spark: SparkSession, tables: LayerTables, requests: DataFrame, key: str = "trip_id") -> None:
+    """Remove every row of the requested trips from bronze and silver and restate gold and reporting.
+
+    Ids match exactly; NULL and unknown ids erase nothing, and erasing again changes nothing. The
+    rewritten rows pass through a staging table that is dropped at the end.
+    """
+    ids = requests.select(key).filter(F.col(key).isNotNull()).distinct()
+    for table in (tables.bronze, tables.silver):
+        finish_copy(spark, table)
+        replace_via_staging(spark.table(table).join(maybe_broadcast(ids), key, "left_anti"), table)
+    refresh_gold(spark, tables)
+    refresh_reporting(spark, tables)
+
+
 def gold_sorted(spark: SparkSession, tables: LayerTables) -> DataFrame:
     return by_revenue(spark.table(tables.gold))
 

@@ -16,14 +16,14 @@ from strata.operators.dedup import dedup_keys, duplicate_report
 from strata.operators.incremental import filter_incremental, late_rows, latest_timestamp, table_mark_micros
 from strata.operators.merge import change_preview, source_conflicts
 from strata.operators.metrics import ROUTE_KEY, by_revenue, trip_metrics, with_revenue_rank
-from strata.operators.profile import approx_distinct_per_group, null_profile, schema_drift_report, zone_code_variants
+from strata.operators.profile import approx_distinct_per_group, feed_gaps, null_profile, schema_drift_report, zone_code_variants
 from strata.operators.quality import expect, observed_counts, split_invalid
 from strata.operators.sizing import maybe_broadcast
 from strata.plans import layers
 from strata.plans.sql import execute_sql, gold_metrics_sql, silver_clean_sql
 from strata.plans.trips import BRONZE_SCHEMA, SOURCE_COLUMNS
 from strata.sinks.catalog import fresh_database, qualify
-from strata.sinks.writers import export_table, overwrite, write_rebalanced
+from strata.sinks.writers import export_table, overwrite, replace_via_staging, write_rebalanced
 from strata.sources.tables import ingest_stamp, read_parquet_table, register_parquet_views, scan_table
 
 TRIPS = "trip_records"
@@ -220,8 +220,6 @@ def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after corrections. Gold is first published from the raw trips; then only the zones
     holding a corrected trip are recomputed from the corrected trips: their new metrics replace the
     old ones, and a zone left without valid trips goes."""
-    from strata.sinks.writers import replace_via_staging
-
     tables = _run_tables(spark)
     layers.create_layer_tables(spark, tables)
     trips, corrections = _read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS)
@@ -403,3 +401,39 @@ def correction_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Back-office corrections per reason: how many name no trip, and how many trip rows the
     latest corrections re-price or move into or out of silver."""
     return corr.correction_audit(_read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS))
+
+
+def vendor_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a vendor delivered no trips: data that never arrived, which no rule on rows
+    can notice."""
+    delivered = [_read(spark, folder, name).select("vendor_id", "pickup_datetime") for name in (TRIPS, ARRIVALS)]
+    return feed_gaps(delivered[0].unionByName(delivered[1]))
+
+
+def gold_after_silver_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-price stored silver trips in place by their latest corrections, rebuild the zone totals
+    behind incremental gold, then go on folding new trips into them."""
+    from strata.plans.incremental import fold_gold, rebuild_gold
+    from strata.sinks.writers import append_evolve
+
+    database = fresh_database(spark)
+    silver, state, gold = (qualify(database, name) for name in ("silver_taxi_trips", "gold_state", "gold_zone_metrics"))
+    append_evolve(silver_rows(_read(spark, folder, TRIPS).select(*SOURCE_COLUMNS)), silver)
+    fold_gold(spark, silver, state, gold)
+
+    fares = corr.latest_corrections(_read(spark, folder, CORRECTIONS), columns=["fare_amount"])
+    repriced = corr.apply_corrections(spark.table(silver), fares, columns=["fare_amount"])
+    replace_via_staging(with_fare_per_mile(filter_positive(repriced)), silver)
+    rebuild_gold(spark, silver, state, gold)
+
+    append_evolve(silver_rows(_read(spark, folder, ARRIVALS).select(*SOURCE_COLUMNS)), silver)
+    fold_gold(spark, silver, state, gold)
+    return spark.table(gold)
+
+
+def zones_without_erased_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the trips that the corrections name from every stored layer and restate the zones."""
+    tables = _run_tables(spark)
+    layers.full_refresh(spark, tables, _source_view(spark, folder))
+    layers.erase_trips(spark, tables, _read(spark, folder, CORRECTIONS).select("trip_id"))
+    return spark.table(tables.reporting)
