@@ -1,11 +1,9 @@
 """Find benchmark passages in documents, also where they were edited.
 
-The CGK embedding walks through a string at random: at every step it writes the current character,
-then moves on or stays, as the step's table says for that character. Strings a few edits apart fall
-into step again soon after each edit, so edit distance becomes Hamming distance, and characters
-sampled from the walk make a locality-sensitive signature. Documents are embedded from words that
-both sides pick by content alone, items from each of their words. Where signatures meet, the exact
-edit distance decides.
+Edits can't touch everything: cut an item into more parts than half its allowed edits, and one part
+has at most one edit, so one half of that part is unchanged. Every position of every document is
+looked up among the halves; where the bytes next to a hit agree with the other half but for one
+edit, the exact edit distance to the whole item decides. No item within the allowed edits is missed.
 """
 
 from __future__ import annotations
@@ -28,39 +26,16 @@ def normalized(text: str | None) -> bytes:
     return " ".join((text or "").lower().split()).encode("utf-8", "replace")
 
 
-class Walks:
-    """``repeats`` random walks of ``steps`` steps with ``samples`` of them kept as a signature."""
+def within_one_edit(expected: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each row of ``expected`` is at most one edit from a start of the same row of ``text``.
 
-    def __init__(self, steps: int, samples: int, repeats: int, seed: int = 5) -> None:
-        rng = np.random.default_rng(seed + steps)
-        self.steps = steps
-        self.moves = rng.integers(0, 2, (repeats, steps, 256)).astype(np.int32)
-        self.kept = [np.isin(np.arange(steps), rng.choice(steps, samples, replace=False)) for _ in range(repeats)]
-
-    def signatures(self, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """For every walk, the signatures of the windows at ``starts``; ``data`` ends in padding."""
-        for moves, kept in zip(self.moves, self.kept):
-            at, signature = starts.astype(np.int32), np.zeros(len(starts), np.uint64)
-            for move, keep in zip(moves, kept):
-                c = data[at]
-                if keep:
-                    signature *= np.uint64(0x100000001B3)
-                    signature += c
-                at += move[c]
-            yield signature * np.uint64(0x9E3779B97F4A7C15)
-
-
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where words begin; position 0 must be a separator."""
-    return np.flatnonzero((data[1:] > 32) & (data[:-1] <= 32)) + 1
-
-
-def picked_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """About a third of the words: those whose hash is less than both neighbours'."""
-    head = sum(data[starts + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
-    h = head * np.uint32(2654435761) >> np.uint32(3)
-    padded = np.concatenate([[np.uint32(0xFFFFFFFF)], h, [np.uint32(0xFFFFFFFF)]])
-    return starts[(h < padded[:-2]) & (h <= padded[2:])]
+    Rows of ``text`` are one byte longer.
+    """
+    same = expected == text[:, :-1]
+    after = np.arange(expected.shape[1]) >= np.where(same.all(1), expected.shape[1], same.argmin(1))[:, None]
+    inserted = (expected == text[:, 1:]) | ~after
+    deleted = (expected[:, 1:] == text[:, :-2]) | ~after[:, :-1]
+    return ((~same).sum(1) <= 1) | inserted.all(1) | deleted.all(1)
 
 
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
@@ -84,61 +59,88 @@ def best_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+class Seeds:
+    """Strings of ``width`` bytes from the items, each next to ``width`` bytes that may hold one edit."""
+
+    def __init__(self, width: int, seeds: list[tuple[bytes, bytes, int, int, int]]) -> None:
+        self.width, self.mask = width, np.uint64((1 << 8 * width) - 1)
+        keys = np.frombuffer(b"".join(seed.ljust(8, b"\0") for seed, *_ in seeds), "<u8")
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.beside = np.frombuffer(b"".join(beside for _, beside, *_ in seeds), np.uint8).reshape(-1, width)[order]
+        self.sides, self.items, self.offsets = np.array([rest for _, _, *rest in seeds], np.int64)[order].T
+        self.shift = np.uint64(64 - max(16, len(seeds).bit_length() + 4))
+        self.flags = np.zeros(1 << 64 - int(self.shift), bool)
+        self.flags[self._slots(self.keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def hits(self, data: np.ndarray, eights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, item and offset in it of every seed that fits with the bytes beside it.
+
+        ``eights`` holds the 8 bytes from each place on as a number.
+        """
+        keys = eights & self.mask
+        at = np.flatnonzero(self.flags[self._slots(keys)])
+        first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        n = last - first
+        seed = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at, sides = np.repeat(at, n), self.sides[seed]
+        outward = np.where(sides > 0, at + self.width, at - 1)[:, None] + sides[:, None] * np.arange(self.width + 1)
+        fits = within_one_edit(self.beside[seed], data[outward])
+        return at[fits], self.items[seed[fits]], self.offsets[seed[fits]]
+
+
 class ItemIndex:
-    """Signatures of one bounded block of benchmark items."""
-
-    def __init__(self, items: list[tuple[object, bytes]], edit_share: float, repeats: int) -> None:
-        self.items, self.edit_share, self.parts = items, edit_share, []
-        for steps, samples, shortest, longest in ((40, 14, 48, 1 << 60), (12, 6, LEAST_BYTES, 48)):
-            places, walks = defaultdict(list), Walks(steps, samples, repeats)
-            for k, (_, text) in enumerate(items):
-                if shortest <= len(text) < longest:
-                    data = np.frombuffer(b" " + text + bytes(steps + 4), np.uint8)
-                    starts = word_starts(data)
-                    for repeat, signatures in enumerate(walks.signatures(data, starts)):
-                        for start, signature in zip(starts, signatures):
-                            places[repeat, int(signature)].append((k, int(start) - 1))
-            if places:
-                flags, keys = np.zeros((repeats, 1 << 20), bool), [set() for _ in range(repeats)]
-                for repeat, signature in places:
-                    flags[repeat, signature >> 44] = True
-                    keys[repeat].add(signature)
-                self.parts.append((walks, dict(places), flags, [np.array(sorted(k), np.uint64) for k in keys]))
+    """Seeds of one bounded block of benchmark items."""
+
+    def __init__(self, items: list[tuple[object, bytes]], edit_share: float) -> None:
+        self.items = items
+        self.slack = np.array([int(edit_share * len(text)) + 1 for _, text in items], np.int64)
+        seeds = defaultdict(list)
+        for k, (_, text) in enumerate(items):
+            if len(text) < LEAST_BYTES:
+                continue
+            parts = (int(self.slack[k]) + 1) // 2
+            for part in range(parts):
+                start, stop = len(text) * part // parts, len(text) * (part + 1) // parts
+                middle = (start + stop) // 2
+                width = min(8, middle - start)
+                left, right = text[middle - width : middle], text[middle : middle + width]
+                seeds[width] += [(left, right, 1, k, middle - width), (right, left[::-1], -1, k, middle)]
+        self.seeds = [Seeds(width, found) for width, found in seeds.items()]
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int, bytes]]:
         """``(text, item, edits, passage)`` for every text and item it holds within the edit share."""
-        pad = b" " + bytes(48)
-        joined = b"".join(pad + t for t in texts) + pad
-        data = np.frombuffer(joined, np.uint8)
-        begins = np.cumsum([0, *(len(t) + len(pad) for t in texts)])
-        picked = picked_starts(data, word_starts(data))
-        tried, found = set(), {}
-        for walks, places, flags, keys in self.parts:
-            for repeat, signatures in enumerate(walks.signatures(data, picked)):
-                likely = np.flatnonzero(flags[repeat][(signatures >> np.uint64(44)).astype(np.int64)])
-                for i in likely[np.isin(signatures[likely], keys[repeat])]:
-                    at = int(picked[i])
-                    doc = int(np.searchsorted(begins, at, side="right")) - 1
-                    text = texts[doc]
-                    for k, offset in places[repeat, int(signatures[i])]:
-                        item = self.items[k][1]
-                        start, slack = at - int(begins[doc]) - len(pad) - offset, int(self.edit_share * len(item)) + 1
-                        if (doc, k, start // slack) in tried or found.get((doc, k), (1,))[0] == 0:
-                            continue
-                        tried.add((doc, k, start // slack))
-                        low = max(0, start - 2 * slack)
-                        region = text[low : start + len(item) + 2 * slack]
-                        exact = region.find(item)
-                        edits, end = (0, exact + len(item)) if exact >= 0 else best_match(item, region)
-                        if edits < slack and edits < found.get((doc, k), (slack,))[0]:
-                            found[doc, k] = edits, region[max(0, end - len(item)) : end]
+        pad = bytes(16)
+        joined = pad + b"".join(t + pad for t in texts)
+        data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 16, "<u8", joined, strides=(1,))
+        begins = np.cumsum([len(pad), *(len(t) + len(pad) for t in texts)])
+        found: dict[tuple[int, int], tuple[int, bytes]] = {}
+        for seeds in self.seeds:
+            at, items, offsets = seeds.hits(data, eights)
+            docs = np.searchsorted(begins, at, side="right") - 1
+            # Starts less than ``slack`` apart share a region.
+            regions = np.unique(np.stack([docs, items, (at - begins[docs] - offsets) // self.slack[items]]), axis=1)
+            for doc, k, region in regions.T.tolist():
+                text, item, slack = texts[doc], self.items[k][1], int(self.slack[k])
+                if found.get((doc, k), (1,))[0] == 0:
+                    continue
+                start = region * slack
+                part = text[max(0, start - slack) : max(0, start + len(item) + 2 * slack)]
+                exact = part.find(item)
+                edits, end = (0, exact + len(item)) if exact >= 0 else best_match(item, part)
+                if edits < found.get((doc, k), (slack,))[0]:
+                    found[doc, k] = edits, part[max(0, end - len(item)) : end]
         return [(doc, k, edits, passage) for (doc, k), (edits, passage) in found.items()]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", edit_share: float = 0.1, repeats: int = 3) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", edit_share: float = 0.1) -> DataFrame:
     """``id``, ``item_id``, ``edits`` and ``passage`` for every benchmark item that a document holds.
 
-    Case and white space don't count; up to ``edit_share`` of an item's bytes may be edited. Items
+    Case and white space don't count; up to ``edit_share`` of an item's bytes may be edited, and every
+    item within that is found. Items
     below ``LEAST_BYTES`` bytes, null ones included, are no evidence and never reported. The
     benchmark is taken in blocks of ``BLOCK_BYTES``, so its size is free; each block is one pass over
     the documents. Repeated documents and repeated items are reported each. Null texts hold nothing.
@@ -149,7 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
 
     def search(items: list[tuple[object, bytes]]) -> DataFrame:
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = ItemIndex(items, edit_share, repeats)
+            index = ItemIndex(items, edit_share)
             for batch in batches:
                 texts, rows, start, size = [normalized(t) for t in batch["text"]], [], 0, 0
                 for stop, t in enumerate(texts, 1):
