@@ -3,8 +3,8 @@
 The standard library's streaming parser turns a page into lines, one per block element, and notes
 where each line lies in the element tree. A line's text-to-tag ratio tells prose from link lists;
 ratios are smoothed over neighbouring lines and split into two clusters by a threshold. The content
-region is the innermost element that holds nearly all text of the high cluster, and every line in
-it is kept, however short. Elements that are never content (menus, footers, forms, adverts, reader
+region grows from the innermost element that holds nearly all text of the high cluster to the article
+around it, and every line in it is kept, however short. Elements that are never content (menus, footers, forms, adverts, reader
 comments and the like) are left out as they are read.
 """
 
@@ -40,7 +40,10 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``(path, text, tags)`` lines; a path is the tuple of open block elements' numbers."""
+    """Collects ``(path, text, tags)`` lines; a path is the tuple of open block elements' numbers.
+
+    ``menus`` has the paths of lines that are mostly links, ``articles`` the numbers of article and main elements.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -52,13 +55,20 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.count = 0
+        self.menus: set[tuple[int, ...]] = set()
+        self.articles: dict[int, str] = {}
+        self.in_link = False
+        self.linked = 0
 
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.lines.append((self.path, text, self.tags))
             self.tags = 0
+            if 2 * self.linked > len(text):
+                self.menus.add(self.path)
         self.parts = []
+        self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -78,6 +88,7 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             if tag in ("br", "img"):
                 self.parts.append(" ")
+            self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
             return
         self.flush()
         if tag in VOID:
@@ -86,6 +97,8 @@ class _Lines(HTMLParser):
             self.open.pop()  # these end where the next one begins
         self.count += 1
         self.open.append((tag, self.count))
+        if tag in ("article", "main"):
+            self.articles[self.count] = tag
         self.path = tuple(n for _, n in self.open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -98,6 +111,7 @@ class _Lines(HTMLParser):
             if self.depth <= 0 or tag not in ("body", "html", "article", "main"):
                 return
         if tag in INLINE:
+            self.in_link &= tag != "a"
             return
         self.flush()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -108,6 +122,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
+            self.linked += len(data.strip()) if self.in_link else 0
 
 
 def _is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -146,6 +161,17 @@ def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float
     return max((path for path, size in held.items() if size >= need), key=len)
 
 
+def _widened(region: tuple[int, ...], parser: _Lines) -> tuple[int, ...]:
+    """The article around ``region``, or else the main element, or else all around it up to the first menu."""
+    for tag in ("article", "main"):
+        around = [k for k, n in enumerate(region, 1) if parser.articles.get(n) == tag]
+        if around:
+            return region[: around[-1]]
+    menus = [path for path in parser.menus if path[: len(region)] != region]
+    shared = [next((k for k, (a, b) in enumerate(zip(path, region)) if a != b), min(len(path), len(region))) for path in menus]
+    return region[: max(shared, default=-1) + 1]
+
+
 def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     """The article of one page: its blocks in page order, one per line.
 
@@ -164,6 +190,7 @@ def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     own = {path for path, _, _ in lines}
     while region in own and region:
         region = region[:-1]
+    region = _widened(region, parser)
     return "\n".join(text for path, text, _ in lines if path[: len(region)] == region)
 
 
