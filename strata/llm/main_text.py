@@ -4,13 +4,15 @@ The standard library's streaming parser turns a page into lines, one per block e
 where each line lies in the element tree. A line's text-to-tag ratio tells prose from link lists;
 ratios are smoothed over neighbouring lines and split into two clusters by a threshold. The content
 region grows from the innermost element that holds nearly all text of the high cluster to the article
-around it, and every line in it is kept, however short. Elements that are never content (menus, footers, forms, adverts, reader
-comments and the like) are left out as they are read.
+around it, and every line in it is kept, however short. Elements that are never content (menus,
+footers, forms and the like) are left out as they are read; those only named like adverts, sidebars or
+reader comments are left out unless they hold most of the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,13 +38,17 @@ FURNITURE = frozenset(
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _WORDS = re.compile(r"[a-z]+")
+# Names like no-sidebar tell what an element has, not what it is.
+_STATE = re.compile(r"(?<!\S)(?:no|has|with|without|hide|show)[-_]\S*")
+_COMMENTS = re.compile(r"(?<!\S)(?:comment|disqus)")
 _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
     """Collects ``(path, text, tags)`` lines; a path is the tuple of open block elements' numbers.
 
-    ``menus`` has the paths of lines that are mostly links, ``articles`` the numbers of article and main elements.
+    ``menus`` has the paths of lines that are mostly links, ``articles`` the numbers of article and main elements,
+    ``named`` those of elements named like furniture and whether they are reader comments.
     """
 
     def __init__(self) -> None:
@@ -57,6 +63,7 @@ class _Lines(HTMLParser):
         self.count = 0
         self.menus: set[tuple[int, ...]] = set()
         self.articles: dict[int, str] = {}
+        self.named: dict[int, bool] = {}
         self.in_link = False
         self.linked = 0
 
@@ -79,7 +86,8 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
-        if tag in NEVER or _is_furniture(tag, attrs):
+        named = _furniture_name(tag, attrs)
+        if tag in NEVER or _is_hidden(tag, attrs) or named and tag in INLINE:
             if tag not in INLINE:
                 self.flush()
             if tag not in VOID:
@@ -99,6 +107,8 @@ class _Lines(HTMLParser):
         self.open.append((tag, self.count))
         if tag in ("article", "main"):
             self.articles[self.count] = tag
+        if named:
+            self.named[self.count] = _COMMENTS.search(named) is not None
         self.path = tuple(n for _, n in self.open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,19 +135,49 @@ class _Lines(HTMLParser):
             self.linked += len(data.strip()) if self.in_link else 0
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in ("html", "body", "main", "article"):
-        return False
-    for name, value in attrs:
-        if name in ("hidden", "aria-hidden") and value != "false":
-            return True
-        if name in ("class", "id", "role") and value and not FURNITURE.isdisjoint(_WORDS.findall(value.lower())):
-            return True
-    return False
+def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag not in ("html", "body", "main", "article") and any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
 
 
-def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float, share: float) -> tuple[int, ...]:
-    """Path of the innermost element with at least ``share`` of the high cluster's text."""
+def _furniture_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """The class, id or role that names an element as page furniture, or an empty string."""
+    if tag not in ("html", "body", "main", "article"):
+        for name, value in attrs:
+            if name in ("class", "id", "role") and value:
+                value = _STATE.sub("", value.lower())
+                if not FURNITURE.isdisjoint(_WORDS.findall(value)):
+                    return value
+    return ""
+
+
+def _without_furniture(parser: _Lines, spread: float) -> list[tuple[tuple[int, ...], str, int]]:
+    """The lines outside elements that are named like furniture and don't hold most of the article.
+
+    The article is the article or main element with the most text of the high cluster, or else the
+    page. Reader comments can be longer than it and don't count.
+    """
+    if not parser.named:
+        return parser.lines
+    comments = {n for n, is_comments in parser.named.items() if is_comments}
+    lines = [line for line in parser.lines if comments.isdisjoint(line[0])]
+    if not lines:
+        return parser.lines
+    sizes, high = _high_cluster(lines, spread)
+    dense = [((0, *path), size) for (path, _, _), size, on in zip(lines, sizes, high) if on]
+    held = Counter()
+    for path, size in dense:
+        held.update(dict.fromkeys(path, size))
+    articles = [(tag == "article", held[n], n) for n, tag in parser.articles.items() if held[n]]
+    article, inside = max(articles, default=(False, 0, 0))[2], Counter()
+    for path, size in dense:
+        if article in path:
+            inside.update(dict.fromkeys(path, size))
+    furniture = {n for n in parser.named if 2 * inside[n] <= inside[article]}
+    return [line for line in lines if furniture.isdisjoint(line[0])]
+
+
+def _high_cluster(lines: list[tuple[tuple[int, ...], str, int]], spread: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of all lines, and which have a high smoothed text-to-tag ratio."""
     sizes = np.array([len(text) for _, text, _ in lines], float)
     ratios = sizes / np.array([max(1, tags) for _, _, tags in lines])
     reach = int(3 * spread)
@@ -151,7 +191,12 @@ def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float
         if abs(new - threshold) < 1e-9:
             break
         threshold = new
-    high = smooth >= threshold
+    return sizes, smooth >= threshold
+
+
+def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float, share: float) -> tuple[int, ...]:
+    """Path of the innermost element with at least ``share`` of the high cluster's text."""
+    sizes, high = _high_cluster(lines, spread)
     held: dict[tuple[int, ...], float] = {}
     for (path, _, _), size, on in zip(lines, sizes, high):
         if on:
@@ -161,13 +206,13 @@ def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float
     return max((path for path, size in held.items() if size >= need), key=len)
 
 
-def _widened(region: tuple[int, ...], parser: _Lines) -> tuple[int, ...]:
+def _widened(region: tuple[int, ...], parser: _Lines, lines: list[tuple[tuple[int, ...], str, int]]) -> tuple[int, ...]:
     """The article around ``region``, or else the main element, or else all around it up to the first menu."""
     for tag in ("article", "main"):
         around = [k for k, n in enumerate(region, 1) if parser.articles.get(n) == tag]
         if around:
             return region[: around[-1]]
-    menus = [path for path in parser.menus if path[: len(region)] != region]
+    menus = [path for path, _, _ in lines if path in parser.menus and path[: len(region)] != region]
     shared = [next((k for k, (a, b) in enumerate(zip(path, region)) if a != b), min(len(path), len(region))) for path in menus]
     return region[: max(shared, default=-1) + 1]
 
@@ -182,7 +227,7 @@ def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    lines = parser.lines
+    lines = _without_furniture(parser, spread)
     if not lines:
         return ""
     region = _content_region(lines, spread, share)
@@ -190,7 +235,7 @@ def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     own = {path for path, _, _ in lines}
     while region in own and region:
         region = region[:-1]
-    region = _widened(region, parser)
+    region = _widened(region, parser, lines)
     return "\n".join(text for path, text, _ in lines if path[: len(region)] == region)
 
 
