@@ -1,7 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps; its result is written
-and read again before the next one, so a lost run resumes from the last written stage.
+and read again before the next one, so a lost run resumes from the last written stage. Rows are told
+apart by a key of their own, ``_row``, as ``doc_id`` may be null or repeated; the last stage drops it.
 """
 
 from __future__ import annotations
@@ -20,43 +21,56 @@ from strata.operators.sizing import maybe_broadcast
 from strata.session import checkpoint_root, ensure_checkpoint_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids`` or, with ``left_anti``, is not."""
-    return docs.join(maybe_broadcast(ids.select("doc_id").distinct().checkpoint()), "doc_id", how)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row`` each, written once so that every later read sees the same keys."""
+    ensure_checkpoint_dir(spark)
+    if "_row" in docs.columns:
+        return docs
+    path = f"{checkpoint_root(spark)}/corpus-rows-{uuid.uuid4().hex[:12]}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose ``_row`` is in ``rows`` or, with ``left_anti``, is not."""
+    return docs.join(maybe_broadcast(rows.select("_row").distinct().checkpoint()), "_row", how)
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like those labelled good; the others go."""
-    ensure_checkpoint_dir(spark)
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    return _only(docs, perplexity_filter(docs, good).where("NOT kept"), "left_anti")
+    docs = _keyed(spark, docs)
+    labelled = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    good = docs.select("doc_id", "_row").join(maybe_broadcast(labelled), "doc_id", "left_semi").select("_row").checkpoint()
+    return _only(docs, perplexity_filter(docs, good, id="_row").where("NOT kept"), "left_anti")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document without the lines that many others share."""
-    ensure_checkpoint_dir(spark)
-    cleaned = drop_shared_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias("cleaned"))
-    joined = docs.join(cleaned, "doc_id", "left").withColumn("text", F.coalesce("cleaned", "text"))
+    """Every document without the lines that many others share; each such line stays in one of them."""
+    docs = _keyed(spark, docs)
+    cleaned = drop_shared_lines(docs, id="_row").where("n_dropped > 0").select("_row", F.col("text").alias("cleaned"))
+    joined = docs.join(cleaned, "_row", "left").withColumn("text", F.coalesce("cleaned", "text"))
     return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the least id, of every group of near-duplicates."""
-    ensure_checkpoint_dir(spark)
-    return _only(docs, near_duplicates(docs, width=3).where("doc_id = component_id"))
+    docs = _keyed(spark, docs)
+    found = near_duplicates(docs, id="_row", width=3).select("_row", "component_id").join(docs.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    return _only(docs, found.groupBy("component_id").agg(least.alias("_row")))
 
 
 def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    ensure_checkpoint_dir(spark)
-    return _only(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
+    docs = _keyed(spark, docs)
+    return _only(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id="_row"), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents as often as their source's target weight takes them."""
-    ensure_checkpoint_dir(spark)
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
-    return docs.join(maybe_broadcast(copies.checkpoint()), "doc_id")
+    docs = _keyed(spark, docs)
+    copies = mix_sources(docs, id="_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
+    return docs.join(maybe_broadcast(copies.checkpoint()), "_row").drop("_row")
 
 
 STAGES = [
