@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import mine_collocations
 from strata.llm.decontaminate import find_leaks
+from strata.llm.hard_negatives import mine_hard_negatives
 from strata.llm.language_model import perplexity_filter
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.main_text import extract_main_text
@@ -14,6 +19,7 @@ from strata.llm.personal import find_personal_data
 from strata.llm.quality_rules import apply_quality_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
+from strata.llm.tokens import count_tokens
 from strata.llm.toxicity import score_toxicity
 from strata.session import ensure_checkpoint_dir
 
@@ -87,3 +93,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
     scored = score_toxicity(_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 1,024 tokens. The tokenizer's
+    file is in the folder that the environment variable TOKENIZER_DIR names."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    return count_tokens(_table(spark, folder, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words in every language whose words belong together most."""
+    return mine_collocations(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector and each of its nearest vectors of the same label: the best ones of another
+    label that score 50 to 95 % as high. Every seventh vector takes the next label, as if mislabelled."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
