@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import dedup_keys, require_keys
 from strata.operators.incremental import newer_than_mark, table_mark_micros
 from strata.operators.metrics import ZONE_KEY, combine_states, metric_state, metrics_from_state
-from strata.sinks.writers import append_evolve, finish_copy, overwrite, replace_via_staging
+from strata.sinks.replace import replace_rows
+from strata.sinks.writers import append_evolve, overwrite
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,10 @@ def fold_gold(
     """
     silver = spark.table(silver_table)
     if spark.catalog.tableExists(state_table):
-        finish_copy(spark, state_table)
         micros = table_mark_micros(spark, state_table, "last_updated")
         fresh = metric_state(newer_than_mark(silver, updated_col, micros), keys, updated_at=updated_col)
         state = combine_states([spark.table(state_table), fresh], keys)
-        replace_via_staging(state, state_table)
+        replace_rows(state, state_table)
     else:
         overwrite(metric_state(silver, keys, updated_at=updated_col), state_table)
     overwrite(metrics_from_state(spark.table(state_table), keys), gold_table)

@@ -24,7 +24,8 @@ from strata.operators.quality import REPORT_SCHEMA, expect, observed_counts
 from strata.operators.sizing import maybe_broadcast
 from strata.plans.trips import BRONZE, GOLD, LAYER_PROPERTIES, LAYERS, REPORTING, SILVER, Layer
 from strata.sinks.catalog import create_table, create_table_sql, qualify, set_metadata
-from strata.sinks.writers import finish_copy, overwrite, replace_via_staging
+from strata.sinks.replace import replace_rows
+from strata.sinks.writers import overwrite
 from strata.sources.tables import read_ingest
 
 EXPECTATION_LOG = "expectation_log"
@@ -175,8 +176,7 @@ def erase_trips(spark: SparkSession, tables: LayerTables, requests: DataFrame, k
     """
     ids = requests.select(key).filter(F.col(key).isNotNull()).distinct()
     for table in (tables.bronze, tables.silver):
-        finish_copy(spark, table)
-        replace_via_staging(spark.table(table).join(maybe_broadcast(ids), key, "left_anti"), table)
+        replace_rows(spark.table(table).join(maybe_broadcast(ids), key, "left_anti"), table)
     refresh_gold(spark, tables)
     refresh_reporting(spark, tables)
 

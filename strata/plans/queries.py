@@ -23,7 +23,8 @@ from strata.plans import layers
 from strata.plans.sql import execute_sql, gold_metrics_sql, silver_clean_sql
 from strata.plans.trips import BRONZE_SCHEMA, SOURCE_COLUMNS
 from strata.sinks.catalog import fresh_database, qualify
-from strata.sinks.writers import export_table, overwrite, replace_via_staging, write_rebalanced
+from strata.sinks.replace import replace_rows
+from strata.sinks.writers import export_table, overwrite, write_rebalanced
 from strata.sources.tables import ingest_stamp, read_parquet_table, register_parquet_views, scan_table
 
 TRIPS = "trip_records"
@@ -235,7 +236,7 @@ def corrected_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     touched_zones = spark.table(zones_table)
     fixed = corr.apply_corrections(trips.join(maybe_broadcast(touched_zones), "pickup_zip", "left_semi"), latest)
     untouched = spark.table(tables.gold).join(maybe_broadcast(touched_zones), "pickup_zip", "left_anti")
-    replace_via_staging(untouched.unionByName(trip_metrics(silver_rows(fixed))), tables.gold)
+    replace_rows(untouched.unionByName(trip_metrics(silver_rows(fixed))), tables.gold)
     return spark.table(tables.gold)
 
 
@@ -423,7 +424,7 @@ def gold_after_silver_corrections(spark: SparkSession, folder: str) -> DataFrame
 
     fares = corr.latest_corrections(_read(spark, folder, CORRECTIONS), columns=["fare_amount"])
     repriced = corr.apply_corrections(spark.table(silver), fares, columns=["fare_amount"])
-    replace_via_staging(with_fare_per_mile(filter_positive(repriced)), silver)
+    replace_rows(with_fare_per_mile(filter_positive(repriced)), silver)
     rebuild_gold(spark, silver, state, gold)
 
     append_evolve(silver_rows(_read(spark, folder, ARRIVALS).select(*SOURCE_COLUMNS)), silver)

@@ -102,16 +102,30 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    rows = (
-        spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}")
-        .filter(F.col("col_name") == "Location")
-        .select("data_type")
-        .collect()
-    )
+def partition_spec(parts: Sequence[str], values: Sequence) -> str:
+    """A partition's specification in SQL: ```p` = 'x', `q` = 1``."""
+
+    def literal(v) -> str:
+        if v is None:
+            return "NULL"
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return repr(v)
+        return sql_string(str(v))
+
+    return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
+
+
+def described(spark: SparkSession, name: str, field: str, partition: str | None = None) -> str | None:
+    """One field of what the catalog says about a table or a partition: ``Location``, ``Type``."""
+    of = f" PARTITION ({partition})" if partition else ""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}{of}").filter(F.col("col_name") == field).select("data_type").collect()
     return rows[0][0] if rows else None
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    return described(spark, name, "Location")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

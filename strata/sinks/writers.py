@@ -5,19 +5,17 @@ overwrite a table that the same query reads. So:
 
 * **append** adds the batch's new columns with ``ALTER TABLE ADD COLUMNS``, pads columns the batch
   lacks with NULL, and inserts by name; a type conflict raises before anything is written;
-* **overwrite** does the same alignment and replaces the rows with ``insertInto(overwrite=True)``,
-  which, unlike ``saveAsTable``, keeps the table's comment, properties and partitioning;
-* **merge** computes the merged table as a query and replaces the target through a staging table
-  (write the result, then copy it in), because the result reads the target;
+* **overwrite** does the same alignment and keeps the table's comment, properties and partitioning;
+* **merge** computes the merged table as a query, which reads the target, and replaces the target's
+  rows, or those of the partitions it touches;
 * any other mode (``ignore``, ``error``/``errorifexists``) goes to ``saveAsTable`` unchanged.
 
-The staged replace is not atomic and assumes one writer per table: if the copy fails, the staging
-table is kept and marked complete, and the next merge or fold into the table finishes the copy first.
+Rows are replaced by a change in the catalog (:mod:`strata.sinks.replace`), so a run that stops leaves
+the old rows or the new ones. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -38,9 +36,9 @@ from strata.sinks.catalog import (
     is_streaming_sink_folder,
     partition_columns,
     quote,
-    sql_string,
     table_location,
 )
+from strata.sinks.replace import align_to, beside, replace_partitions, replace_rows, settle
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -59,17 +57,6 @@ def _evolve(spark: SparkSession, table: str, df: DataFrame) -> T.StructType:
     return spark.table(table).schema
 
 
-def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``df``'s columns by name in ``schema``'s order; columns it lacks become typed NULLs."""
-    have = {c.lower(): c for c in df.columns}
-    return df.select(
-        *[
-            (F.col(have[f.name.lower()]) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 def append_evolve(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
     """Append by column name, creating the table if missing and adding the batch's new columns."""
     spark = _spark(df)
@@ -79,20 +66,15 @@ def append_evolve(df: DataFrame, table: str, partition_by: Sequence[str] = (), f
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
         return
+    settle(spark, table)
     schema = _evolve(spark, table, df)
     align_to(df, schema).write.insertInto(table)
 
 
-def _is_self_overwrite(err: AnalysisException) -> bool:
-    text = str(err)
-    return "UNSUPPORTED_OVERWRITE" in text or "also being read from" in text
-
-
 def overwrite(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
     """Replace every row, merging (not replacing) the column layout; metadata is kept.
 
-    Columns of the table that the batch lacks stay and hold NULL. If ``df`` reads ``table``
-    itself, the result is staged first.
+    Columns of the table that the batch lacks stay and hold NULL. ``df`` may read ``table`` itself.
     """
     spark = _spark(df)
     if not spark.catalog.tableExists(table):
@@ -101,89 +83,8 @@ def overwrite(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
         return
-    schema = _evolve(spark, table, df)
-    try:
-        align_to(df, schema).write.insertInto(table, overwrite=True)
-    except AnalysisException as err:
-        if not _is_self_overwrite(err):
-            raise
-        replace_via_staging(df, table)
-
-
-class StagedCopyError(RuntimeError):
-    """The last step of a staged replace failed; the staging table named in the message holds
-    the complete result and can be copied in again."""
-
-
-def _staging_name(table: str, purpose: str) -> str:
-    database, _, short = table.rpartition(".")
-    return f"{database + '.' if database else ''}__{purpose}_{short}_{uuid.uuid4().hex[:8]}"
-
-
-# Properties of a staging table whose rows are complete: the table they belong in, and the table
-# listing the partitions they replace where that is not the whole table.
-_COPY_INTO, _COPY_SCOPE = "strata.copy_into", "strata.copy_scope"
-
-
-def replace_via_staging(df: DataFrame, table: str, rebalance: bool = False) -> None:
-    """Replace ``table``'s rows with ``df`` even when ``df`` reads ``table``.
-
-    ``df`` is written to a staging table next to the target (same database, so the same shared
-    storage), then copied in with ``insertInto(overwrite=True)``. The staging table is dropped only
-    after the copy succeeds. With ``rebalance`` the copy, which makes the final files, is sized.
-    """
-    spark = _spark(df)
-    staging = _staging_name(table, "staging")
-    align_to(df, spark.table(table).schema).write.format(DEFAULT_FORMAT).saveAsTable(staging)
-    _set_properties(spark, staging, {_COPY_INTO: table})
-    _copy_in(spark, staging, table, None, rebalance)
-    drop_table(spark, staging)
-
-
-def _set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
-    listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
-    spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ({listed})")
-
-
-def _copy_in(spark: SparkSession, staging: str, table: str, scope: str | None, rebalance: bool = False) -> None:
-    """Copy a complete staging table over ``table``, or over the partitions listed in ``scope``."""
-    parts = partition_columns(spark, table)
-    copy = align_to(spark.table(staging), spark.table(table).schema)
-    if rebalance or parts:
-        copy = copy.hint("rebalance", *parts)
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if scope else "static")
-    try:
-        copy.write.insertInto(table, overwrite=True)
-    except Exception as err:
-        raise StagedCopyError(f"replacing rows of {table} failed; the complete new rows are kept in {staging}") from err
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    if scope:
-        filled = spark.table(staging).select(*[F.col(p).alias(f"__{p}") for p in parts]).distinct()
-        same = reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.col(f"__{p}")) for p in parts])
-        # Each emptied partition takes a statement of its own.
-        for values in spark.table(scope).select(*parts).join(filled, same, "left_anti").toLocalIterator():
-            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(parts, tuple(values))})")
-    spark.catalog.refreshTable(table)
-
-
-def finish_copy(spark: SparkSession, table: str) -> int:
-    """Finish copies into ``table`` that an earlier run staged completely but did not bring in.
-
-    Returns their number. Their staging tables are marked as copied and left to their owner.
-    """
-    database, _, short = table.rpartition(".")
-    place = f" IN {quote(database)}" if database else ""
-    done = 0
-    for row in spark.sql(f"SHOW TABLES{place} LIKE '__staging_{short}_*'").collect():
-        staging = f"{database + '.' if database else ''}{row.tableName}"
-        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote(staging)}").collect()}
-        if properties.get(_COPY_INTO) == table:
-            _copy_in(spark, staging, table, properties.get(_COPY_SCOPE))
-            _set_properties(spark, staging, {_COPY_INTO: ""})
-            done += 1
-    return done
+    _evolve(spark, table, df)
+    replace_rows(df, table)
 
 
 def merge_into(
@@ -208,9 +109,9 @@ def merge_into(
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
-    finish_copy(spark, table)
+    settle(spark, table)
     parts = partition_columns(spark, table)
-    batch_table = _staging_name(table, "batch")
+    batch_table, scope_table = beside(table, "batch"), beside(table, "scope")
     # A partition named '' is stored as the NULL partition, so the batch names it so from the start.
     blank = [f.name for f in df.schema.fields if f.name in parts and isinstance(f.dataType, T.StringType)]
     df = df.withColumns({c: F.nullif(c, F.lit("")) for c in blank})
@@ -218,15 +119,14 @@ def merge_into(
     try:
         batch, target = spark.table(batch_table), spark.table(table)
         if not parts:
-            replace_via_staging(upsert(target, batch, keys, update_columns, insert_columns), table)
+            replace_rows(upsert(target, batch, keys, update_columns, insert_columns), table)
             return
-        scope = _staging_name(table, "scope")
-        touched_partitions(target, batch, keys, parts, insert_columns).write.format(DEFAULT_FORMAT).saveAsTable(scope)
-        merged = upsert(in_partitions(target, spark.table(scope), parts), batch, keys, update_columns, insert_columns)
-        replace_partitions_via_staging(merged, table, scope)
-        drop_table(spark, scope)
+        touched_partitions(target, batch, keys, parts, insert_columns).write.format(DEFAULT_FORMAT).saveAsTable(scope_table)
+        scope = spark.table(scope_table)
+        replace_partitions(upsert(in_partitions(target, scope, parts), batch, keys, update_columns, insert_columns), table, scope)
     finally:
         drop_table(spark, batch_table)
+        drop_table(spark, scope_table)
 
 
 def touched_partitions(
@@ -260,41 +160,19 @@ def in_partitions(target: DataFrame, scope: DataFrame, parts: Sequence[str]) ->
     return inside.select(*target.columns).unionByName(target.filter(~named).join(maybe_broadcast(unnamed), same, "left_semi"))
 
 
-def _partition_spec(parts: Sequence[str], values: tuple) -> str:
-    def literal(v) -> str:
-        if v is None:
-            return "NULL"
-        if isinstance(v, (int, float)) and not isinstance(v, bool):
-            return repr(v)
-        return sql_string(str(v))
-
-    return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
-
-
-def replace_partitions_via_staging(df: DataFrame, table: str, scope: str) -> None:
-    """Replace only the partitions listed in the table ``scope`` with the rows of ``df`` (which must
-    lie in them); partitions left without rows are dropped. Other partitions are not touched."""
-    spark = _spark(df)
-    staging = _staging_name(table, "staging")
-    align_to(df, spark.table(table).schema).write.format(DEFAULT_FORMAT).saveAsTable(staging)
-    _set_properties(spark, staging, {_COPY_INTO: table, _COPY_SCOPE: scope})
-    _copy_in(spark, staging, table, scope)
-    drop_table(spark, staging)
-
-
 def insert_new(df: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Insert-only merge: append the rows of ``df`` whose key is not yet in ``table``.
 
-    Stored rows are never touched, so no staging is needed; NULL keys never match and are
-    always appended.
+    Stored rows are never touched; NULL keys never match and are always appended.
     """
     spark = _spark(df)
     keys = require_keys(keys)
     if not spark.catalog.tableExists(table):
         raise ValueError(f"merge target table {table} does not exist")
+    settle(spark, table)
     assert_no_type_conflict(spark.table(table).schema, df.schema)
     # Stored once: the size check, the match and the insert then read the same rows.
-    batch_table = _staging_name(table, "batch")
+    batch_table = beside(table, "batch")
     df.write.format(DEFAULT_FORMAT).saveAsTable(batch_table)
     try:
         fresh = rows_to_insert(spark.table(table), spark.table(batch_table), keys)
@@ -314,9 +192,7 @@ def write_table(
     """Generic writer: ``append`` (with new columns), ``overwrite`` (schema merged), ``merge``
     (keyed upsert; ``merge_keys`` required) or any other Spark save mode, passed through."""
     if mode == "merge":
-        if merge_keys is None:
-            raise ValueError("merge_keys must be provided for merge mode")
-        merge_into(df, table, merge_keys)
+        merge_into(df, table, require_keys(merge_keys))
     elif mode == "append":
         append_evolve(df, table, partition_by, fmt)
     elif mode == "overwrite":
@@ -331,9 +207,7 @@ def write_table(
 def write_bronze(df: DataFrame, table: str, mode: str = "append", merge_keys: Sequence[str] | None = None) -> None:
     """Bronze writer: append by default; ``merge`` inserts only unseen keys and never updates."""
     if mode == "merge":
-        if merge_keys is None:
-            raise ValueError("merge_keys must be provided for merge mode")
-        insert_new(df, table, merge_keys)
+        insert_new(df, table, require_keys(merge_keys))
     else:
         write_table(df, table, mode)
 
@@ -397,6 +271,5 @@ def compact_table(spark: SparkSession, table: str) -> tuple[int, int]:
     if location and is_streaming_sink_folder(spark, location):
         raise ValueError(f"{table} is a streaming sink's folder; compacting it would corrupt the sink's log")
     before = data_file_count(spark, table)
-    replace_via_staging(spark.table(table), table, rebalance=True)
-    spark.catalog.refreshTable(table)
+    replace_rows(spark.table(table).hint("rebalance"), table)
     return before, data_file_count(spark, table)

@@ -186,26 +186,6 @@ def test_merge_into_partitioned_table_keeps_partition_when_batch_lacks_the_colum
     assert got == multiset([dict(k="a", v=10, p=1), dict(k="b", v=2, p=2), dict(k="z", v=26, p=None)])
 
 
-def test_failed_staged_copy_keeps_the_staging_table(spark, database, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
-
-    t = f"{database}.kept"
-    writers.write_table(spark.createDataFrame([(1,), (2,)], "id int"), t)
-    real = DataFrameWriter.insertInto
-
-    def failing_copy(self, table_name, overwrite=None):
-        if overwrite:
-            raise RuntimeError("simulated failure of the copy step")
-        return real(self, table_name, overwrite)
-
-    monkeypatch.setattr(DataFrameWriter, "insertInto", failing_copy)
-    with pytest.raises(writers.StagedCopyError) as err:
-        writers.replace_via_staging(spark.table(t).selectExpr("id * 10 as id"), t)
-    monkeypatch.setattr(DataFrameWriter, "insertInto", real)
-    staging = str(err.value).rsplit(" ", 1)[-1]
-    assert sorted(r.id for r in spark.table(staging).collect()) == [10, 20]
-
-
 def test_merge_with_an_empty_partition_name_keeps_stored_rows(spark, database):
     t = f"{database}.named"
     spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", 3, "y")], "id string, v int, part string").write.partitionBy("part").saveAsTable(t)
@@ -214,27 +194,6 @@ def test_merge_with_an_empty_partition_name_keeps_stored_rows(spark, database):
     assert got == multiset([("a", 1, None), ("b", 5, None), ("c", 3, "y"), ("n", 9, None)])
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_next_merge_finishes_a_copy_that_failed(spark, database, monkeypatch, partitioned):
-    from pyspark.sql.readwriter import DataFrameWriter
-
-    t = f"{database}.resumed"
-    stored = spark.createDataFrame([(1, "x"), (2, "y")], "id int, part string").write
-    (stored.partitionBy("part") if partitioned else stored).saveAsTable(t)
-    real = DataFrameWriter.insertInto
-
-    def emptied_then_lost(self, name, overwrite=None):
-        real(spark.table(name).limit(0).write, name, overwrite=True)
-        raise OSError("the copy was lost")
-
-    monkeypatch.setattr(DataFrameWriter, "insertInto", emptied_then_lost)
-    with pytest.raises(writers.StagedCopyError):
-        writers.merge_into(spark.createDataFrame([(3, "x")], "id int, part string"), t, ["id"])
-    monkeypatch.setattr(DataFrameWriter, "insertInto", real)
-    writers.merge_into(spark.createDataFrame([(4, "z")], "id int, part string"), t, ["id"])
-    assert sorted((r.id, r.part) for r in spark.table(t).collect()) == [(1, "x"), (2, "y"), (3, "x"), (4, "z")]
-
-
 def test_insert_only_merge_refuses_a_retyped_column(spark, database):
     t = f"{database}.typed"
     spark.createDataFrame([("a", 1)], "id string, v int").write.saveAsTable(t)
