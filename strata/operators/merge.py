@@ -40,6 +40,28 @@ def _target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     return target.select(*keys).filter(_non_null(keys))
 
 
+# Up to so many keys are looked up one by one.
+LOOKUP_KEYS = 1000
+
+
+def rows_with_keys(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``target``'s rows whose ``key`` is in the only column of ``keys``.
+
+    A few keys become a filter of literals that reaches the scan, where a Parquet table's statistics
+    and Bloom filters tell which row groups can hold one of them; the others aren't read. Many keys
+    are joined.
+    """
+    wanted = keys.toDF(key).dropna().distinct()
+    few = [r[0] for r in wanted.limit(LOOKUP_KEYS + 1).collect()]
+    if len(few) > LOOKUP_KEYS:
+        return target.join(maybe_broadcast(wanted), key, "left_semi")
+    # Parquet looks for each value of a list of up to ten, and only for the range of a longer one.
+    lists = [F.col(key).isin(few[k : k + 10]) for k in range(0, len(few), 10)]
+    while len(lists) > 1:  # a balanced tree, as planning descends into it
+        lists = [reduce(lambda a, b: a | b, lists[k : k + 2]) for k in range(0, len(lists), 2)]
+    return target.where(lists[0] if lists else F.lit(False))
+
+
 def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Source rows whose key matches no target row; NULL keys never match, so they are included."""
     keys = require_keys(keys)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,20 @@ def create_table_sql(
     partition_by: Sequence[str] = (),
     fmt: str = DEFAULT_FORMAT,
     if_not_exists: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> str:
-    """The ``CREATE TABLE`` statement for a ``StructType``, with comment, properties, partitioning."""
+    """The ``CREATE TABLE`` statement for a ``StructType``, with comment, properties, partitioning and
+    the format's own options."""
+    listed = lambda pairs: ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in pairs.items())
     parts = [f"CREATE TABLE {'IF NOT EXISTS ' if if_not_exists else ''}{quote(name)} ({column_ddl(schema)}) USING {fmt}"]
+    if options:
+        parts.append(f"OPTIONS ({listed(options)})")
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(quote(c) for c in partition_by) + ")")
     if comment is not None:
         parts.append(f"COMMENT {sql_string(comment)}")
     if properties:
-        parts.append("TBLPROPERTIES (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items()) + ")")
+        parts.append(f"TBLPROPERTIES ({listed(properties)})")
     return "\n".join(parts)
 
 
@@ -74,9 +80,10 @@ def create_table(
     partition_by: Sequence[str] = (),
     fmt: str = DEFAULT_FORMAT,
     if_not_exists: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Create a table from a ``StructType``; with ``if_not_exists`` an existing table is left alone."""
-    execute_ddl(spark, create_table_sql(name, schema, comment, properties, partition_by, fmt, if_not_exists))
+    execute_ddl(spark, create_table_sql(name, schema, comment, properties, partition_by, fmt, if_not_exists, options))
 
 
 def set_metadata(spark: SparkSession, name: str, comment: str | None = None, properties: Mapping[str, str] | None = None) -> None:
@@ -115,6 +122,19 @@ def partition_spec(parts: Sequence[str], values: Sequence) -> str:
     return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
 
 
+def stored_partitions(spark: SparkSession, name: str) -> list[tuple]:
+    """The values of every partition that the catalog knows."""
+    kinds = dict(spark.table(name).dtypes)
+
+    def value(column: str, text: str):
+        if text == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        return int(text) if kinds[column] in ("tinyint", "smallint", "int", "bigint") else float(text) if kinds[column] in ("float", "double") else unquote(text)
+
+    listed = [r.partition.split("/") for r in spark.sql(f"SHOW PARTITIONS {quote(name)}").collect()]
+    return [tuple(value(unquote(p.partition("=")[0]), p.partition("=")[2]) for p in parts) for parts in listed]
+
+
 def described(spark: SparkSession, name: str, field: str, partition: str | None = None) -> str | None:
     """One field of what the catalog says about a table or a partition: ``Location``, ``Type``."""
     of = f" PARTITION ({partition})" if partition else ""

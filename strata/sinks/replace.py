@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from strata.sinks.catalog import (
     partition_spec,
     quote,
     sql_string,
+    stored_partitions,
     table_location,
 )
 
@@ -108,7 +109,7 @@ def settle(spark: SparkSession, table: str) -> None:
         spark.catalog.refreshTable(table)
 
 
-def _replace(df: DataFrame, table: str, partitions: Sequence[str] | None) -> None:
+def _replace(df: DataFrame, table: str, partitions: Sequence[str], spread: bool = True) -> None:
     spark = df.sparkSession
     root, parts = table_location(spark, table), partition_columns(spark, table)
     new, change = beside(table, "rows"), beside(table, "change")
@@ -121,11 +122,11 @@ def _replace(df: DataFrame, table: str, partitions: Sequence[str] | None) -> Non
     spark.sql(f"CREATE TABLE {quote(new)} LIKE {quote(table)} LOCATION {sql_string(folder)}")
     try:
         rows = align_to(df, spark.table(table).schema)
-        (rows.hint("rebalance", *parts) if parts else rows).write.insertInto(new)
+        (rows.hint("rebalance", *parts) if parts and spread else rows).write.insertInto(new)
         if parts:
-            filled = {partition_spec(parts, tuple(r)) for r in spark.table(new).select(*parts).distinct().toLocalIterator()}
+            filled = {partition_spec(parts, values) for values in stored_partitions(spark, new)}
             steps = [(spec, _location(spark, table, spec), _location(spark, new, spec)) for spec in sorted(filled)]
-            left = [(spec, _location(spark, table, spec), None) for spec in partitions or () if spec not in filled]
+            left = [(spec, _location(spark, table, spec), None) for spec in partitions if spec not in filled]
             steps += [step for step in left if step[1]]
         else:
             steps = [(None, root, folder)]
@@ -142,22 +143,21 @@ def _replace(df: DataFrame, table: str, partitions: Sequence[str] | None) -> Non
     spark.catalog.refreshTable(table)
 
 
-def stored_partitions(spark: SparkSession, table: str) -> list[str]:
-    """The specification of every partition that holds rows."""
-    parts = partition_columns(spark, table)
-    return [partition_spec(parts, tuple(r)) for r in spark.table(table).select(*parts).distinct().toLocalIterator()]
-
-
 def replace_rows(df: DataFrame, table: str) -> None:
     """Replace all rows of ``table`` with ``df``, which may read the table itself."""
     spark = df.sparkSession
     settle(spark, table)
-    _replace(df, table, stored_partitions(spark, table) if partition_columns(spark, table) else None)
+    parts = partition_columns(spark, table)
+    _replace(df, table, [partition_spec(parts, values) for values in stored_partitions(spark, table)] if parts else [])
+
 
+def replace_partitions(df: DataFrame, table: str, scope: Iterable[tuple], spread: bool = True) -> None:
+    """Replace the partitions whose values ``scope`` lists with the rows of ``df``, which lie in them;
+    partitions left without rows go. Other partitions keep their files.
 
-def replace_partitions(df: DataFrame, table: str, scope: DataFrame) -> None:
-    """Replace the partitions that ``scope`` lists with the rows of ``df``, which lie in them; partitions
-    left without rows go. Other partitions keep their files."""
+    With ``spread`` Spark deals the rows out for few, evenly sized files; without, they are written as
+    they are dealt already.
+    """
     settle(df.sparkSession, table)
     parts = partition_columns(df.sparkSession, table)
-    _replace(df, table, [partition_spec(parts, tuple(r)) for r in scope.select(*parts).toLocalIterator()])
+    _replace(df, table, [partition_spec(parts, tuple(values)) for values in scope], spread)

@@ -123,7 +123,7 @@ def merge_into(
             return
         touched_partitions(target, batch, keys, parts, insert_columns).write.format(DEFAULT_FORMAT).saveAsTable(scope_table)
         scope = spark.table(scope_table)
-        replace_partitions(upsert(in_partitions(target, scope, parts), batch, keys, update_columns, insert_columns), table, scope)
+        replace_partitions(upsert(in_partitions(target, scope, parts), batch, keys, update_columns, insert_columns), table, scope.select(*parts).toLocalIterator())
     finally:
         drop_table(spark, batch_table)
         drop_table(spark, scope_table)

@@ -59,7 +59,7 @@ def test_incremental_run_takes_only_new_trips_through_every_layer(spark, databas
     counts = {r.rule: (r.passed, r.failed) for r in spark.table(f"{database}.rule_counts").collect()}
     assert counts == {"valid_fare": (5, 1), "valid_distance": (6, 0), "has_pickup_zip": (5, 1)}
 
-    stored = [tables.bronze, tables.silver, tables.gold, tables.reporting, f"{database}.gold_state", f"{database}.rule_counts"]
+    stored = [tables.bronze, tables.silver, tables.gold, tables.reporting, f"{database}.zone_totals", f"{database}.rule_counts"]
     before = [_files(spark, t) for t in stored]
     run()
     assert [_files(spark, t) for t in stored] == before
