@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rules import is_positive
-from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from strata.functions.rules import is_positive, round2
+from strata.operators.daily import utc_date
+from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast, maybe_broadcast
 
 # The trip columns a correction replaces; a NULL in the correction overwrites the trip's value.
 CORRECTED_COLUMNS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount", "payment_type")
@@ -107,3 +108,30 @@ def correction_audit(trips: DataFrame, corrections: DataFrame, key: str = "trip_
     counts = ("unmatched", "applied_rows", "fare_changed_rows", "entered_silver_rows", "left_silver_rows")
     out = totals.join(unmatched, "reason_code", "left").join(applied, "reason_code", "left")
     return out.select("reason_code", F.col("corrections"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def revenue_restatements(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How corrections changed each zone's trips and revenue, by the UTC day they were made.
+
+    A correction sets the fare of every row of its trip from then on. One without a time precedes the
+    others, and its day is NULL; at equal times the greatest fare applies last. A row counts while its
+    fare and distance are positive and it has a zone. A day is listed where a row's state at its end
+    differs from that at its start: it began or ceased to count, or changed its fare while counting.
+
+    Corrections are reduced to the last one of each trip and day, so those of one trip are as many as days.
+    """
+    day_end = F.max(F.struct("corrected_at", "fare_amount"))["fare_amount"]
+    known = corrections.where(F.col("trip_id").isNotNull()).withColumn("corrected_on", utc_date("corrected_at"))
+    days = known.groupBy("trip_id", "corrected_on").agg(day_end.alias("after"))
+    earlier = Window.partitionBy("trip_id").orderBy(F.asc_nulls_first("corrected_on"))
+    steps = days.select("*", F.lag("after").over(earlier).alias("before"), (F.row_number().over(earlier) == 1).alias("first"))
+
+    placed = trips.where(is_positive("trip_distance") & F.col("pickup_zip").isNotNull()).select("trip_id", "pickup_zip", "fare_amount")
+    changed = placed.join(maybe_broadcast(steps), "trip_id").withColumn("before", F.when(F.col("first"), F.col("fare_amount")).otherwise(F.col("before")))
+    counts = lambda fare: F.coalesce(is_positive(fare), F.lit(False))
+    changed = changed.where((counts("before") | counts("after")) & ~F.col("before").eqNullSafe(F.col("after")))
+    value = lambda fare: F.when(counts(fare), F.col(fare)).otherwise(0.0)
+    return changed.groupBy("pickup_zip", "corrected_on").agg(
+        F.sum(counts("after").cast("long") - counts("before").cast("long")).alias("trips_change"),
+        round2(F.sum(value("after") - value("before"))).alias("revenue_change"),
+    )

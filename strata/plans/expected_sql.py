@@ -225,3 +225,57 @@ ZONES_AFTER_TWO_DELIVERIES = metrics_of(
     f"SELECT * FROM ({_one_per_trip('trip_records')}) UNION ALL SELECT * FROM ({_one_per_trip('trip_arrivals')}) "
     f"WHERE trip_id NOT IN (SELECT trip_id FROM ({silver_of('trip_records')}{_IN_ZONE}))"
 )
+
+
+FARE_OUTLIERS = """
+WITH valid AS (
+    SELECT *, floor(trip_distance) AS miles FROM trip_records
+    WHERE fare_amount > 0 AND trip_distance > 0 AND isfinite(fare_amount) AND isfinite(trip_distance)
+), quartiles AS (
+    SELECT rate_code_id, miles, quantile_cont(fare_amount, 0.25) AS q1, quantile_cont(fare_amount, 0.75) AS q3 FROM valid GROUP BY ALL
+), limits AS (SELECT rate_code_id, miles, q1 - 3 * (q3 - q1) AS lower_limit, q3 + 3 * (q3 - q1) AS upper_limit FROM quartiles)
+SELECT trip_id, v.rate_code_id, trip_distance, fare_amount, lower_limit, upper_limit
+FROM valid v JOIN limits l ON v.miles = l.miles AND v.rate_code_id IS NOT DISTINCT FROM l.rate_code_id
+WHERE fare_amount < lower_limit - 0.001 OR fare_amount > upper_limit + 0.001
+"""
+
+ZONE_DAYS_BY_WEEK = f"""
+WITH placed AS (
+    SELECT pickup_zip, trip_id, CAST(pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pickup_date, max(fare_amount) AS fare
+    FROM (SELECT {COLS} FROM trip_records UNION ALL SELECT {COLS} FROM trip_arrivals)
+    WHERE {POSITIVE} AND pickup_zip IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL
+), days AS (SELECT pickup_zip, pickup_date, count(*) AS trips, sum(fare) AS revenue FROM placed GROUP BY ALL),
+listed AS (SELECT pickup_zip, pickup_date FROM days UNION SELECT pickup_zip, pickup_date + 7 FROM days WHERE pickup_date + 7 <= (SELECT max(pickup_date) FROM days))
+SELECT l.pickup_zip, l.pickup_date, coalesce(d.trips, 0) AS trips, round(coalesce(d.revenue, 0), 2) AS revenue,
+    coalesce(w.trips, 0) AS trips_week_before, round(coalesce(w.revenue, 0), 2) AS revenue_week_before
+FROM listed l LEFT JOIN days d ON d.pickup_zip = l.pickup_zip AND d.pickup_date = l.pickup_date
+LEFT JOIN days w ON w.pickup_zip = l.pickup_zip AND w.pickup_date = l.pickup_date - 7
+"""
+
+# Every row's fare after each of its corrections in turn; a day's last one against the day before's.
+REVENUE_RESTATEMENTS = """
+WITH steps AS (
+    SELECT t.rowid AS trip, c.*, t.fare_amount AS delivered, t.pickup_zip,
+        row_number() OVER (PARTITION BY t.rowid ORDER BY corrected_at NULLS FIRST, c.fare_amount NULLS FIRST) AS k
+    FROM (SELECT row_number() OVER () AS rowid, * FROM trip_records) t JOIN trip_corrections c ON t.trip_id = c.trip_id
+    WHERE trip_distance > 0 AND pickup_zip IS NOT NULL
+), days AS (
+    SELECT trip, pickup_zip, delivered, CAST(corrected_at AT TIME ZONE 'UTC' AS DATE) AS corrected_on, arg_max(CAST(struct_pack(f := fare_amount) AS STRUCT(f DOUBLE)), k).f AS after
+    FROM steps GROUP BY ALL
+), changes AS (
+    SELECT *, CASE WHEN row_number() OVER w = 1 THEN delivered ELSE lag(after) OVER w END AS before
+    FROM days WINDOW w AS (PARTITION BY trip ORDER BY corrected_on NULLS FIRST)
+)
+SELECT pickup_zip, corrected_on, CAST(count(*) FILTER (WHERE after > 0) - count(*) FILTER (WHERE before > 0) AS BIGINT) AS trips_change,
+    round(sum(CASE WHEN after > 0 THEN after ELSE 0 END - CASE WHEN before > 0 THEN before ELSE 0 END), 2) AS revenue_change
+FROM changes WHERE (coalesce(before > 0, false) OR coalesce(after > 0, false)) AND before IS DISTINCT FROM after GROUP BY ALL
+"""
+
+
+def _published(silver: str, publication: int) -> str:
+    return f"SELECT {publication} AS publication, * FROM ({metrics_of(silver)})"
+
+
+_CLEAN = lambda table: f"SELECT {COLS}, {FARE_PER_MILE} AS fare_per_mile FROM {table} WHERE {POSITIVE} AND pickup_zip IS NOT NULL"
+# Versions of the zones as each publication leaves them, without the time of the last update.
+PUBLISHED = f"{_published(_CLEAN('trip_records'), 2)} UNION ALL {_published(_CLEAN('trip_records') + ' UNION ALL ' + _CLEAN('trip_arrivals'), 3)}"

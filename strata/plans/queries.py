@@ -8,22 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.rules import HAS_PICKUP_ZIP, SILVER_RULES, WARN_RULES
 from strata.operators import corrections as corr
 from strata.operators.cleaning import filter_positive, silver_clean, with_fare_per_mile
+from strata.operators.daily import DAY, beside_week_before, one_fare, trips_of_days, zone_days
 from strata.operators.dedup import dedup_keys, duplicate_report
+from strata.operators.history import add_publication, first_versions
 from strata.operators.incremental import filter_incremental, late_rows, latest_timestamp, table_mark_micros
 from strata.operators.merge import change_preview, source_conflicts
 from strata.operators.metrics import ROUTE_KEY, by_revenue, trip_metrics, with_revenue_rank
+from strata.operators.outliers import fare_outliers
 from strata.operators.profile import approx_distinct_per_group, feed_gaps, null_profile, schema_drift_report, zone_code_variants
 from strata.operators.quality import expect, observed_counts, split_invalid
 from strata.operators.sizing import maybe_broadcast
 from strata.plans import layers
 from strata.plans.sql import execute_sql, gold_metrics_sql, silver_clean_sql
 from strata.plans.trips import BRONZE_SCHEMA, SOURCE_COLUMNS
-from strata.sinks.catalog import fresh_database, qualify
-from strata.sinks.replace import replace_rows
+from strata.sinks.catalog import create_table, fresh_database, qualify
+from strata.sinks.replace import replace_partitions, replace_rows
 from strata.sinks.writers import export_table, overwrite, write_rebalanced
 from strata.sources.tables import ingest_stamp, read_parquet_table, register_parquet_views, scan_table
 
@@ -438,3 +442,48 @@ def zones_without_erased_trips(spark: SparkSession, folder: str) -> DataFrame:
     layers.full_refresh(spark, tables, _source_view(spark, folder))
     layers.erase_trips(spark, tables, _read(spark, folder, CORRECTIONS).select("trip_id"))
     return spark.table(tables.reporting)
+
+
+def outlying_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare is far out of line with trips of the same tariff and length."""
+    return fare_outliers(_read(spark, folder, TRIPS))
+
+
+def restated_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How back-office corrections changed each zone's trips and revenue day by day."""
+    return corr.revenue_restatements(_read(spark, folder, TRIPS), _read(spark, folder, CORRECTIONS))
+
+
+def published_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history of three publications: the snapshot, gold of the trips, and gold of the trips
+    and the arrivals."""
+    trips, arrivals = (silver_rows(_read(spark, folder, name).select(*SOURCE_COLUMNS)) for name in (TRIPS, ARRIVALS))
+    history = qualify(fresh_database(spark), "zone_metrics_history")
+    first_versions(_read(spark, folder, SNAPSHOT), 1).write.saveAsTable(history)
+    for publication, silver in ((2, trips), (3, trips.unionByName(arrivals))):
+        replace_rows(add_publication(spark.table(history), trip_metrics(silver), publication), history)
+    return spark.table(history)
+
+
+def restate_days(trips: DataFrame, stored: str, days: str) -> None:
+    """Add ``trips`` to the trips stored by day in ``stored`` and to the zone figures in ``days``.
+
+    Both tables are partitioned by day, and only the days that ``trips`` touch are read and rewritten.
+    """
+    spark = trips.sparkSession
+    if not spark.catalog.tableExists(stored):
+        for df, table in ((trips.limit(0), stored), (zone_days(trips).limit(0), days)):
+            create_table(spark, table, T.StructType([*[f for f in df.schema if f.name != DAY], df.schema[DAY]]), partition_by=[DAY])
+    touched = [r[0] for r in trips.select(DAY).distinct().collect()]
+    on_days = lambda table: spark.table(table).where(F.col(DAY).isin(touched))
+    replace_partitions(one_fare(on_days(stored).unionByName(trips)), stored, [(day,) for day in touched])
+    replace_partitions(zone_days(on_days(stored)), days, [(day,) for day in touched])
+
+
+def zone_days_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup zone and day beside those of a week earlier, after two deliveries."""
+    database = fresh_database(spark)
+    stored, days = qualify(database, "zone_day_trips"), qualify(database, "zone_daily_metrics")
+    for name in (TRIPS, ARRIVALS):
+        restate_days(trips_of_days(filter_positive(_read(spark, folder, name))), stored, days)
+    return beside_week_before(spark.table(days))

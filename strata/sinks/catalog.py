@@ -122,8 +122,8 @@ def partition_spec(parts: Sequence[str], values: Sequence) -> str:
     return ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values))
 
 
-def stored_partitions(spark: SparkSession, name: str) -> list[tuple]:
-    """The values of every partition that the catalog knows."""
+def stored_partitions(spark: SparkSession, name: str) -> dict[tuple, str]:
+    """The values of every partition that the catalog knows, with its path below the table's folder."""
     kinds = dict(spark.table(name).dtypes)
 
     def value(column: str, text: str):
@@ -131,15 +131,15 @@ def stored_partitions(spark: SparkSession, name: str) -> list[tuple]:
             return None
         return int(text) if kinds[column] in ("tinyint", "smallint", "int", "bigint") else float(text) if kinds[column] in ("float", "double") else unquote(text)
 
-    listed = [r.partition.split("/") for r in spark.sql(f"SHOW PARTITIONS {quote(name)}").collect()]
-    return [tuple(value(unquote(p.partition("=")[0]), p.partition("=")[2]) for p in parts) for parts in listed]
+    listed = [r.partition for r in spark.sql(f"SHOW PARTITIONS {quote(name)}").collect()]
+    return {tuple(value(unquote(c), v) for c, _, v in (p.partition("=") for p in path.split("/"))): path for path in listed}
 
 
 def described(spark: SparkSession, name: str, field: str, partition: str | None = None) -> str | None:
     """One field of what the catalog says about a table or a partition: ``Location``, ``Type``."""
     of = f" PARTITION ({partition})" if partition else ""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}{of}").filter(F.col("col_name") == field).select("data_type").collect()
-    return rows[0][0] if rows else None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}{of}").collect()
+    return next((r.data_type for r in rows if r.col_name == field), None)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:

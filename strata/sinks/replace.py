@@ -67,12 +67,20 @@ def _location(spark: SparkSession, table: str, spec: str | None) -> str | None:
         raise
 
 
-def _take(spark: SparkSession, table: str, spec: str | None, old: str | None, new: str | None) -> None:
-    """Point the table or a partition to its new rows; a partition without any goes."""
+def _grouped(steps: list) -> list[list]:
+    """All partitions to add in one group, as they take one change together; every other step alone."""
+    added = [s for s in steps if s[0] and s[1] is None]
+    return [added] * bool(added) + [[s] for s in steps if s not in added]
+
+
+def _take(spark: SparkSession, table: str, group: list) -> None:
+    """Point the table or a partition to its new rows, add new partitions, or drop one left without rows."""
+    spec, old, new = group[0]
     if new is None:
         spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
     elif spec and old is None:
-        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {sql_string(new)}")
+        added = " ".join(f"PARTITION ({spec}) LOCATION {sql_string(new)}" for spec, _, new in group)
+        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {added}")
     else:
         spark.sql(f"ALTER TABLE {quote(table)}{f' PARTITION ({spec})' if spec else ''} SET LOCATION {sql_string(new)}")
 
@@ -103,8 +111,8 @@ def settle(spark: SparkSession, table: str) -> None:
         if len(open_) == len(steps):
             _close(spark, change, table, [noted[_ROWS]])
             continue
-        for step in open_:
-            _take(spark, table, *step)
+        for group in _grouped(open_):
+            _take(spark, table, group)
         _close(spark, change, table, [old for _, old, _ in steps])
         spark.catalog.refreshTable(table)
 
@@ -124,10 +132,10 @@ def _replace(df: DataFrame, table: str, partitions: Sequence[str], spread: bool
         rows = align_to(df, spark.table(table).schema)
         (rows.hint("rebalance", *parts) if parts and spread else rows).write.insertInto(new)
         if parts:
-            filled = {partition_spec(parts, values) for values in stored_partitions(spark, new)}
-            steps = [(spec, _location(spark, table, spec), _location(spark, new, spec)) for spec in sorted(filled)]
-            left = [(spec, _location(spark, table, spec), None) for spec in partitions if spec not in filled]
-            steps += [step for step in left if step[1]]
+            filled = {partition_spec(parts, v): f"{folder}/{path}" for v, path in stored_partitions(spark, new).items()}
+            known = {partition_spec(parts, v) for v in stored_partitions(spark, table)}
+            steps = [(spec, _location(spark, table, spec) if spec in known else None, filled[spec]) for spec in sorted(filled)]
+            steps += [(spec, _location(spark, table, spec), None) for spec in partitions if spec in known and spec not in filled]
         else:
             steps = [(None, root, folder)]
     except BaseException:
@@ -137,8 +145,8 @@ def _replace(df: DataFrame, table: str, partitions: Sequence[str], spread: bool
     drop_table(spark, new)
     if steps:
         _set_properties(spark, change, {f"{_STEP}{k}": json.dumps(step) for k, step in enumerate(steps)})
-    for step in steps:
-        _take(spark, table, *step)
+    for group in _grouped(steps):
+        _take(spark, table, group)
     _close(spark, change, table, [old for _, old, new in steps if new])
     spark.catalog.refreshTable(table)
 
