@@ -23,7 +23,7 @@ from strata.operators.metrics import by_revenue, trip_metrics
 from strata.operators.quality import REPORT_SCHEMA, expect, observed_counts
 from strata.operators.sizing import maybe_broadcast
 from strata.plans.trips import BRONZE, GOLD, LAYER_PROPERTIES, LAYERS, REPORTING, SILVER, Layer
-from strata.sinks.catalog import create_table, create_table_sql, qualify, set_metadata
+from strata.sinks.catalog import create_table, create_table_sql, is_streaming_sink_folder, partition_columns, qualify, set_metadata, table_location
 from strata.sinks.replace import replace_rows
 from strata.sinks.writers import overwrite
 from strata.sources.tables import read_ingest
@@ -171,9 +171,12 @@ def full_refresh(
 def erase_trips(spark: SparkSession, tables: LayerTables, requests: DataFrame, key: str = "trip_id") -> None:
     """Remove every row of the requested trips from bronze and silver and restate gold and reporting.
 
-    Ids match exactly; NULL and unknown ids erase nothing, and erasing again changes nothing. The
-    rewritten rows pass through a staging table that is dropped at the end.
+    Ids match exactly; NULL and unknown ids erase nothing, and erasing again changes nothing. For layers
+    of full refreshes; those loaded incrementally have :func:`strata.streaming.layers.erase_loaded_trips`.
     """
+    for table in (tables.bronze, tables.silver):
+        if partition_columns(spark, table) or is_streaming_sink_folder(spark, table_location(spark, table)):
+            raise ValueError(f"{table} is loaded incrementally; later runs would bring the trips back")
     ids = requests.select(key).filter(F.col(key).isNotNull()).distinct()
     for table in (tables.bronze, tables.silver):
         replace_rows(spark.table(table).join(maybe_broadcast(ids), key, "left_anti"), table)

@@ -31,13 +31,13 @@ from strata.operators.sizing import maybe_broadcast
 from strata.sinks.catalog import (
     DEFAULT_FORMAT,
     column_ddl,
-    data_file_count,
     drop_table,
     is_streaming_sink_folder,
     partition_columns,
     quote,
     table_location,
 )
+from strata.sinks.loads import SMALL_FILE, stored_files
 from strata.sinks.replace import align_to, beside, replace_partitions, replace_rows, settle
 
 
@@ -261,15 +261,27 @@ def write_rebalanced(
     writer.saveAsTable(table)
 
 
-def compact_table(spark: SparkSession, table: str) -> tuple[int, int]:
+def compact_table(spark: SparkSession, table: str, small: int = SMALL_FILE) -> tuple[int, int]:
     """Rewrite ``table`` into fewer, larger files without changing its rows or its metadata.
 
-    Returns ``(files_before, files_after)``. Refuses a streaming sink's folder, whose files are
-    governed by the sink's own log.
+    Returns ``(files_before, files_after)``. Of a partitioned table, only partitions with several files
+    of less than ``small`` bytes are rewritten; the others keep their files. Refuses a streaming sink's
+    folder, whose files are governed by the sink's own log.
     """
     location = table_location(spark, table)
     if location and is_streaming_sink_folder(spark, location):
         raise ValueError(f"{table} is a streaming sink's folder; compacting it would corrupt the sink's log")
-    before = data_file_count(spark, table)
-    replace_rows(spark.table(table).hint("rebalance"), table)
-    return before, data_file_count(spark, table)
+    settle(spark, table)
+    parts, before = partition_columns(spark, table), stored_files(spark, table).count()
+    few = stored_files(spark, table).groupBy(*parts).agg(F.count_if(F.col("file_size") < small).alias("rows")).where("rows > 1")
+    if parts:
+        scope_table = beside(table, "scope")
+        few.write.format(DEFAULT_FORMAT).saveAsTable(scope_table)
+        try:
+            scope = spark.table(scope_table)
+            replace_partitions(in_partitions(spark.table(table), scope, parts), table, scope.select(*parts).toLocalIterator())
+        finally:
+            drop_table(spark, scope_table)
+    elif not few.isEmpty():
+        replace_rows(spark.table(table).hint("rebalance"), table)
+    return before, stored_files(spark, table).count()

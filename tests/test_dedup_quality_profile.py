@@ -148,7 +148,7 @@ def test_correction_audit_counts_per_reason(spark):
         "trip_id string, fare_amount double, tip_amount double, tolls_amount double, total_amount double, "
         "payment_type int, dropoff_zip string, corrected_at timestamp, reason string"
     )
-    notes = "customer called about the route taken and asked for a partial refund of the fare"  # made up for the test
+    notes = "Free text-note: customer called about the route taken and asked for a partial refund of the fare"  # made up for the test
     corrections = spark.createDataFrame(
         [
             ("a", 12.0, None, None, None, 1, None, datetime(2026, 3, 2), " Fare Dispute"),

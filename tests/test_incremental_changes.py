@@ -13,7 +13,7 @@ from strata.operators.history import add_publication, first_versions
 from strata.operators.merge import LOOKUP_KEYS, rows_with_keys
 from strata.plans import expected_sql as sql
 from strata.plans import queries
-from strata.plans.layers import LayerTables
+from strata.plans.layers import LayerTables, erase_trips
 from strata.plans.reconcile import ReconciliationError, reconcile_loads
 from strata.session import scratch_path
 from strata.sinks import loads, replace
@@ -86,22 +86,18 @@ def test_stopped_run_is_finished_by_the_next(spark, feed, monkeypatch, step):
 
 
 def test_small_loads_are_combined_and_full_files_stay(spark, feed, monkeypatch):
-    for n in range(3):
-        feed.run(trip(f"t{n}", 1.0, 1.0, "z"))
+    def deliver(*names):
+        for name in names:
+            trips_df(spark, [trip(name, 1.0, 1.0, "z")]).coalesce(1).write.mode("append").parquet(feed.landing)
+        stream = read_stream(spark, feed.landing, max_files_per_trigger=1)
+        layers.refresh_incremental(spark, feed.tables, stream, feed.checkpoints, "keep")
+        return set(spark.table(feed.tables.silver).inputFiles())
+
+    assert len(deliver("a", "b", "c", "d", "e")) == 2
     monkeypatch.setattr(loads, "SMALL_FILE", 0)  # all files count as full
-    for n in range(3, 6):
-        feed.run(trip(f"t{n}", 1.0, 1.0, "z"))
-    files = set(spark.table(feed.tables.silver).inputFiles())
-    assert len(files) == 6
-    monkeypatch.undo()
-    feed.run(trip("t6", 1.0, 1.0, "z"))
-    assert len(spark.table(feed.tables.silver).inputFiles()) == 2
-    full = set(spark.table(feed.tables.silver).inputFiles())
-    monkeypatch.setattr(loads, "SMALL_FILE", 0)
-    for n in range(7, 12):
-        feed.run(trip(f"t{n}", 1.0, 1.0, "z"))
-    assert full <= set(spark.table(feed.tables.silver).inputFiles())
-    assert feed.zones() == {"z": (12, 12.0)} and spark.table(feed.tables.bronze).count() == 12
+    full = deliver("f", "g", "h")
+    assert len(full) == 5 and full <= deliver("i")
+    assert feed.zones() == {"z": (9, 9.0)} and spark.table(feed.tables.bronze).count() == 9
 
 
 def test_tables_belong_to_one_checkpoint(spark, feed):
@@ -129,6 +125,8 @@ def test_reconciliation_accounts_for_every_row(spark, feed):
         (1, "invalid_fare"): (1, "0.0"), (1, "invalid_distance"): (1, "1.0"), (1, "no_pickup_zone"): (1, "1.0"), (1, "stored"): (2, "nan"),
         (1, "repeated"): (3, "6.0"), (2, "already_stored"): (1, "9.0"), (2, "stored"): (1, "4.0"),
     }
+    with pytest.raises(ValueError, match="incrementally"):
+        erase_trips(spark, feed.tables, spark.createDataFrame([("a",)], "trip_id string"))
     with pytest.raises(ReconciliationError, match="delivered"):
         reconcile_loads(spark, feed.tables, 11)
     replace.replace_rows(spark.table(feed.tables.silver).where("trip_id != 'b'"), feed.tables.silver)

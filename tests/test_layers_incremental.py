@@ -16,13 +16,14 @@ from strata.plans.sql import gold_metrics_sql, silver_clean_sql
 from strata.sinks.catalog import table_comment
 from strata.sinks.writers import append_evolve
 
+# A zone with a long and a short trip, its code with a blank, a refund, and a trip without a zone or time delivered twice.
 ROWS = [
-    trip("t1", 10.5, 2.5, "10001", pickup_datetime=datetime(2026, 3, 1, 8)),
-    trip("t2", 15.0, 3.0, "10001", pickup_datetime=datetime(2026, 3, 1, 9)),
-    trip("t3", 20.0, 4.0, "10002", pickup_datetime=datetime(2026, 3, 2, 9)),
-    trip("t4", 0.0, 1.0, "10003", pickup_datetime=datetime(2026, 3, 3, 9)),
-    trip("t5", 7.0, 1.0, None, pickup_datetime=None),
-    trip("t5", 7.0, 1.0, None, pickup_datetime=None),
+    trip("long", 61.3, 18.7, "10115", pickup_datetime=datetime(2026, 3, 1, 8)),
+    trip("short", 4.2, 0.6, "10115", pickup_datetime=datetime(2026, 3, 1, 8, 0, 1)),
+    trip("blank", 9.9, 3.0, " 10115", pickup_datetime=datetime(2026, 3, 31, 23)),
+    trip("refund", -9.9, 3.0, " 10115", pickup_datetime=datetime(2026, 3, 31, 23)),
+    trip("nowhere", 7.0, 1.0, None),
+    trip("nowhere", 7.0, 1.0, None),
 ]
 METRICS = ["pickup_zip", "total_trips", "total_revenue", "avg_fare", "avg_fare_per_mile", "avg_trip_distance"]
 
@@ -34,9 +35,9 @@ def test_full_refresh_layers_and_metadata(spark, database):
     assert report == {"valid_fare": (5, 0), "valid_distance": (5, 0), "has_pickup_zip": (3, 2)}
     assert spark.table(tables.bronze).count() == 6
     assert spark.table(tables.bronze).filter("ingestion_timestamp IS NULL").count() == 0
-    assert sorted(r.trip_id for r in spark.table(tables.silver).collect()) == ["t1", "t2", "t3"]
+    assert sorted(r.trip_id for r in spark.table(tables.silver).collect()) == ["blank", "long", "short"]
     gold = {r.pickup_zip: r for r in spark.table(tables.gold).collect()}
-    assert gold["10001"].total_trips == 2 and gold["10001"].total_revenue == 25.5 and gold["10001"].last_updated is not None
+    assert gold["10115"].total_trips == 2 and gold["10115"].total_revenue == 65.5 and gold["10115"].last_updated is not None
     assert multiset(spark.table(tables.reporting).collect()) == multiset(spark.table(tables.gold).collect())
     first = multiset(spark.table(tables.reporting).select(*METRICS).collect())
     layers.full_refresh(spark, tables, "raw_trips_fixture")
@@ -119,7 +120,7 @@ def test_gold_fold_equals_a_full_recompute_and_replays_add_nothing(spark, databa
     full = trip_metrics(spark.table(silver)).withColumnRenamed("last_updated", "lu")
     assert multiset(spark.table(gold).select(*METRICS).collect()) == multiset(full.select(*METRICS).collect())
     got = {r.pickup_zip: r.last_updated for r in spark.table(gold).collect()}
-    assert got["10001"] == datetime(2026, 4, 1) and got["10002"] == datetime(2026, 4, 2)
+    assert got["10115"] == datetime(2026, 4, 1) and got[" 10115"] == datetime(2026, 4, 2)
 
 
 def test_layer_ddl_text_creates_the_table_once(spark, database):

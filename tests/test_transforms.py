@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime
 
+import pytest
 from helpers import TS, multiset, plan_text, trip, trips_df
 
 from strata.functions.rules import guarded_ratio, round2
@@ -31,26 +33,17 @@ def test_guarded_ratio_zero_for_non_positive_and_nan_passes(spark):
     assert got[7] == 0.33
 
 
-def test_silver_clean_on_the_narrow_bronze_rows(spark):
-    rows = [
-        trip("trip_1", 10.5, 2.5, "10001"),
-        trip("trip_2", 15.0, 3.0, "10002"),
-        trip("trip_3", 0.0, 1.0, "10003"),
-        trip("trip_4", 20.0, 0.0, "10004"),
-        trip("trip_5", 25.0, 5.0, "10005"),
-        trip("trip_6", None, 5.0, "10006"),  # NULL fare fails
-        trip("trip_7", 5.0, float("nan"), None),  # NaN distance passes; NULL zone kept here
-        trip("trip_8", -3.0, 1.0, "10008"),
-    ]
-    out = silver_clean(trips_df(spark, rows), now=TS)
-    got = {r.trip_id: r for r in out.collect()}
-    assert set(got) == {"trip_1", "trip_2", "trip_5", "trip_7"}
-    assert got["trip_1"].fare_per_mile == 4.2
-    assert got["trip_2"].fare_per_mile == 5.0
-    assert math.isnan(got["trip_7"].fare_per_mile)
-    assert all(r.updated_at == TS for r in got.values())
-    assert out.columns[-2:] == ["fare_per_mile", "updated_at"]
-    assert out.columns[:20] == trips_df(spark, rows).columns
+def test_silver_clean_keeps_every_pair_of_positive_values(spark):
+    values = [None, -3.0, 0.0, 0.004, 8.1, float("nan"), float("inf")]
+    pairs = {f"{i}-{j}": (fare, miles) for i, fare in enumerate(values) for j, miles in enumerate(values)}
+    trips = trips_df(spark, [trip(name, *pair, None) for name, pair in pairs.items()])
+    out = silver_clean(trips, now=TS)
+    kept = {r.trip_id: r for r in out.collect()}
+    above = lambda v: v is not None and not v <= 0  # NaN counts above every number
+    assert set(kept) == {name for name, (fare, miles) in pairs.items() if above(fare) and above(miles)}
+    assert kept["4-3"].fare_per_mile == 2025.0 and kept["3-4"].fare_per_mile == 0.0 and math.isnan(kept["4-5"].fare_per_mile)
+    assert {r.updated_at for r in kept.values()} == {TS}
+    assert out.columns == [*trips.columns, "fare_per_mile", "updated_at"]
 
 
 def test_silver_clean_keeps_extra_columns_and_uses_one_clock(spark):
@@ -85,19 +78,15 @@ def _silver(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_metrics_totals_means_and_latest_update(spark):
-    rows = [
-        ("10001", 10.5, 2.5, 4.2, datetime(2024, 1, 1, 10)),
-        ("10001", 15.0, 3.0, 5.0, datetime(2024, 1, 1, 11)),
-        ("10002", 20.0, 4.0, 5.0, datetime(2024, 1, 1, 10)),
-        (None, 1.0, 1.0, 1.0, datetime(2024, 1, 1, 9)),
-    ]
-    got = {r.pickup_zip: r for r in trip_metrics(_silver(spark, rows)).collect()}
-    a = got["10001"]
-    assert (a.total_trips, a.total_revenue, a.avg_fare, a.avg_fare_per_mile, a.avg_trip_distance) == (2, 25.5, 12.75, 4.6, 2.75)
-    assert a.last_updated == datetime(2024, 1, 1, 11)
-    assert got["10002"].total_trips == 1 and got["10002"].total_revenue == 20.0
-    assert got[None].total_trips == 1  # a NULL zone is one group
+def test_metrics_equal_those_of_plain_python(spark):
+    rng = random.Random(11)
+    zones = ["north", "north", "north", "South", None]
+    rows = [(rng.choice(zones), *[rng.randint(1, 9000) / 100 for _ in range(3)], datetime(2025, 6, rng.randint(1, 30))) for _ in range(200)]
+    got = {r.pickup_zip: tuple(r)[1:] for r in trip_metrics(_silver(spark, rows)).collect()}
+    for zone in set(zones):
+        fares, miles, ratios, times = zip(*[r[1:] for r in rows if r[0] == zone])
+        want = (len(fares), sum(fares), *[sum(v) / len(v) for v in (fares, ratios, miles)], max(times))
+        assert got[zone] == (want[0], *[pytest.approx(v, abs=0.0051) for v in want[1:5]], want[5])
 
 
 def test_metrics_average_rounded_ratios_and_nan_spreads(spark):
@@ -108,11 +97,11 @@ def test_metrics_average_rounded_ratios_and_nan_spreads(spark):
 
 
 def test_order_and_rank_by_revenue_with_key_tiebreak(spark):
-    rows = [("10001", 10.0, 2.0, 5.0, TS), ("10002", 30.0, 3.0, 10.0, TS), ("10003", 20.0, 4.0, 5.0, TS), ("10000", 20.0, 4.0, 5.0, TS)]
-    metrics = trip_metrics(_silver(spark, rows))
-    assert [r.pickup_zip for r in by_revenue(metrics).collect()] == ["10002", "10000", "10003", "10001"]
-    ranks = {r.pickup_zip: r.revenue_rank for r in with_revenue_rank(metrics).collect()}
-    assert ranks == {"10002": 1, "10000": 2, "10003": 3, "10001": 4}
+    fares = {"q": 3.0, "b": 3.0, "B": 3.0, "": 3.0, "low": 0.5, "top": 1000.0}
+    metrics = trip_metrics(_silver(spark, [(zone, fare, 1.0, 1.0, TS) for zone, fare in fares.items()]))
+    order = ["top", "", "B", "b", "q", "low"]
+    assert [r.pickup_zip for r in by_revenue(metrics).collect()] == order
+    assert {r.pickup_zip: r.revenue_rank for r in with_revenue_rank(metrics).collect()} == {zone: k + 1 for k, zone in enumerate(order)}
 
 
 def test_zones_are_exact_strings(spark):
@@ -152,10 +141,6 @@ def test_row_numbers_follow_the_order_across_partitions(spark):
 
 
 def test_exact_metrics_do_not_depend_on_partitioning(spark):
-    import random
-
-    from strata.operators.metrics import trip_metrics
-
     rng = random.Random(7)
     rows = [("z", rng.choice([0.1, 0.2, 0.3, 1.005, 2.675, 10.015]) * rng.randint(1, 9), 1.0, 1.0, TS) for _ in range(3000)]
     rows += [("n", 1.0, float("nan"), 1.0, TS), ("n", 2.0, 3.0, 1.0, TS), ("i", float("inf"), 1.0, 1.0, TS)]

@@ -70,17 +70,19 @@ def test_ignore_and_error_modes(spark, database):
 
 
 def test_merge_mode_upserts_and_requires_keys_and_target(spark, database):
-    t = f"{database}.gold"
-    rows = [("10001", 150, 2500.5), ("10002", 200, 3500.75)]
-    writers.write_table(spark.createDataFrame(rows, "pickup_zip string, total_trips bigint, total_revenue double"), t)
-    source = spark.createDataFrame([("10001", 160, 2600.5), ("10003", 100, 1500.0)], "pickup_zip string, total_trips bigint, total_revenue double")
+    t = f"{database}.stock"
+    kinds = "pickup_zip string, total_trips bigint, note string"
+    stored = {"kept": (1, "old"), "emptied": (2, "old"), "lower": (3, "old")}
+    brought = {"emptied": (None, None), "lower": (0, "new"), "LOWER": (4, "new"), "kept ": (5, None)}
+    frame = lambda rows: spark.createDataFrame([(k, *v) for k, v in rows.items()], kinds)
+    writers.write_table(frame(stored), t)
     with pytest.raises(ValueError):
-        writers.write_table(source, t, mode="merge")
+        writers.write_table(frame(brought), t, mode="merge")
     with pytest.raises(ValueError):
-        writers.write_gold(source, f"{database}.missing", mode="merge", merge_keys=["pickup_zip"])
-    writers.write_gold(source, t, mode="merge", merge_keys=["pickup_zip"])
-    got = {r.pickup_zip: r.total_trips for r in spark.table(t).collect()}
-    assert got == {"10001": 160, "10002": 200, "10003": 100}
+        writers.write_gold(frame(brought), f"{database}.missing", mode="merge", merge_keys=["pickup_zip"])
+    for _ in range(2):
+        writers.write_gold(frame(brought), t, mode="merge", merge_keys=["pickup_zip"])
+        assert {r.pickup_zip: (r.total_trips, r.note) for r in spark.table(t).collect()} == stored | brought
 
 
 def test_merge_conflict_leaves_the_table_unchanged(spark, database):
@@ -151,6 +153,16 @@ def test_compaction_keeps_rows_and_metadata_and_lowers_file_count(spark, databas
     assert table_comment(spark, t) == "kept" and _props(spark, t)["k"] == "v"
 
 
+def test_compaction_rewrites_only_partitions_of_small_files(spark, database):
+    t = f"{database}.mixed"
+    spark.range(300).selectExpr("id", "CAST(id % 2 AS int) AS p").where("p = 1").repartition(9).write.partitionBy("p").saveAsTable(t)
+    spark.range(300).selectExpr("id", "CAST(NULL AS int) AS p").coalesce(1).write.insertInto(t)
+    alone = spark.table(t).where("p IS NULL").inputFiles()
+    assert writers.compact_table(spark, t) == (10, 2)
+    assert spark.table(t).where("p IS NULL").inputFiles() == alone and spark.table(t).count() == 450
+    assert writers.compact_table(spark, t) == (2, 2)
+
+
 def test_compaction_refuses_a_streaming_sink_folder(spark, database, tmp_path):
     t = f"{database}.sink"
     stream = spark.readStream.format("rate").option("rowsPerSecond", 10).load()
