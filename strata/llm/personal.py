@@ -10,22 +10,26 @@ the window in which it lies deepest.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# What the tagger looks at; longer runs of digits are no personal data.
+_MARK = re.compile(r"(?<![0-9])[0-9]{1,32}+(?![0-9])|@|[(\[]at[)\]]")
 WINDOW, STRIDE = 64, 32
 
 SCHEMA = "n_email long, n_ip long, n_card long, n_phone long, base array<struct<kind:string,start:long,end:long>>, spans array<struct<kind:string,start:long,end:long>>"
@@ -38,14 +42,30 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right, each with all that may stand before its ``@``."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start, domain = at, _DOMAIN.match(text, at + 1)
+        while domain and start > free and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < at:
+            yield start, domain.end()
+            free = domain.end()
+        at = text.find("@", max(at + 1, free))
+
+
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every rule match, by kind and then start."""
-    found = []
-    if "@" in text:
-        found += [("email", m.start(), m.end()) for m in _EMAIL.finditer(text)]
+    found = [("email", start, end) for start, end in emails(text)]
     if not re.search("[0-9]", text):
         return found
-    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -57,7 +77,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
 
 def windows(text: str, marks: re.Pattern = _MARK) -> list[int]:
     """Starts of the overlapping windows that hold a mark, ``STRIDE`` characters apart."""
-    cells = sorted({m.start() // STRIDE for m in marks.finditer(text)})
+    cells = {place // STRIDE for m in marks.finditer(text) for place in (m.start(), m.end() - 1)}
     return sorted({max(0, c - 1) * STRIDE for c in cells} | {c * STRIDE for c in cells})
 
 
@@ -74,28 +94,36 @@ def _rewritten(kind: str, value: str, rng: np.random.Generator) -> str:
     return value
 
 
-def learn_tagger(docs: DataFrame, text: str, max_examples: int = 1000, min_examples: int = 40, seed: int = 7) -> Tagger | None:
-    """A tagger from at most ``max_examples`` windows around rule spans and plain numbers.
+def learn_tagger(docs: DataFrame, text: str, max_examples: int = 250, seed: int = 7) -> Tagger | None:
+    """A tagger from windows around rule spans and plain numbers, up to ``max_examples`` of each kind.
 
-    The sample is the first such windows in the table's order. Digit runs that no rule accepts but
-    that have a card's length are left out: whether they are cards is what the rules can't tell.
-    Fewer than ``min_examples`` give no tagger.
+    The sample is taken over the whole table, by the hash of the window. Digit runs that no rule accepts
+    but that have a card's length are left out: whether they are cards is what the rules can't tell. A
+    table without any rule span gives no tagger.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least: dict[str, list] = {kind: [] for kind in ("", *KINDS)}
         for batch in batches:
             rows = []
             for t in batch[text].dropna():
                 spans = rule_spans(t)
+                free = [True] * len(t) if spans else ()
                 for kind, s, e in spans:
                     rows.append((kind, t[max(0, s - 24) : s], t[s:e], t[e : e + 24]))
-                for m in re.finditer(r"(?<![^\s])[^\s@]*[0-9][^\s@]*", t):
-                    if len(m[0]) < 60 and not any(s < m.end() and m.start() < e for _, s, e in spans) and sum(c.isdigit() for c in m[0]) not in range(7, 20):
+                    free[s:e] = [False] * (e - s)
+                for m in re.finditer(r"(?<![^\s@])(?=[^\s@]{0,59}(?:[\s@]|$))[^\s@0-9]*[0-9][^\s@]*", t):
+                    if all(free[m.start() : m.end()]) and sum(c.isdigit() for c in m[0]) not in range(7, 20):
                         rows.append(("", t[max(0, m.start() - 24) : m.start()], m[0], t[m.end() : m.end() + 24]))
-            yield pd.DataFrame(rows, columns=["kind", "before", "value", "after"])
-
-    rows = docs.select(text).mapInPandas(examples, "kind string, before string, value string, after string").limit(max_examples).collect()
-    if sum(bool(r.kind) for r in rows) < min_examples:
+            for row in rows:
+                least[row[0]].append((xxhash.xxh3_64_intdigest("\0".join(row).encode("utf-8", "replace")) >> 1, *row))
+            least = {kind: sorted(found)[:max_examples] for kind, found in least.items()}
+        yield pd.DataFrame([row for found in least.values() for row in found], columns=["hash", "kind", "before", "value", "after"])
+
+    found = docs.select(text).mapInPandas(examples, "hash long, kind string, before string, value string, after string")
+    first = Window.partitionBy("kind").orderBy("hash", "before", "value", "after")
+    rows = found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_examples).orderBy("hash", "kind").collect()
+    if not any(r.kind for r in rows):
         return None
     rng = np.random.default_rng(seed)
     texts, labels = [], []
@@ -154,7 +182,7 @@ def confirmed(text: str, kind: str, start: int, end: int) -> tuple[int, int] | N
     return (start, end) if good else None
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", max_examples: int = 1000) -> DataFrame:
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", max_examples: int = 250) -> DataFrame:
     """Personal-data spans of every text: ``id``, a count per rule kind, ``base`` and ``spans``.
 
     ``base`` holds the rules' spans, ``spans`` also those only the tagger finds and a check of their
