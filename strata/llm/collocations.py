@@ -239,7 +239,10 @@ def mine_collocations(
     parts = parts.groupBy("lang", F.array_join(F.slice("words", start, size), " ").alias("phrase")).agg(F.max("a").alias("longer"))
     own = scored.join(parts, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (F.col("longer") < covered * F.col("a")))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # The best of each part of a language first, so that no task ranks all phrases of a common one.
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(64)), F.lit(0)):
+        best = Window.partitionBy("lang", part).orderBy(*order)
+        own = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     totals = index.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return own.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
