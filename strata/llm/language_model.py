@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from strata.operators.sizing import maybe_broadcast
 
 ORDER = 4
-BLOCK_CHARS = 8_000_000
-_SLICE_CHARS = 1_000_000
+BLOCK_CHARS = 6_000_000
+_SLICE_CHARS = 250_000
 _START = 2  # the code point that stands before each text
 
 
@@ -231,7 +231,7 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", t
     known = known.withColumn("group", F.explode(F.array(F.struct(F.lit(True).alias("own"), "lang"), F.struct(F.lit(False).alias("own"), F.lit(None).cast("string").alias("lang")))))
     middles = known.groupBy("group").agg(F.percentile_approx("mean", 0.5, 10_000).alias("middle"))
     above = (F.col("mean") - F.col("middle")) * F.sqrt("n_chars")
-    limits = known.join(middles, "group").groupBy("group").agg(F.first("middle").alias("middle"), (slack * F.percentile_approx(above, quantile, 10_000)).alias("threshold")).checkpoint()
+    limits = known.join(maybe_broadcast(middles.checkpoint()), "group").groupBy("group").agg(F.first("middle").alias("middle"), (slack * F.percentile_approx(above, quantile, 10_000)).alias("threshold")).checkpoint()
     own = limits.where("group.own").select(F.col("group.lang").alias("_lang"), F.col("middle").alias("_middle"), F.col("threshold").alias("_threshold"))
     shared = limits.where("NOT group.own").select(F.col("middle").alias("_any_middle"), F.col("threshold").alias("_any_threshold")).first() or (None, None)
     judged = (
