@@ -1,2 +1 @@
-"""Catalog helpers and table writers: schema evolution, overwrites that keep metadata, staged and
-partition-scoped merges, exports, file sizing and compaction."""
+"""Catalog helpers, table writers, replacement of stored rows by a catalog change, and tables kept in loads."""
