@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_WORDS = 1_000_000  # a shard closes with the text in which it reaches this length
+SHARD_WORDS = 400_000  # a shard closes with the text in which it reaches this length
 SLICE = 1_000_000  # characters of a text that are cut into words at a time
 FILTER_BITS = 1 << 26
 ROWS = 100_000  # phrases handed to Spark at a time
