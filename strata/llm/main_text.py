@@ -1,19 +1,22 @@
 """Extract the main text of web pages by smoothed text-to-tag ratios.
 
 The standard library's streaming parser turns a page into lines, one per block element, and notes
-where each line lies in the element tree. A line's text-to-tag ratio tells prose from link lists;
-ratios are smoothed over neighbouring lines and split into two clusters by a threshold. The content
-region grows from the innermost element that holds nearly all text of the high cluster to the article
-around it, and every line in it is kept, however short. Elements that are never content (menus,
-footers, forms and the like) are left out as they are read; those only named like adverts, sidebars or
-reader comments are left out unless they hold most of the article.
+which lines each element spans. A line's text-to-tag ratio tells prose from link lists; ratios are
+smoothed over neighbouring lines and split into two clusters by a threshold. The content region grows
+from the innermost element that holds nearly all text of the high cluster to the article around it,
+and every line in it is kept, however short. Elements that are never content (menus, footers, scripts
+and the like) are left out as they are read; forms, and elements only named like adverts, sidebars or
+reader comments, are left out unless they hold most of the article.
+
+All steps take time in proportion to the page's length, however deep or broken its markup.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,20 +26,31 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-# Elements that hold no article text.
-NEVER = frozenset(
-    "aside audio button canvas datalist dialog embed fieldset footer form head header iframe input math menu nav "
-    "noscript object script select style svg template textarea title video".split()
+# Elements that hold no article text: those that are blocks, and those that may stand inside a sentence.
+NEVER_BLOCKS = frozenset("aside dialog footer head header menu nav".split())
+NEVER_INSIDE = frozenset(
+    "audio button canvas datalist embed iframe input math noscript object script select style svg template textarea title video".split()
 )
+FORMS = frozenset(("form", "fieldset"))
 # Words in class, id or role that mark an element as page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form header menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Open elements that end where a block begins, and those that end where a block of the given kind begins.
+_ANY_ENDS = frozenset(("p", "head"))
+_CELLS = frozenset(("p", "td", "th"))
+_ENDS = {
+    "li": frozenset(("p", "li")),
+    **dict.fromkeys(("dt", "dd"), frozenset(("p", "dt", "dd"))),
+    **dict.fromkeys(("td", "th"), _CELLS),
+    "tr": _CELLS | {"tr"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), _CELLS | {"tr", "thead", "tbody", "tfoot"}),
+}
 _WORDS = re.compile(r"[a-z]+")
 # Names like no-sidebar tell what an element has, not what it is.
 _STATE = re.compile(r"(?<!\S)(?:no|has|with|without|hide|show)[-_]\S*")
@@ -44,95 +58,113 @@ _COMMENTS = re.compile(r"(?<!\S)(?:comment|disqus)")
 _SPACE = re.compile(r"\s+")
 
 
-class _Lines(HTMLParser):
-    """Collects ``(path, text, tags)`` lines; a path is the tuple of open block elements' numbers.
+@dataclass(slots=True)
+class _Element:
+    """An element, the lines from ``first`` to before ``last`` in it, and what its name says of it."""
 
-    ``menus`` has the paths of lines that are mostly links, ``articles`` the numbers of article and main elements,
-    ``named`` those of elements named like furniture and whether they are reader comments.
-    """
+    tag: str
+    parent: int
+    first: int
+    last: int = -1
+    furniture: bool = False
+    comments: bool = False
+
+
+@dataclass(slots=True)
+class _Open:
+    """An open tag: its element (for inline tags the one around it) and the place of the nearest open block."""
+
+    tag: str
+    element: int
+    block: int
+    hidden: bool
+    link: bool = False
+    named: bool = False
+
+
+class _Page(HTMLParser):
+    """Collects the page's lines with their tag counts and owners, and its block elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[tuple[int, ...], str, int]] = []
-        self.open: list[tuple[str, int]] = []
-        self.path: tuple[int, ...] = ()
-        self.hidden = ""
-        self.depth = 0
+        self.texts: list[str] = []
+        self.tag_counts: list[int] = []
+        self.owners: list[int] = []
+        self.menus: list[bool] = []
+        self.elements = [_Element("", 0, 0)]
+        self.open = [_Open("", 0, 0, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.hidden = self.links = self.named = 0
         self.parts: list[str] = []
-        self.tags = 0
-        self.count = 0
-        self.menus: set[tuple[int, ...]] = set()
-        self.articles: dict[int, str] = {}
-        self.named: dict[int, bool] = {}
-        self.in_link = False
-        self.linked = 0
+        self.tags = self.linked = self.plain = 0
 
     def flush(self) -> None:
+        """End the current line. One made up of inline furniture, such as share links, is left out."""
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            self.lines.append((self.path, text, self.tags))
+        if text and self.plain:
+            self.texts.append(text)
+            self.tag_counts.append(max(1, self.tags))
+            self.owners.append(self.open[-1].element)
+            self.menus.append(2 * self.linked > len(text))
             self.tags = 0
-            if 2 * self.linked > len(text):
-                self.menus.add(self.path)
         self.parts = []
-        self.linked = 0
+        self.linked = self.plain = 0
+
+    def close_from(self, place: int) -> None:
+        """Close the open tags from ``place`` on."""
+        for at in range(len(self.open) - 1, place - 1, -1):
+            ended = self.open[at]
+            if ended.block == at:
+                self.flush()
+                self.elements[ended.element].last = len(self.texts)
+            self.places[ended.tag].pop()
+            self.hidden -= ended.hidden
+            self.links -= ended.link
+            self.named -= ended.named
+            self.open.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if self.hidden:
-            self.depth += tag == self.hidden and tag not in VOID
-            return
-        if tag in INLINE and not attrs:
-            if tag == "br":
-                self.parts.append(" ")
-            return
-        named = _furniture_name(tag, attrs)
-        if tag in NEVER or _is_hidden(tag, attrs) or named and tag in INLINE:
-            if tag not in INLINE:
-                self.flush()
-            if tag not in VOID:
-                self.hidden, self.depth = tag, 1
-            return
-        if tag in INLINE:
-            if tag in ("br", "img"):
-                self.parts.append(" ")
-            self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
-            return
-        self.flush()
+        inside = tag in INLINE or tag in NEVER_INSIDE
+        if not inside:
+            ends = _ENDS.get(tag, _ANY_ENDS)
+            while self.open[self.open[-1].block].tag in ends:
+                self.close_from(self.open[-1].block)
+            self.flush()
+        elif tag in ("br", "img") and not self.hidden:
+            self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open and self.open[-1][0] == tag:
-            self.open.pop()  # these end where the next one begins
-        self.count += 1
-        self.open.append((tag, self.count))
-        if tag in ("article", "main"):
-            self.articles[self.count] = tag
-        if named:
-            self.named[self.count] = _COMMENTS.search(named) is not None
-        self.path = tuple(n for _, n in self.open)
+        name = _furniture_name(tag, attrs)
+        around, place = self.open[-1], len(self.open)
+        hidden = tag in NEVER_INSIDE or tag in NEVER_BLOCKS or _is_hidden(tag, attrs)
+        if inside:
+            link = tag == "a" and any(key == "href" for key, _ in attrs)
+            opened = _Open(tag, around.element, around.block, hidden, link, bool(name))
+        else:
+            self.elements.append(_Element(tag, around.element, len(self.texts), -1, bool(name) or tag in FORMS, _COMMENTS.search(name) is not None))
+            opened = _Open(tag, len(self.elements) - 1, place, hidden)
+        self.open.append(opened)
+        self.places[tag].append(place)
+        self.hidden += opened.hidden
+        self.links += opened.link
+        self.named += opened.named
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if self.hidden:
-            self.depth -= tag == self.hidden
-            # An element left open ends with the page's body or its article at the latest.
-            if self.depth <= 0 or tag in ("body", "html", "article", "main"):
-                self.hidden = ""
-            if self.depth <= 0 or tag not in ("body", "html", "article", "main"):
-                return
-        if tag in INLINE:
-            self.in_link &= tag != "a"
-            return
-        self.flush()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            del self.open[at:]
-            self.path = tuple(n for _, n in self.open)
+        places = self.places[tag]
+        # An inline end tag doesn't reach beyond its block.
+        if places and (places[-1] > self.open[-1].block or tag not in INLINE and tag not in NEVER_INSIDE):
+            self.close_from(places[-1])
+        elif tag not in INLINE:
+            self.flush()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
-            self.linked += len(data.strip()) if self.in_link else 0
+            size = len(data.strip())
+            self.linked += size if self.links else 0
+            self.plain += 0 if self.named else size
 
 
 def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -150,40 +182,33 @@ def _furniture_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
     return ""
 
 
-def _without_furniture(parser: _Lines, spread: float) -> list[tuple[tuple[int, ...], str, int]]:
-    """The lines outside elements that are named like furniture and don't hold most of the article.
+class _Spans:
+    """Elements' sums over the lines they span."""
 
-    The article is the article or main element with the most text of the high cluster, or else the
-    page. Reader comments can be longer than it and don't count.
-    """
-    if not parser.named:
-        return parser.lines
-    comments = {n for n, is_comments in parser.named.items() if is_comments}
-    lines = [line for line in parser.lines if comments.isdisjoint(line[0])]
-    if not lines:
-        return parser.lines
-    sizes, high = _high_cluster(lines, spread)
-    dense = [((0, *path), size) for (path, _, _), size, on in zip(lines, sizes, high) if on]
-    held = Counter()
-    for path, size in dense:
-        held.update(dict.fromkeys(path, size))
-    articles = [(tag == "article", held[n], n) for n, tag in parser.articles.items() if held[n]]
-    article, inside = max(articles, default=(False, 0, 0))[2], Counter()
-    for path, size in dense:
-        if article in path:
-            inside.update(dict.fromkeys(path, size))
-    furniture = {n for n in parser.named if 2 * inside[n] <= inside[article]}
-    return [line for line in lines if furniture.isdisjoint(line[0])]
-
-
-def _high_cluster(lines: list[tuple[tuple[int, ...], str, int]], spread: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of all lines, and which have a high smoothed text-to-tag ratio."""
-    sizes = np.array([len(text) for _, text, _ in lines], float)
-    ratios = sizes / np.array([max(1, tags) for _, _, tags in lines])
+    def __init__(self, page: _Page, values: np.ndarray) -> None:
+        self.elements, self.before = page.elements, np.concatenate([[0], np.cumsum(values)])
+
+    def __getitem__(self, n: int) -> float:
+        return self.before[self.elements[n].last] - self.before[self.elements[n].first]
+
+
+def _outside(page: _Page, elements: list[_Element]) -> np.ndarray:
+    """Which lines lie outside all of ``elements``."""
+    depth = np.zeros(len(page.texts) + 1, np.int64)
+    for e in elements:
+        depth[e.first] += 1
+        depth[e.last] -= 1
+    return np.cumsum(depth)[:-1] == 0
+
+
+def _dense_text(page: _Page, kept: np.ndarray, spread: float) -> np.ndarray:
+    """Sizes of the ``kept`` lines with a high smoothed text-to-tag ratio; 0 for all others."""
+    sizes = np.array([len(text) for text in page.texts], float)
+    ratios = (sizes / np.array(page.tag_counts))[kept]
     reach = int(3 * spread)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
-    weight = np.convolve(np.ones(len(lines)), kernel)[reach : reach + len(lines)]
-    smooth = np.convolve(ratios, kernel)[reach : reach + len(lines)] / weight
+    weight = np.convolve(np.ones(len(ratios)), kernel)[reach : reach + len(ratios)]
+    smooth = np.convolve(ratios, kernel)[reach : reach + len(ratios)] / weight
     threshold = smooth.mean()
     for _ in range(20):
         high = smooth >= threshold
@@ -191,30 +216,53 @@ def _high_cluster(lines: list[tuple[tuple[int, ...], str, int]], spread: float)
         if abs(new - threshold) < 1e-9:
             break
         threshold = new
-    return sizes, smooth >= threshold
-
+    dense = np.zeros(len(sizes))
+    dense[np.flatnonzero(kept)[smooth >= threshold]] = sizes[kept][smooth >= threshold]
+    return dense
 
-def _content_region(lines: list[tuple[tuple[int, ...], str, int]], spread: float, share: float) -> tuple[int, ...]:
-    """Path of the innermost element with at least ``share`` of the high cluster's text."""
-    sizes, high = _high_cluster(lines, spread)
-    held: dict[tuple[int, ...], float] = {}
-    for (path, _, _), size, on in zip(lines, sizes, high):
-        if on:
-            for k in range(len(path) + 1):
-                held[path[:k]] = held.get(path[:k], 0) + size
-    need = share * sizes[high].sum()
-    return max((path for path, size in held.items() if size >= need), key=len)
 
+def _without_furniture(page: _Page, spread: float) -> np.ndarray:
+    """Which lines lie outside furniture: forms and elements named like it that don't hold most of the article.
 
-def _widened(region: tuple[int, ...], parser: _Lines, lines: list[tuple[tuple[int, ...], str, int]]) -> tuple[int, ...]:
-    """The article around ``region``, or else the main element, or else all around it up to the first menu."""
+    The article is the article or main element with the most text of the high cluster, or else the
+    page. Reader comments can be longer than it and don't count.
+    """
+    kept = _outside(page, [e for e in page.elements if e.comments])
+    suspects = [n for n, e in enumerate(page.elements) if e.furniture and not e.comments]
+    if not kept.any():
+        return ~kept
+    if not suspects:
+        return kept
+    dense = _dense_text(page, kept, spread)
+    held = _Spans(page, dense)
+    articles = [(e.tag == "article", held[n], n) for n, e in enumerate(page.elements) if e.tag in ("article", "main") and held[n]]
+    article = page.elements[max(articles, default=(False, 0, 0))[2]]
+    dense[: article.first] = dense[article.last :] = 0
+    inside = _Spans(page, dense)
+    return kept & _outside(page, [page.elements[n] for n in suspects if 2 * inside[n] <= dense.sum()])
+
+
+def _content_region(page: _Page, kept: np.ndarray, spread: float, share: float) -> int:
+    """The element that holds the article: around the innermost one with at least ``share`` of the dense
+    text, the article or main element, or else all up to the first menu."""
+    dense = _dense_text(page, kept, spread)
+    held, elements = _Spans(page, dense), page.elements
+    # Elements are numbered as they begin, so of those with most of the text the last is the innermost.
+    region = max(n for n in range(len(elements)) if held[n] >= share * dense.sum())
+    # A region that is itself a text block belongs to the element around it, with its neighbours.
+    owners = {owner for owner, on in zip(page.owners, kept) if on}
+    while region in owners and region:
+        region = elements[region].parent
     for tag in ("article", "main"):
-        around = [k for k, n in enumerate(region, 1) if parser.articles.get(n) == tag]
-        if around:
-            return region[: around[-1]]
-    menus = [path for path, _, _ in lines if path in parser.menus and path[: len(region)] != region]
-    shared = [next((k for k, (a, b) in enumerate(zip(path, region)) if a != b), min(len(path), len(region))) for path in menus]
-    return region[: max(shared, default=-1) + 1]
+        n = region
+        while n and elements[n].tag != tag:
+            n = elements[n].parent
+        if n:
+            return n
+    menus = _Spans(page, np.array(page.menus) & kept)
+    while region and menus[elements[region].parent] == menus[region]:
+        region = elements[region].parent
+    return region
 
 
 def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
@@ -223,24 +271,22 @@ def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     Character references are decoded and white space inside a block becomes one space. A page
     without text, an empty or a null one gives an empty string.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    lines = _without_furniture(parser, spread)
-    if not lines:
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.close_from(1)
+    page.flush()
+    page.elements[0].last = len(page.texts)
+    kept = _without_furniture(page, spread)
+    if not kept.any():
         return ""
-    region = _content_region(lines, spread, share)
-    # A region that is itself a text block belongs to the element around it, with its neighbours.
-    own = {path for path, _, _ in lines}
-    while region in own and region:
-        region = region[:-1]
-    region = _widened(region, parser, lines)
-    return "\n".join(text for path, text, _ in lines if path[: len(region)] == region)
+    region = page.elements[_content_region(page, kept, spread, share)]
+    return "\n".join(text for text, on in zip(page.texts[region.first : region.last], kept[region.first : region.last]) if on)
 
 
 def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``id``, ``url`` and the main ``text`` of every page; repeated pages keep a row each."""
+    """``id``, ``url`` and the main ``text`` of every page; repeated pages keep a row each, and an
+    empty table gives an empty result."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
