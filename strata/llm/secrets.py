@@ -2,9 +2,10 @@
 
 Rules catch a value behind a telling name (``token = ...``), access-key ids and long hexadecimal
 runs. From a bounded sample of those credentials, each kind gets a probabilistic automaton: a
-prefix tree whose statistically compatible states are merged (ALERGIA). Every other long token of
-every text is then scored by its likelihood under the automata; those as typical as the training
-credentials are reported too, so a credential without a telling name is found by its format.
+prefix tree whose statistically compatible states are merged (ALERGIA). Tokens that mix letters and
+digits but match no rule, such as product names, get one too. Every such token of every text is then
+scored by its likelihood: one as typical as a kind's credentials, and less likely an ordinary token,
+is reported too, so a credential without a telling name is found by its format.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
@@ -27,8 +29,15 @@ _ASSIGN = re.compile(
 # A run shorter than the bound fails as a whole, so the bound can stand in the pattern.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# The rules' least lengths of a credential.
+LEAST_CHARS = {"assign": 8, "access": 16, "hex": 32}
+ORDINARY = "ordinary"
+# An example's format shows in its first characters; a longer one would only make the prefix tree larger.
+MAX_LEARNED_CHARS = 200
+# Tokens with a digit.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
 _DIGIT = re.compile(r"[0-9]")
+_LETTER = re.compile(r"[A-Za-z]")
 
 SCHEMA = "n_assign long, n_access long, n_hex long, base array<struct<kind:string,start:long,end:long>>, spans array<struct<kind:string,start:long,end:long>>"
 
@@ -56,11 +65,12 @@ def _symbol(c: str) -> str:
 
 @dataclass
 class FormatAutomaton:
-    """States with symbol log-probabilities, and the score that typical training strings reach."""
+    """States with symbol log-probabilities, and the scores that typical training strings reach."""
 
     steps: list[dict[str, tuple[int, float]]]
     stops: list[float]
-    floor: float = -math.inf
+    centre: float = 0.0
+    width: float = math.inf
     unseen: float = math.log(1e-3)
 
     def score(self, value: str) -> float:
@@ -71,8 +81,12 @@ class FormatAutomaton:
             total += p
         return (total + self.stops[state]) / (len(value) + 1)
 
+    def margin(self, value: str) -> float:
+        """How far inside the typical scores ``value`` lies; negative outside them."""
+        return self.width - abs(self.score(value) - self.centre)
+
     def accepts(self, value: str) -> bool:
-        return self.score(value) >= self.floor
+        return self.margin(value) >= 0
 
 
 def learn_automaton(values: Iterable[str], alpha: float = 0.05, evidence: int = 20, strictness: float = 0.01) -> FormatAutomaton:
@@ -81,7 +95,7 @@ def learn_automaton(values: Iterable[str], alpha: float = 0.05, evidence: int =
     Two states merge when stopping and every next symbol have compatible frequencies under the
     Hoeffding bound at ``alpha``, here and below. States seen fewer than ``evidence`` times carry
     too little evidence to tell them apart. ``strictness`` is the share of training strings that
-    may score below the accepted floor.
+    may lie outside the accepted scores.
     """
     values = sorted(values)
     seen, ends, kids = [0], [0], [{}]
@@ -160,40 +174,76 @@ def _weighted(moves: list[dict[str, int]], values: list[str], strictness: float)
         [{c: (moves[i][c], math.log(n / totals[i])) for c, n in step.items()} for i, step in enumerate(steps)],
         [math.log(max(stop, 1e-3) / total) for stop, total in zip(stops, totals)],
     )
-    scores = sorted(map(learned.score, values))
-    learned.floor = scores[int(strictness * len(scores))]
+    scores = list(map(learned.score, values))
+    learned.centre = sum(scores) / len(scores)
+    off = sorted((abs(score - learned.centre) for score in scores), reverse=True)
+    # What chance alone moves a string's mean by, from single symbols; few examples leave the centre unsure, too.
+    symbols = [(math.log(n / totals[i]), n) for i, step in enumerate(steps) for n in step.values()]
+    length = sum(n for _, n in symbols)
+    mean = sum(p * n for p, n in symbols) / length
+    spread = math.sqrt(sum(n * (p - mean) ** 2 for p, n in symbols) / length / (length / len(values)))
+    learned.width = max(off[int(strictness * len(off))], 3 * spread * (1 + len(values) ** -0.5))
     return learned
 
 
-def learn_formats(docs: DataFrame, text: str, max_examples: int = 600, min_examples: int = 30) -> dict[str, FormatAutomaton]:
-    """An automaton per kind from at most ``max_examples`` credentials that the rules find.
+def _candidates(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Tokens of letters and digits outside the ``base`` spans, which are in order of their starts."""
+    if not _DIGIT.search(text):
+        return
+    at, reached = 0, 0
+    for m in _CANDIDATE.finditer(text):
+        while at < len(base) and base[at][1] < m.end():
+            reached = max(reached, base[at][2])
+            at += 1
+        if reached <= m.start() and _LETTER.search(m[0]):
+            yield m[0], m.start(), m.end()
+
+
+def learn_formats(docs: DataFrame, text: str, max_examples: int = 600) -> dict[str, FormatAutomaton]:
+    """An automaton per kind of credential found, and one of ordinary tokens, from ``max_examples`` distinct strings each.
 
-    The sample is the first credentials in the table's order, so only as many files are read as it
-    takes. Kinds with fewer than ``min_examples`` get none.
+    The sample is those with the least hashes over the whole table, so it depends neither on the
+    order of rows nor on how often a string is repeated, and each task hands on no more than that.
     """
 
-    def credentials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least: dict[str, dict[int, str]] = {kind: {} for kind in (*KINDS, ORDINARY)}
         for batch in batches:
-            found = [(kind, value) for t in batch[text].dropna() for kind, _, _, value in rule_spans(t)]
-            yield pd.DataFrame(found, columns=["kind", "value"])
-
+            for t in batch[text].dropna():
+                found = rule_spans(t)
+                for kind, _, _, value in found:
+                    least[kind][_place(value)] = value
+                for value, _, _ in _candidates(t, [span[:3] for span in found]):
+                    least[ORDINARY][_place(value)] = value
+                for kind, values in least.items():
+                    if len(values) > 4 * max_examples:
+                        least[kind] = dict(sorted(values.items())[:max_examples])
+        rows = [(kind, place, value) for kind, values in least.items() for place, value in sorted(values.items())[:max_examples]]
+        yield pd.DataFrame(rows, columns=["kind", "place", "value"])
+
+    found = docs.select(text).mapInPandas(examples, "kind string, place long, value string").distinct()
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("place", "value"))
     labelled: dict[str, list[str]] = {}
-    for row in docs.select(text).mapInPandas(credentials, "kind string, value string").limit(max_examples).collect():
-        labelled.setdefault(row.kind, []).append(row.value)
-    return {kind: learn_automaton(values) for kind, values in labelled.items() if len(values) >= min_examples}
+    for row in found.withColumn("rank", rank).where(F.col("rank") <= max_examples).collect():
+        labelled.setdefault(row.kind, []).append(row.value[:MAX_LEARNED_CHARS])
+    return {kind: learn_automaton(values) for kind, values in labelled.items()}
+
 
+def _place(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value) >> 1
 
-def all_spans(text: str, base: list[tuple[int, int, str]], formats: dict[str, FormatAutomaton]) -> list[tuple[str, int, int]]:
-    """``base`` plus the long tokens outside it that an automaton accepts, under its kind."""
-    if not formats or not _DIGIT.search(text):
+
+def all_spans(text: str, base: list[tuple[str, int, int]], formats: dict[str, FormatAutomaton]) -> list[tuple[str, int, int]]:
+    """``base`` plus the tokens outside it that an automaton accepts, under its kind."""
+    kinds = [kind for kind in KINDS if kind in formats]
+    if not kinds:
         return base
     found = list(base)
-    for m in _CANDIDATE.finditer(text):
-        if any(s < m.end() and m.start() < e for _, s, e in base) or not (_DIGIT.search(m[0]) and re.search("[A-Za-z]", m[0])):
-            continue
-        score, kind = max((automaton.score(m[0]) - automaton.floor, kind) for kind, automaton in formats.items())
-        if score >= 0:
-            found.append((kind, m.start(), m.end()))
+    for value, start, end in _candidates(text, base):
+        fitting = [(formats[kind].margin(value), kind) for kind in kinds if len(value) >= LEAST_CHARS[kind]]
+        margin, kind = max(fitting, default=(-1.0, ""))
+        if margin >= 0 and (ORDINARY not in formats or formats[kind].score(value) > formats[ORDINARY].score(value)):
+            found.append((kind, start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
