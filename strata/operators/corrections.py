@@ -61,10 +61,17 @@ def apply_corrections(
     return corrected.unionByName(trips.filter(F.col(key).isNull()))
 
 
-def unmatched_corrections(corrections: DataFrame, trips: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Corrections that change nothing: a NULL key or a key naming no trip."""
-    trip_keys = trips.select(key).filter(F.col(key).isNotNull()).distinct()
-    return corrections.join(trip_keys, key, "left_anti")
+def unmatched_corrections(
+    corrections: DataFrame, trips: DataFrame, key: str = "trip_id", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Corrections that change nothing: a NULL key or a key naming no trip.
+
+    The trips are far more than the corrections, so they are first reduced to corrected ones; while
+    the corrected keys fit a broadcast, no trip id is shuffled but theirs.
+    """
+    named = corrections.select(key).filter(F.col(key).isNotNull()).distinct()
+    found = trips.select(key).join(maybe_broadcast(named, max_broadcast_bytes), key, "left_semi").distinct()
+    return corrections.join(found, key, "left_anti")
 
 
 def corrected_keys(latest: DataFrame, trips: DataFrame, key: str = "trip_id") -> DataFrame:
@@ -90,8 +97,7 @@ def correction_audit(trips: DataFrame, corrections: DataFrame, key: str = "trip_
     """
     coded = corrections.withColumn("reason_code", reason_code("reason"))
     totals = coded.groupBy("reason_code").agg(F.count(F.lit(1)).alias("corrections"))
-    trip_keys = trips.select(key).filter(F.col(key).isNotNull()).distinct()
-    unmatched = coded.join(trip_keys, key, "left_anti").groupBy("reason_code").agg(F.count(F.lit(1)).alias("unmatched"))
+    unmatched = unmatched_corrections(coded, trips, key, max_broadcast_bytes).groupBy("reason_code").agg(F.count(F.lit(1)).alias("unmatched"))
     latest = latest_corrections(coded, key, columns=("fare_amount", "reason_code")).withColumnRenamed("fare_amount", "__new_fare")
     if fits_broadcast(latest, max_broadcast_bytes):
         latest = F.broadcast(latest)

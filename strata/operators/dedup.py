@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from strata.session import ensure_checkpoint_dir
+
 
 def require_keys(keys: Sequence[str] | None) -> list[str]:
     """Reject a missing or empty key list: deduplicating on no columns collapses a batch to one row."""
@@ -34,11 +37,14 @@ def dedup_keys(df: DataFrame, keys: Sequence[str], latest_by: Sequence[str | Col
     return picked.select(*[F.col(c) if c in keys else F.col(f"__pick.{c}").alias(c) for c in df.columns])
 
 
-def duplicate_report(df: DataFrame, key: str = "trip_id", columns: Sequence[str] | None = None) -> DataFrame:
+def duplicate_report(
+    df: DataFrame, key: str = "trip_id", columns: Sequence[str] | None = None, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Keys delivered more than once: ``copies`` (rows) and ``versions`` (distinct rows).
 
-    Two NULLs and two NaNs count as equal, as in grouping. Both steps are aggregations that
-    combine rows map-side before their shuffle: exact repeats collapse before the rows move, and
+    Two NULLs and two NaNs count as equal, as in grouping. Keys are counted first, and while those
+    that repeat fit a broadcast, only their rows are compared in full; otherwise all rows are. Every
+    step is an aggregation that combines rows map-side before its shuffle: exact repeats collapse before the rows move, and
     distinct versions of one key spread over tasks by their full-row hash. So a key delivered a
     huge number of times never lands in one task; the second shuffle moves only one
     ``(key, count)`` row per version and task.
@@ -46,6 +52,10 @@ def duplicate_report(df: DataFrame, key: str = "trip_id", columns: Sequence[str]
     columns = list(columns or df.columns)
     if key not in columns:
         raise ValueError(f"key {key!r} must be among the compared columns")
+    ensure_checkpoint_dir(df.sparkSession)
+    repeated = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).filter("__n >= 2").select("__key").checkpoint()
+    if fits_broadcast(repeated, max_broadcast_bytes):
+        df = df.join(F.broadcast(repeated), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
     versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy(key)

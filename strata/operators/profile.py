@@ -134,8 +134,9 @@ def feed_gaps(df: DataFrame, feed: str = "vendor_id", time: str = "pickup_dateti
     """
     hour = F.floor(F.unix_seconds(time) / 3600)
     hours = df.filter(F.col(time).isNotNull()).select(F.col(feed).alias("feed"), hour.alias("hour")).distinct()
-    everything, in_order = Window.partitionBy(F.lit(1)), Window.partitionBy("feed").orderBy("hour")
-    spanned = hours.withColumns({"first": F.min("hour").over(everything), "last": F.max("hour").over(everything)})
+    in_order = Window.partitionBy("feed").orderBy("hour")
+    span = lambda end: df.agg(end(hour)).scalar()
+    spanned = hours.withColumns({"first": span(F.min), "last": span(F.max)})
     before = F.coalesce(F.lag("hour").over(in_order), F.col("first") - 1)
     # Only a feed's last hour has a gap after it that no later row reports.
     end = F.when(F.lead("hour").over(in_order).isNull(), F.col("last")).otherwise(F.col("hour"))

@@ -166,3 +166,37 @@ def test_correction_audit_counts_per_reason(spark):
         "meter_fault": (1, 0, 0, 0, 0, 0),
         "unspecified": (1, 1, 0, 0, 0, 0),
     }
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_only_rows_of_repeated_keys_are_compared_in_full(spark, max_bytes):
+    rows = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 3.0), (None, 3.0), ("c", float("nan")), ("c", float("nan"))]
+    report = duplicate_report(spark.createDataFrame(rows, "trip_id string, fare double"), max_broadcast_bytes=max_bytes)
+    assert {tuple(r) for r in report.collect()} == {("a", 3, 2), (None, 2, 1), ("c", 2, 1)}
+    assert ("LeftSemi" in _plan(report)) == (max_bytes > 0)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_unmatched_corrections_reduce_the_trips_first(spark, max_bytes):
+    trips = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "trip_id string")
+    corrections = spark.createDataFrame([("a", 1), ("x", 2), (None, 3), ("x", 2)], "trip_id string, n int")
+    found = unmatched_corrections(corrections, trips, max_broadcast_bytes=max_bytes)
+    assert sorted(r.n for r in found.collect()) == [2, 2, 3]
+    assert "LeftSemi" in _plan(found)
+
+
+def test_feed_gaps_need_no_window_over_all_feeds(spark):
+    from datetime import datetime, timezone
+
+    from strata.operators.profile import feed_gaps
+
+    at = lambda hour: datetime(2026, 3, 1, hour, 30, tzinfo=timezone.utc)
+    rows = [(1, at(2)), (1, at(5)), (2, at(3)), (None, at(7)), (2, None)]
+    gaps = feed_gaps(spark.createDataFrame(rows, "vendor_id int, pickup_datetime timestamp"))
+    found = {(r.vendor_id, r.hours) for r in gaps.collect()}
+    assert found == {(1, 2), (2, 1), (2, 4)}
+    assert "windowspecdefinition(1" not in _plan(gaps)
