@@ -1,8 +1,9 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps; its result is written
-and read again before the next one, so a lost run resumes from the last written stage. Rows are told
-apart by a key of their own, ``_row``, as ``doc_id`` may be null or repeated; the last stage drops it.
+and read again before the next one, so a lost executor costs no more than the stage it was in. Rows are
+told apart by a key of their own, ``_row``, as ``doc_id`` may be null or repeated; the last stage drops it.
+Null texts count as empty, other columns of the documents pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -47,9 +48,11 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the lines that many others share; each such line stays in one of them."""
     docs = _keyed(spark, docs)
-    cleaned = drop_shared_lines(docs, id="_row").where("n_dropped > 0").select("_row", F.col("text").alias("cleaned"))
-    joined = docs.join(cleaned, "_row", "left").withColumn("text", F.coalesce("cleaned", "text"))
-    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = drop_shared_lines(docs, id="_row").where("n_dropped > 0").select("_row", F.col("text").alias("_cleaned"))
+    joined = docs.join(cleaned, "_row", "left").withColumn("text", F.coalesce("_cleaned", "text"))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return joined.select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,9 +70,11 @@ def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: documents as often as their source's target weight takes them."""
+    """The training mix: documents as often as their source's target weight takes them, numbered in
+    ``copy``, or in ``mix_copy`` where the documents have a column ``copy`` of their own."""
     docs = _keyed(spark, docs)
-    copies = mix_sources(docs, id="_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
+    number = "mix_copy" if "copy" in docs.columns else "copy"
+    copies = mix_sources(docs, id="_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias(number))
     return docs.join(maybe_broadcast(copies.checkpoint()), "_row").drop("_row")
 
 

@@ -57,3 +57,13 @@ def test_leaks_remove_only_their_own_rows(spark, corpus):
 def test_mix_takes_every_row_once_for_a_single_source(spark, corpus):
     folder, rows = corpus
     assert run(spark, corpus_pipeline.mixed_sources, folder, rows + rows[10:12] * 3) == Counter(r[:2] for r in rows + rows[10:12] * 3)
+
+
+def test_extra_columns_pass_through_the_last_and_line_stages(spark, tmp_path):
+    shared = "This notice stands in very many documents here."
+    rows = [(k, f"{shared}\nown words {k}", "s", "x", "y") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, cleaned string, copy string")
+    own = corpus_pipeline.own_lines(spark, docs, str(tmp_path))
+    assert {r.cleaned for r in own.collect()} == {"x"} and sum(shared in r.text for r in own.collect()) == 1
+    mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path)).collect()
+    assert [(r.copy, r.mix_copy) for r in mixed] == [("y", 1)] * 6
