@@ -133,3 +133,14 @@ def test_large_source_merges_with_left_joins_that_adaptive_execution_can_split(s
         assert "SortMergeJoin [k" in plan and "LeftOuter" in plan and "LeftAnti" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_batch_shuffles_only_rows_that_may_match(spark):
+    from helpers import plan_text
+
+    target = spark.range(2000).selectExpr("cast(id as string) as k", "1 as x", "1 as y").union(spark.createDataFrame([(None, 1, 1)], SCHEMA))
+    source = spark.range(1900, 2100).selectExpr("cast(id as string) as k", "99 as x", "9 as y").union(spark.createDataFrame([(None, 7, 7)], SCHEMA))
+    small, large = upsert(target, source, ["k"]), upsert(target, source, ["k"], max_broadcast_bytes=9_000)
+    assert multiset(large.collect()) == multiset(small.collect())
+    assert large.where("x = 99").count() == 200
+    assert "getbit" in plan_text(large).lower() and "getbit" not in plan_text(small).lower()
