@@ -49,3 +49,14 @@ def test_a_large_load_is_stored_without_a_shuffle(spark, database, monkeypatch):
     stored = f"{database}.copy"
     rows.write.saveAsTable(stored)
     assert loads.bytes_read(spark.table(stored)) == sum(r.file_size for r in loads.stored_files(spark, stored).collect())
+
+
+def test_stored_files_are_listed_without_comparing_rows(spark, database):
+    table, rows = f"{database}.trips", _trips(spark).repartition(3)
+    loads.create_load_table(spark, table, rows.schema)
+    for load in (0, 1):
+        loads.add_load(rows, table, load, size=loads.SMALL_FILE * spark.sparkContext.defaultParallelism)
+    files = loads.stored_files(spark, table)
+    assert "Aggregate" not in plan_text(files)
+    every = spark.table(table).select("load", "_metadata.file_path", "_metadata.file_size").distinct()
+    assert multiset(files.collect()) == multiset(every.collect()) and files.count() == 6
