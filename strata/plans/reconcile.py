@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rules import HAS_PICKUP_ZIP, VALID_DISTANCE, VALID_FARE
@@ -16,6 +16,11 @@ class ReconciliationError(RuntimeError):
     """Rows were lost or stored too often between two layers."""
 
 
+def _exact(key: str) -> list[Column]:
+    """Two columns that are equal where ``key`` is, NULL included."""
+    return [F.coalesce(F.col(key), F.lit("")).alias("__key"), F.col(key).isNull().alias("__null")]
+
+
 def row_outcomes(bronze: DataFrame, silver: DataFrame, key: str = "trip_id") -> DataFrame:
     """``(run, outcome, row_count, fare_total)``, as far as there are such rows.
 
@@ -24,7 +29,7 @@ def row_outcomes(bronze: DataFrame, silver: DataFrame, key: str = "trip_id") ->
     others ``repeated``. A passing row whose key silver lacks, or holds only from a later load, is ``lost``.
     """
     runs = bronze.select(STAMP).distinct().withColumn("run", F.row_number().over(Window.orderBy(STAMP)))  # one row per load
-    kept = silver.select(F.col(key).alias("__key"), F.col("fare_amount").alias("__fare"), F.col(STAMP).alias("__stamp"))
+    kept = silver.select(*_exact(key), F.col("fare_amount").alias("__fare"), F.col(STAMP).alias("__stamp"))
     failed = (
         F.when(~VALID_FARE.passed(), "invalid_fare").when(~VALID_DISTANCE.passed(), "invalid_distance").when(~HAS_PICKUP_ZIP.passed(), "no_pickup_zone")
     )
@@ -32,24 +37,24 @@ def row_outcomes(bronze: DataFrame, silver: DataFrame, key: str = "trip_id") ->
     counted = lambda df: df.groupBy(STAMP, "outcome").agg(F.count("*").alias("row_count"), F.sum("fare_amount").alias("fare_total"))
     invalid = counted(rows.where("failed IS NOT NULL").withColumnRenamed("failed", "outcome"))
 
-    passing = rows.where("failed IS NULL").join(kept, F.col(key).eqNullSafe(F.col("__key")), "left")
-    own = F.col("__stamp") == F.col(STAMP)
-    earlier = F.when(F.col("__stamp") < F.col(STAMP), "already_stored").otherwise("lost")
-    others = counted(passing.where(~F.coalesce(own, F.lit(False))).withColumn("outcome", earlier))
-
+    # One join and one grouping by the same columns, so that each layer's rows are shuffled once. NULL is a key too.
+    passing = rows.where("failed IS NULL").select(*_exact(key), "fare_amount", STAMP).join(kept, ["__key", "__null"], "left")
     # Equal fares are counted and not summed, so that taking one out also works for NaN.
     same = F.col("fare_amount").eqNullSafe(F.col("__fare"))
-    trips = passing.where(own).groupBy(STAMP, key, "__fare").agg(
-        F.count("*").alias("n"), F.count_if(same).alias("equal"), F.coalesce(F.sum(F.when(~same, F.col("fare_amount"))), F.lit(0.0)).alias("rest")
+    trips = passing.groupBy("__key", "__null", STAMP, "__stamp", "__fare").agg(
+        F.count("*").alias("n"), F.count_if(same).alias("equal"), F.sum("fare_amount").alias("all"),
+        F.coalesce(F.sum(F.when(~same, F.col("fare_amount"))), F.lit(0.0)).alias("rest"),
     )
-    stored = F.least("equal", F.lit(1))
+    own = F.coalesce(F.col("__stamp") == F.col(STAMP), F.lit(False))
+    stored = F.when(own, F.least("equal", F.lit(1))).otherwise(0)
     again = F.when(F.col("equal") > 1, F.col("rest") + (F.col("equal") - 1) * F.col("__fare")).otherwise(F.col("rest"))
+    other = F.when(own, "repeated").when(F.col("__stamp") < F.col(STAMP), "already_stored").otherwise("lost")
     split = F.array(
-        F.struct(F.lit("stored").alias("outcome"), stored.alias("n"), F.when(stored == 1, F.col("__fare")).otherwise(0.0).alias("fare")),
-        F.struct(F.lit("repeated").alias("outcome"), (F.col("n") - stored).alias("n"), again.alias("fare")),
+        F.struct(F.lit("stored").alias("outcome"), stored.cast("long").alias("n"), F.when(stored == 1, F.col("__fare")).otherwise(0.0).alias("fare")),
+        F.struct(other.alias("outcome"), (F.col("n") - stored).alias("n"), F.when(own, again).otherwise(F.col("all")).alias("fare")),
     )
-    new = trips.select(STAMP, F.inline(split)).groupBy(STAMP, "outcome").agg(F.sum("n").alias("row_count"), F.sum("fare").alias("fare_total"))
-    return invalid.unionByName(others).unionByName(new).join(F.broadcast(runs), STAMP).select("run", "outcome", "row_count", "fare_total")
+    found = trips.select(STAMP, F.inline(split)).where("n > 0").groupBy(STAMP, "outcome").agg(F.sum("n").alias("row_count"), F.sum("fare").alias("fare_total"))
+    return invalid.unionByName(found).join(F.broadcast(runs), STAMP).select("run", "outcome", "row_count", "fare_total")
 
 
 def reconcile_loads(spark: SparkSession, tables: LayerTables, delivered: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from strata.operators.merge import LOOKUP_KEYS, rows_with_keys
 from strata.plans import expected_sql as sql
 from strata.plans import queries
 from strata.plans.layers import LayerTables, erase_trips
-from strata.plans.reconcile import ReconciliationError, reconcile_loads
+from strata.plans.reconcile import ReconciliationError, reconcile_loads, row_outcomes
 from strata.session import scratch_path
 from strata.sinks import loads, replace
 from strata.sinks.catalog import described
@@ -134,6 +134,15 @@ def test_reconciliation_accounts_for_every_row(spark, feed):
         reconcile_loads(spark, feed.tables)
 
 
+def test_reconciliation_matches_the_layers_once(spark):
+    rows = trips_df(spark, [trip("a", 3.0, 1.0), trip("a", 1.0, 1.0), trip(None, 2.0, 1.0), trip("", 4.0, 1.0), trip("lost", 5.0, 1.0)])
+    bronze = rows.withColumn("ingestion_timestamp", F.lit("2026-01-01").cast("timestamp"))
+    outcomes = row_outcomes(bronze, bronze.where("fare_amount IN (2, 3, 4)"))
+    tree = plan_text(outcomes).split("\n\n")[0]
+    assert tree.count("LeftOuter") == 1 and tree.count(" Inner") == 1  # the inner join numbers the runs
+    assert {(r.outcome, r.row_count, r.fare_total) for r in outcomes.collect()} == {("stored", 3, 9.0), ("repeated", 1, 1.0), ("lost", 1, 5.0)}
+
+
 def test_history_keeps_versions_and_publishing_again_changes_nothing(spark):
     kinds = "pickup_zip string, total_trips long, total_revenue double, avg_fare double, avg_fare_per_mile double, avg_trip_distance double, last_updated string"
     row = lambda zone, trips, fare, at, ratio=None: (zone, trips, fare, fare, ratio, NAN, at)
