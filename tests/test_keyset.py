@@ -5,7 +5,7 @@ from __future__ import annotations
 from helpers import multiset, plan_text, trip, trips_df
 from pyspark.sql import functions as F
 
-from strata.operators import keyset
+from strata.operators import keyset, merge
 from strata.operators.dedup import dedup_few, dedup_keys
 from strata.sinks import loads
 
@@ -60,3 +60,41 @@ def test_stored_files_are_listed_without_comparing_rows(spark, database):
     assert "Aggregate" not in plan_text(files)
     every = spark.table(table).select("load", "_metadata.file_path", "_metadata.file_size").distinct()
     assert multiset(files.collect()) == multiset(every.collect()) and files.count() == 6
+
+
+def test_bits_of_a_large_set_stay_within_the_broadcast(spark):
+    rows = _trips(spark)
+    keys = spark.range(0, 40000, 20).select(F.concat(F.lit("t"), "id").alias("trip_id")).unionByName(
+        spark.range(30000).select(F.concat(F.lit("other"), "id").alias("trip_id"))
+    )
+    held = {f"t{k}" for k in range(0, 2000, 20)}
+    for most, strangers in ((150_000, 0.15), (50_000, 0.45)):  # the second leaves room for less than two bytes a key
+        may, others = keyset.split_matching(rows, keys, most)
+        assert multiset(may.collect() + others.collect()) == multiset(rows.collect())
+        assert not held & {r.trip_id for r in others.collect()}
+        assert may.where(~F.col("trip_id").isin(held)).count() < strangers * rows.count()
+
+
+def test_rows_with_keys_beyond_a_broadcast_shuffle_only_likely_rows(spark, monkeypatch):
+    rows, keys = _trips(spark), spark.range(0, 6000, 3).select(F.concat(F.lit("t"), "id").alias("id"))
+    plain = merge.rows_with_keys(rows, keys, "trip_id")
+    monkeypatch.setattr(merge, "fits_broadcast", lambda *_: False)
+    found = merge.rows_with_keys(rows, keys, "trip_id")
+    assert multiset(found.collect()) == multiset(plain.collect())
+    assert {r.trip_id for r in found.collect()} == {f"t{k}" for k in range(0, 2000, 3)}
+    assert "getbit" in plan_text(found) or "bit_get" in plan_text(found)
+
+
+def test_one_load_is_rewritten_without_sorting_it(spark, database, monkeypatch):
+    table, rows = f"{database}.trips", _trips(spark)
+    loads.create_load_table(spark, table, rows.schema)
+    for load in (0, 1):
+        loads.add_load(rows, table, load)
+    written = []
+    replace = loads.replace_partitions
+    monkeypatch.setattr(loads, "replace_partitions", lambda df, *a, **k: (written.append(plan_text(df.select("load"))), replace(df, *a, **k)))
+    loads.take_out(spark, table, {1}, spark.createDataFrame([("t1",)], "id string"), "trip_id")
+    assert "1 AS load" in written[0]  # a constant, so the writer need not sort by it
+    kept = spark.table(table)
+    assert kept.where("load = 0").count() == rows.count() and kept.where("load = 1").count() == rows.count() - 1
+    assert kept.where("load = 1 AND trip_id = 't1'").isEmpty()
