@@ -51,6 +51,17 @@ def test_a_large_load_is_stored_without_a_shuffle(spark, database, monkeypatch):
     assert loads.bytes_read(spark.table(stored)) == sum(r.file_size for r in loads.stored_files(spark, stored).collect())
 
 
+def test_a_load_of_one_full_file_is_stored_without_a_shuffle(spark, database, monkeypatch):
+    table, rows = f"{database}.trips", _trips(spark).repartition(3)
+    loads.create_load_table(spark, table, rows.schema)
+    dealt = []
+    replace = loads.replace_partitions
+    monkeypatch.setattr(loads, "replace_partitions", lambda df, name, scope, spread=True: (dealt.append(spread), replace(df, name, scope, spread)))
+    loads.add_load(rows, table, 0, size=loads.SMALL_FILE * 7 // 4)
+    assert dealt == [False] and loads.stored_files(spark, table).count() == 1
+    assert multiset(spark.table(table).drop("load").collect()) == multiset(rows.collect())
+
+
 def test_stored_files_are_listed_without_comparing_rows(spark, database):
     table, rows = f"{database}.trips", _trips(spark).repartition(3)
     loads.create_load_table(spark, table, rows.schema)
